@@ -7,24 +7,26 @@ values was stored by a file accepted before it (*key_stored*). Otherwise every
 line is stored. Keys with a null part never collide.
 
 The last rule makes the outcome sequential: whether a file is accepted depends
-on which earlier files were. The plan keeps this distributed:
-
-1. Count every key value over all lines with a partial (map-side) aggregate.
-   Keys held by one line only, nearly all of them, can never collide and drop
-   out here.
-2. The remaining lines are the *interesting* entries. They are few unless whole
-   files are delivered again, and they are checkpointed.
-3. In-file repeats and keys shared by several files follow from the
-   interesting entries with one more aggregate.
-4. Among files without in-file faults, acceptance over the shared keys is
-   resolved in rounds. In each round a file is accepted when it is the earliest
-   file not yet rejected on every one of its shared keys, and rejected when an
-   accepted file precedes it on any key. The earliest undecided file is always
-   decided, and in practice two or three rounds settle everything. Each round
-   is one shuffle over the shared pairs and its file states are checkpointed.
+on which earlier files were. The plan keeps it distributed and small:
+
+1. Files get a gap-free arrival rank (a distributed ranking of the file list).
+2. Every key value is counted over all lines with a partial (map-side)
+   aggregate. Keys held by one line only, nearly all of them, can never collide
+   and drop out. The remaining *interesting* lines are written once.
+3. In-file repeats follow from a per (key, file) count.
+4. For each key held by several files, the sorted set of candidate files (those
+   without in-file faults) holding it is its *signature*. Acceptance depends on
+   keys only through their signatures, and a re-delivered file gives all its
+   keys one signature, so the sequential part runs over a handful of distinct
+   signatures instead of millions of keys.
+5. Signatures are resolved in rounds. A file is accepted when it is the earliest
+   file not yet rejected in every signature holding it, and rejected when an
+   accepted file precedes it in any. The earliest undecided file is always
+   decided; in practice two or three rounds settle everything.
 
 No step gathers a key's lines in one task: hot keys (a control sample rerun in
-many files) are reduced by partial aggregation before any shuffle.
+many files) are reduced by partial aggregation before any shuffle, and a
+signature holds file ranks, never lines.
 """
 
 from __future__ import annotations
@@ -36,10 +38,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.operators.conform import NOT_NULL_FAULT, TYPE_FAULT
-from shoal.sources.delivered import file_order
+from shoal.operators.ranking import with_positions
+from shoal.session import materialize
 
 KEY = ["key_id", "key_a", "key_b"]
-ORDER = "_order"
+RANK = "_rank"
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
@@ -64,7 +67,7 @@ class Judgement:
 
 
 def key_entries(conformed: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """One row per line and non-null key value: file_name, line_no, _order, key_id, key_a, key_b."""
+    """One row per line and non-null key value: file_name, line_no, key_id, key_a, key_b."""
     parts = []
     for i, cols in enumerate(keys):
         a = F.col(cols[0]).cast("string")
@@ -73,45 +76,48 @@ def key_entries(conformed: DataFrame, keys: tuple[tuple[str, ...], ...]) -> Data
         present = a.isNotNull() & (b.isNotNull() if len(cols) > 1 else F.lit(True))
         parts.append(
             conformed.where(present).select(
-                "file_name", "line_no", file_order().alias(ORDER),
-                F.lit(i).alias("key_id"), a.alias("key_a"), b.alias("key_b"),
+                "file_name", "line_no", F.lit(i).alias("key_id"), a.alias("key_a"), b.alias("key_b")
             )
         )
     return reduce(DataFrame.unionByName, parts)
 
 
-def _resolve_rounds(pairs: DataFrame) -> DataFrame:
-    """Accept or reject every file in ``pairs`` (KEY, file_name, _order) in arrival order.
+def resolve_signatures(pairs: DataFrame, initial: DataFrame) -> DataFrame:
+    """Accept or reject every file of ``pairs`` (sig, _rank) in rank order.
 
-    Returns file_name, state.
+    ``sig`` identifies a group of files that share a key; ``initial`` gives each
+    file's starting state (files with in-file faults start rejected). Returns
+    _rank, state.
     """
-    pairs = pairs.checkpoint()
-    status = pairs.select("file_name").distinct().withColumn("state", F.lit(UNDECIDED)).checkpoint()
+    pairs = materialize(pairs, "signature-pairs")
+    status = materialize(
+        pairs.select(RANK).distinct().join(initial, RANK, "left")
+        .select(RANK, F.coalesce("state", F.lit(UNDECIDED)).alias("state")),
+        "file-state",
+    )
     while status.where(F.col("state") == UNDECIDED).limit(1).count():
-        live = pairs.join(status.where(F.col("state") != REJECTED), "file_name")
-        per_key = live.groupBy(*KEY).agg(
-            F.min(ORDER).alias("first_live"),
-            F.min(F.when(F.col("state") == ACCEPTED, F.col(ORDER))).alias("first_accepted"),
+        live = pairs.join(status.where(F.col("state") != REJECTED), RANK)
+        per_sig = live.groupBy("sig").agg(
+            F.min(RANK).alias("_first_live"),
+            F.min(F.when(F.col("state") == ACCEPTED, F.col(RANK))).alias("_first_accepted"),
         )
         decided = (
             live.where(F.col("state") == UNDECIDED)
-            .join(per_key, KEY)
-            .groupBy("file_name")
+            .join(per_sig, "sig")
+            .groupBy(RANK)
             .agg(
-                F.max(F.coalesce(F.col("first_accepted") < F.col(ORDER), F.lit(False))).alias("blocked"),
-                F.min(F.col("first_live") == F.col(ORDER)).alias("first_everywhere"),
+                F.max(F.coalesce(F.col("_first_accepted") < F.col(RANK), F.lit(False))).alias("_blocked"),
+                F.min(F.col("_first_live") == F.col(RANK)).alias("_first_everywhere"),
             )
             .select(
-                "file_name",
-                F.when(F.col("blocked"), F.lit(REJECTED))
-                .when(F.col("first_everywhere"), F.lit(ACCEPTED))
-                .alias("new_state"),
+                RANK,
+                F.when(F.col("_blocked"), F.lit(REJECTED))
+                .when(F.col("_first_everywhere"), F.lit(ACCEPTED))
+                .alias("_new"),
             )
         )
-        status = (
-            status.join(decided, "file_name", "left")
-            .select("file_name", F.coalesce("new_state", "state").alias("state"))
-            .checkpoint()
+        status = materialize(
+            status.join(decided, RANK, "left").select(RANK, F.coalesce("_new", "state").alias("state")), "file-state"
         )
     return status
 
@@ -126,54 +132,66 @@ def judge_files(
     ``stored_keys`` (KEY, stored_file) holds keys stored before all of these
     files, as when a stream judges a new batch against the table it appends to.
     """
-    files = conformed.groupBy("file_name", "received_at").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.max(TYPE_FAULT).alias("_any_type"),
-        F.max(NOT_NULL_FAULT).alias("_any_not_null"),
+    files = with_positions(
+        conformed.groupBy("file_name", "received_at").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.max(TYPE_FAULT).alias("_any_type"),
+            F.max(NOT_NULL_FAULT).alias("_any_not_null"),
+        ),
+        [F.col("received_at"), F.col("file_name")],
+        name=RANK,
     )
+    ranks = files.select("file_name", RANK)
+    entries = key_entries(conformed, keys).join(ranks, "file_name")
 
-    entries = key_entries(conformed, keys)
-    repeated = (
+    # one shuffle: every key held by two or more lines, with its (file rank, line) list
+    key_lines = materialize(
         entries.groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ORDER).alias("_first"), F.max(ORDER).alias("_last"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
+        .agg(F.collect_list(F.struct(F.col(RANK).alias("r"), F.col("line_no").alias("l"))).alias("_lines"))
+        .where(F.size("_lines") > 1)
+        .select(*KEY, "_lines", F.sort_array(F.array_distinct(F.col("_lines.r"))).alias("sig")),
+        "interesting-keys",
     )
-    interesting = entries.join(repeated, KEY).checkpoint()
-
-    per_key_file = interesting.groupBy(*KEY, "file_name", ORDER).agg(
-        F.count(F.lit(1)).alias("_n_in_file"), F.first("_first").alias("_first"), F.first("_last").alias("_last")
+    repeated_lines = (
+        key_lines.where(F.size("_lines") > F.size("sig"))
+        .select(*KEY, F.explode("_lines").alias("e"))
+        .select(*KEY, F.col("e.r").alias(RANK), F.col("e.l").alias("line_no"))
     )
-    repeats_in_file = per_key_file.where(F.col("_n_in_file") > 1)
-    dup_files = repeats_in_file.select("file_name").distinct().withColumn("_dup", F.lit(True))
-    shared = per_key_file.where(F.col("_first") != F.col("_last")).select(*KEY, "file_name", ORDER)
+    per_key_file = repeated_lines.groupBy(*KEY, RANK).agg(F.count(F.lit(1)).alias("_n"))
+    repeats_in_file = per_key_file.where(F.col("_n") > 1).select(*KEY, RANK)
+    dup_files = repeats_in_file.select(RANK).distinct().withColumn("_dup", F.lit(True))
 
-    files = files.join(dup_files, "file_name", "left")
+    files = materialize(files.join(dup_files, RANK, "left"), "files")
     in_file_fault = F.col("_any_type") | F.col("_any_not_null") | F.coalesce(F.col("_dup"), F.lit(False))
-    candidates = files.where(~in_file_fault).select("file_name")
-
-    owners_before = None
+    initial = files.where(in_file_fault).select(RANK, F.lit(REJECTED).alias("state"))
     if stored_keys is not None:
-        # keys already in the table: any batch line holding one conflicts with its storer
-        owners_before = stored_keys.select(*KEY, "stored_file")
-        blocked_by_table = entries.join(stored_keys.select(*KEY), KEY, "left_semi").select("file_name").distinct()
-        candidates = candidates.join(blocked_by_table, "file_name", "left_anti")
-
-    pairs = shared.join(candidates, "file_name", "left_semi")
-    status = _resolve_rounds(pairs)
-
-    owners = (
-        pairs.join(status.where(F.col("state") == ACCEPTED), "file_name")
-        .select(*KEY, F.col("file_name").alias("stored_file"), F.col(ORDER).alias("_stored_order"))
+        # keys already in the table: a batch file holding one of them can never be stored
+        blocked = entries.join(stored_keys.select(*KEY), KEY, "left_semi").select(RANK).distinct()
+        initial = initial.unionByName(blocked.select(RANK, F.lit(REJECTED).alias("state"))).distinct()
+
+    distinct_sigs = key_lines.select("sig").distinct()
+    status = resolve_signatures(distinct_sigs.where(F.size("sig") > 1).select("sig", F.explode("sig").alias(RANK)), initial)
+
+    rejected = initial.select(RANK).unionByName(status.where(F.col("state") == REJECTED).select(RANK))
+    sig_owner = (
+        distinct_sigs.select("sig", F.explode("sig").alias(RANK))
+        .join(rejected, RANK, "left_anti")
+        .groupBy("sig")
+        .agg(F.min(RANK).alias("_owner"))
     )
     conflicts = (
-        interesting.join(owners, KEY)
-        .where(F.col("_stored_order") < F.col(ORDER))
-        .select("file_name", "line_no", *KEY, "stored_file")
+        key_lines.join(sig_owner, "sig")
+        .select(*KEY, "_owner", F.explode("_lines").alias("e"))
+        .where(F.col("e.r") > F.col("_owner"))
+        .join(ranks.select(F.col(RANK).alias("_owner"), F.col("file_name").alias("stored_file")), "_owner")
+        .join(ranks.select(F.col(RANK).alias("_line_rank"), "file_name"), F.col("e.r") == F.col("_line_rank"))
+        .select("file_name", F.col("e.l").alias("line_no"), *KEY, "stored_file")
     )
-    if owners_before is not None:
+    if stored_keys is not None:
         conflicts = conflicts.unionByName(
-            entries.join(owners_before, KEY).select("file_name", "line_no", *KEY, "stored_file")
+            entries.join(stored_keys.select(*KEY, "stored_file"), KEY).select(
+                "file_name", "line_no", *KEY, "stored_file"
+            )
         )
     stored_conflict_files = conflicts.select("file_name").distinct().withColumn("_stored", F.lit(True))
 
@@ -189,15 +207,17 @@ def judge_files(
         .select("file_name", "received_at", "lines", F.col("reason").isNull().alias("accepted"), "reason")
     )
 
-    repeated_lines = interesting.join(
-        repeats_in_file.select(*KEY, "file_name"), [*KEY, "file_name"], "left_semi"
+    key_in_file_lines = (
+        repeated_lines.join(repeats_in_file, [*KEY, RANK], "left_semi")
+        .join(ranks, RANK)
+        .select("file_name", "line_no")
     )
     line_faults = reduce(
         DataFrame.unionByName,
         [
             conformed.where(TYPE_FAULT).select("file_name", "line_no", F.lit("type").alias("reason")),
             conformed.where(NOT_NULL_FAULT).select("file_name", "line_no", F.lit("not_null").alias("reason")),
-            repeated_lines.select("file_name", "line_no", F.lit("key_in_file").alias("reason")).distinct(),
+            key_in_file_lines.select("file_name", "line_no", F.lit("key_in_file").alias("reason")).distinct(),
             conflicts.select("file_name", "line_no", F.lit("key_stored").alias("reason")).distinct(),
         ],
     )

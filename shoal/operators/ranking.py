@@ -2,7 +2,7 @@
 
 ``Window.orderBy`` without a partition moves every row into a single task.
 Instead the rows are range-partitioned on the ordering, sorted within each
-partition and frozen with a reliable checkpoint (range bounds come from a
+partition and frozen by writing them once (range bounds come from a
 sample, so they must not be recomputed between jobs). Each row's local index
 comes from ``monotonically_increasing_id`` and the per-partition row counts,
 one small row per partition, give each partition its offset.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoal.session import default_partitions
+from shoal.session import default_partitions, materialize
 
 _PID, _MID = "_pos_pid", "_pos_mid"
 
@@ -32,8 +32,8 @@ def with_positions(
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint()
     )
+    staged = materialize(staged, "ranked")
     # one row per non-empty partition: a proven small table
     offsets = (
         staged.groupBy(_PID)

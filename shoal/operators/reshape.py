@@ -71,16 +71,58 @@ def domain_positions(rows: DataFrame, marker: str, sample: str) -> DataFrame:
     return with_positions(per_marker, [F.col(marker)]).withColumn("position", F.col("position").cast("int"))
 
 
-def dense_array(by_position: Column, size: int) -> Column:
-    """Array of ``size`` elements, element i taken from map ``by_position`` at key i (1-based)."""
-    if size <= 0:
-        return F.array()
-    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.element_at(by_position, i))
-
+def positional_entries(rows: DataFrame, index: list[str], domain: DataFrame, marker: str, value: Column) -> DataFrame:
+    """Per index, its (position, value) entries sorted by domain position.
 
-def to_positional_map(rows: DataFrame, index: list[str], domain: DataFrame, marker: str, value: Column) -> DataFrame:
-    """Per index, a map from domain position to ``value``; the domain join is left to the planner."""
+    The domain join is left to the planner: a small domain is broadcast after
+    AQE has measured it, a large one is shuffled.
+    """
     joined = rows.join(domain.select(marker, "position"), marker)
     return joined.groupBy(*index).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("position"), value.alias("v")))).alias("_by_pos")
+        F.sort_array(F.collect_list(F.struct(F.col("position").alias("p"), value.alias("v")))).alias("_entries")
+    )
+
+
+def _previous_positions(entries: Column) -> Column:
+    """Position of the entry before each entry; 0 before the first."""
+    first = F.array(F.struct(F.lit(0).alias("p")))
+    return F.concat(first, F.transform(F.slice(entries, 1, F.greatest(F.size(entries) - 1, F.lit(0))), lambda e: F.struct(e["p"].alias("p"))))
+
+
+def dense_array(entries: Column, size: int, element_type: str) -> Column:
+    """Array of ``size`` elements: entry values at their positions, null in the gaps.
+
+    Built in one pass over the sorted entries: each entry contributes the nulls of
+    the gap before it and its value, the tail is padded to ``size``.
+    """
+    if size <= 0:
+        return F.array().cast(f"array<{element_type}>")
+    gaps = F.zip_with(
+        entries,
+        _previous_positions(entries),
+        lambda cur, prev: F.concat(
+            F.array_repeat(F.lit(None).cast(element_type), (cur["p"] - prev["p"] - 1).cast("int")),
+            F.array(cur["v"].cast(element_type)),
+        ),
+    )
+    last = F.coalesce(F.try_element_at(entries, F.lit(-1))["p"], F.lit(0))
+    return F.concat(F.flatten(gaps), F.array_repeat(F.lit(None).cast(element_type), (F.lit(size) - last).cast("int")))
+
+
+def dense_line(entries: Column, size: int, sep: str = ";") -> Column:
+    """The entries' text values joined by ``sep`` over ``size`` columns, empty in the gaps."""
+    if size <= 0:
+        return F.lit("")
+    pieces = F.zip_with(
+        entries,
+        _previous_positions(entries),
+        lambda cur, prev: F.concat(
+            F.repeat(F.lit(sep), F.greatest((cur["p"] - prev["p"] - 1).cast("int"), F.lit(0)) + F.when(prev["p"] > 0, 1).otherwise(0)),
+            F.coalesce(cur["v"], F.lit("")),
+        ),
+    )
+    last = F.coalesce(F.try_element_at(entries, F.lit(-1))["p"], F.lit(0))
+    head = F.when(F.size(entries) == 0, F.repeat(F.lit(sep), F.lit(size - 1))).otherwise(
+        F.concat(F.array_join(pieces, ""), F.repeat(F.lit(sep), (F.lit(size) - last).cast("int")))
     )
+    return head

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.text import quote_field
 from shoal.operators.ranking import with_positions
-from shoal.operators.reshape import dense_array, domain_positions, to_map, to_positional_map
+from shoal.operators.reshape import dense_array, dense_line, domain_positions, positional_entries, to_map
 from shoal.sources.sinks import write_single_text_file
 
 
@@ -69,47 +69,41 @@ def matrix_order(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFra
     return with_positions(rows, [F.col(c) for c in m.index]).select(m.sample, "position")
 
 
-def _value_text(m: MatrixSpec, value_type: str):
-    v = F.col(m.value)
-    return v.cast("string") if value_type != "string" else v
-
-
 def matrix_lines(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFrame:
-    """The matrix file as text lines: position 0 is the header, then one line per sample."""
-    rows = export_rows(calls, samples, m).cache()
-    domain = domain_positions(rows, m.marker, m.sample).checkpoint()
+    """The matrix file as text lines: position 0 is the header, then one line per sample.
+
+    Only the domain size reaches the driver. Each sample's sorted entries are
+    rendered in one pass, gaps becoming empty cells, and lines are positioned by
+    a distributed ranking of the index.
+    """
+    rows = export_rows(calls, samples, m)
+    domain = domain_positions(rows, m.marker, m.sample)
     size = domain.count()
-    value_type = dict(rows.dtypes)[m.value]
-    by_pos = to_positional_map(rows, m.index, domain, m.marker, quote_field(_value_text(m, value_type)))
-    cells = F.array_join(
-        F.transform(dense_array(F.col("_by_pos"), size), lambda x: F.coalesce(x, F.lit(""))), ";"
-    )
+    value_text = F.col(m.value).cast("string")
+    entries = positional_entries(rows, m.index, domain, m.marker, quote_field(value_text))
     index_text = [F.coalesce(quote_field(F.col(c)), F.lit("")) for c in m.index]
-    body = by_pos.select(
-        *m.index,
-        (F.concat_ws(";", *index_text, cells) if size else F.concat_ws(";", *index_text)).alias("line"),
-    )
+    parts = [*index_text, dense_line(F.col("_entries"), size)] if size else index_text
+    body = entries.select(*m.index, F.concat_ws(";", *parts).alias("line"))
     body = with_positions(body, [F.col(c) for c in m.index]).select("position", "line")
     header_names = F.transform(
         F.sort_array(F.collect_list(F.struct(F.col("position"), quote_field(F.col(m.marker)).alias("t")))),
         lambda x: x["t"],
     )
-    header = domain.agg(
-        F.concat_ws(";", *[F.lit(c) for c in m.index], F.array_join(header_names, ";")).alias("line")
-    )
-    if not size:
+    if size:
+        header = domain.agg(F.concat_ws(";", *[F.lit(c) for c in m.index], F.array_join(header_names, ";")).alias("line"))
+    else:
         header = domain.sparkSession.range(1).select(F.lit(";".join(m.index)).alias("line"))
-    rows.unpersist()
     return reduce(DataFrame.unionByName, [header.select(F.lit(0).cast("long").alias("position"), "line"), body])
 
 
 def genotype_vectors(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFrame:
     """One row per exported sample: the index and an array over the domain, null where no call."""
     rows = export_rows(calls, samples, m)
-    domain = domain_positions(rows, m.marker, m.sample).checkpoint()
+    domain = domain_positions(rows, m.marker, m.sample)
     size = domain.count()
-    by_pos = to_positional_map(rows, m.index, domain, m.marker, F.col(m.value))
-    return by_pos.select(*m.index, dense_array(F.col("_by_pos"), size).alias("genotypes"))
+    value_type = dict(rows.dtypes)[m.value]
+    entries = positional_entries(rows, m.index, domain, m.marker, F.col(m.value))
+    return entries.select(*m.index, dense_array(F.col("_entries"), size, value_type).alias("genotypes"))
 
 
 def pivot_calls(calls: DataFrame, m: MatrixSpec) -> DataFrame:

@@ -250,9 +250,9 @@ def long_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def long_csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the long call file, then read back what was written."""
-    folder = f"{warehouse(spark).root}/exports/herring_long_calls"
-    prepare.write_long_calls(read_table(spark, source_dir, "herring_wide"), folder)
-    return prepare.read_long_calls(spark, folder)
+    path = f"{warehouse(spark).root}/exports/herring_long_calls.csv"
+    prepare.write_long_calls(read_table(spark, source_dir, "herring_wide"), path)
+    return prepare.read_long_calls(spark, path)
 
 
 # --- exports -----------------------------------------------------------------------------

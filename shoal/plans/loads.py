@@ -18,6 +18,7 @@ from shoal.functions.convert import STRICT, ConvertOptions
 from shoal.operators.acceptance import Judgement, judge_files
 from shoal.operators.conform import conform
 from shoal.sources.delivered import BOOKKEEPING, normalized_lines, read_table
+from shoal.session import materialize
 from shoal.specs import DatasetSpec, TableSpec
 from shoal.warehouse import Warehouse
 
@@ -68,7 +69,7 @@ def load_delivered(
     spec = dataset.table(target)
     staged = stage_conformed(wh, dataset, delivered_name, delivered, options)
     judged: Judgement = judge_files(staged, spec.keys)
-    files = judged.files.checkpoint()
+    files = materialize(judged.files, "file-outcomes")
     if recreate:
         wh.create_empty(dataset.name, spec)
     accepted = files.where("accepted").select("file_name")

@@ -44,13 +44,13 @@ def long_order(wide: DataFrame) -> DataFrame:
     )
 
 
-def write_long_calls(wide: DataFrame, folder: str) -> str:
+def write_long_calls(wide: DataFrame, target: str) -> str:
     """Write the long file: header Sample_id;Marker_id;Gt, quoted text, NA for missing, in line order."""
     ordered = long_order(wide).select("line_pos", *LONG_COLUMNS)
-    return write_long_csv(ordered, "line_pos", folder)
+    return write_long_csv(ordered, "line_pos", target)
 
 
-def read_long_calls(spark: SparkSession, folder: str) -> DataFrame:
+def read_long_calls(spark: SparkSession, path: str) -> DataFrame:
     """Read a long call file back as text: quotes removed, NA kept as the text 'NA'."""
     return (
         spark.read.option("sep", ";")
@@ -60,7 +60,7 @@ def read_long_calls(spark: SparkSession, folder: str) -> DataFrame:
         .option("emptyValue", "")
         .option("multiLine", True)
         .schema("Sample_id STRING, Marker_id STRING, Gt STRING")
-        .csv(folder)
+        .csv(path)
     )
 
 

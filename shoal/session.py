@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Shuffle partition count of the session, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage in a single job. An RDD checkpoint would compute the
+    plan twice (once for the action, once for the checkpoint write).
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/shoal-scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
