@@ -161,7 +161,7 @@ def judge_files(
     repeats_in_file = per_key_file.where(F.col("_n") > 1).select(*KEY, RANK)
     dup_files = repeats_in_file.select(RANK).distinct().withColumn("_dup", F.lit(True))
 
-    files = materialize(files.join(dup_files, RANK, "left"), "files")
+    files = files.join(dup_files, RANK, "left")
     in_file_fault = F.col("_any_type") | F.col("_any_not_null") | F.coalesce(F.col("_dup"), F.lit(False))
     initial = files.where(in_file_fault).select(RANK, F.lit(REJECTED).alias("state"))
     if stored_keys is not None:
@@ -170,7 +170,11 @@ def judge_files(
         initial = initial.unionByName(blocked.select(RANK, F.lit(REJECTED).alias("state"))).distinct()
 
     distinct_sigs = key_lines.select("sig").distinct()
-    status = resolve_signatures(distinct_sigs.where(F.size("sig") > 1).select("sig", F.explode("sig").alias(RANK)), initial)
+    shared = distinct_sigs.where(F.size("sig") > 1)
+    if shared.limit(1).count():
+        status = resolve_signatures(shared.select("sig", F.explode("sig").alias(RANK)), initial)
+    else:  # no key is held by two files: nothing to resolve
+        status = initial.where(F.lit(False))
 
     rejected = initial.select(RANK).unionByName(status.where(F.col("state") == REJECTED).select(RANK))
     sig_owner = (

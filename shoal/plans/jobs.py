@@ -25,10 +25,23 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 def _load(spark: SparkSession, delivered: str, source_dir: str, options: ConvertOptions = STRICT):
     dataset = HERRING if delivered.startswith("herring") else SALMON
-    return loads.load_table(spark, warehouse(spark), dataset, delivered, source_dir, options)
+    wh = warehouse(spark)
+    result = loads.load_table(spark, wh, dataset, delivered, source_dir, options)
+    wh.write_provenance(dataset.name, result.table_name, _provenance(wh, delivered, source_dir, options))
+    return result
+
+
+def _provenance(wh: Warehouse, delivered: str, source_dir: str, options: ConvertOptions) -> str:
+    return f"{delivered}|{options}|{wh.input_fingerprint(f'{source_dir.rstrip(chr(47))}/{delivered}.parquet')}"
 
 
 def _stored(spark: SparkSession, delivered: str, source_dir: str) -> DataFrame:
+    """The stored table loaded from ``delivered``; reused when the same input was already loaded."""
+    dataset = HERRING if delivered.startswith("herring") else SALMON
+    target = dataset.target_of(delivered)
+    wh = warehouse(spark)
+    if wh.provenance(dataset.name, target) == _provenance(wh, delivered, source_dir, STRICT):
+        return wh.read(dataset.name, target)
     return _load(spark, delivered, source_dir).stored
 
 
@@ -80,28 +93,34 @@ def load_salmon_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "salmon_samples", source_dir)
 
 
+def _load_dataset(spark: SparkSession, dataset, source_dir: str) -> DataFrame:
+    wh = warehouse(spark)
+    results = loads.load_dataset(spark, wh, dataset, source_dir)
+    for r in results:
+        wh.write_provenance(dataset.name, r.table_name, _provenance(wh, r.delivered, source_dir, STRICT))
+    return loads.dataset_outcome(results)
+
+
 def load_herring_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the six herring tables, load four in order; one outcome row per table and file."""
-    return loads.dataset_outcome(loads.load_dataset(spark, warehouse(spark), HERRING, source_dir))
+    return _load_dataset(spark, HERRING, source_dir)
 
 
 def load_salmon_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the five salmon tables, load four in order; one outcome row per table and file."""
-    return loads.dataset_outcome(loads.load_dataset(spark, warehouse(spark), SALMON, source_dir))
+    return _load_dataset(spark, SALMON, source_dir)
 
 
 def herring_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every herring line that blocks its file, once per fault, stored in its own table."""
-    wh = warehouse(spark)
-    results = [loads.load_table(spark, wh, HERRING, src, source_dir) for src, _ in HERRING.deliveries]
-    return loads.quarantine(wh, HERRING, results)
+    results = [_load(spark, src, source_dir) for src, _ in HERRING.deliveries]
+    return loads.quarantine(warehouse(spark), HERRING, results)
 
 
 def salmon_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every salmon line that blocks its file, once per fault, stored in its own table."""
-    wh = warehouse(spark)
-    results = [loads.load_table(spark, wh, SALMON, src, source_dir) for src, _ in SALMON.deliveries]
-    return loads.quarantine(wh, SALMON, results)
+    results = [_load(spark, src, source_dir) for src, _ in SALMON.deliveries]
+    return loads.quarantine(warehouse(spark), SALMON, results)
 
 
 def _conflicts(spark: SparkSession, delivered: str, source_dir: str, sample: str, marker: str) -> DataFrame:

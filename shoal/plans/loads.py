@@ -62,18 +62,22 @@ def load_delivered(
 ) -> LoadResult:
     """Judge the files of one delivered table and store the accepted ones whole.
 
-    With ``recreate`` the target table is dropped and recreated empty first, so
-    a rerun on the same input gives an identical table.
+    With ``recreate`` the target table is replaced by the accepted lines, as if
+    dropped, recreated empty and appended to, so a rerun on the same input gives
+    an identical table; otherwise the accepted lines are appended.
     """
     target = dataset.target_of(delivered_name)
     spec = dataset.table(target)
     staged = stage_conformed(wh, dataset, delivered_name, delivered, options)
     judged: Judgement = judge_files(staged, spec.keys)
     files = materialize(judged.files, "file-outcomes")
-    if recreate:
-        wh.create_empty(dataset.name, spec)
     accepted = files.where("accepted").select("file_name")
-    wh.append(dataset.name, target, staged.join(accepted, "file_name", "left_semi").select(*spec.column_names))
+    rows = staged.join(accepted, "file_name", "left_semi").select(*spec.column_names)
+    if recreate:
+        # drop and recreate with exactly the accepted files, in one write job
+        wh.overwrite(dataset.name, target, rows)
+    else:
+        wh.append(dataset.name, target, rows)
     return LoadResult(
         table_name=target,
         delivered=delivered_name,

@@ -102,8 +102,6 @@ GROUP BY s, m
 
 PREPARE_LONG_CALLS_SQL = """
 SELECT ind AS Sample_id, Marker_id, Gt
-FROM (
-  UNPIVOT INCLUDE NULLS (SELECT * EXCLUDE (area, oName, pop) FROM herring_wide)
-  ON COLUMNS(* EXCLUDE (ind)) INTO NAME Marker_id VALUE Gt
-) AS long_rows
+FROM (SELECT * EXCLUDE (area, oName, pop) FROM herring_wide)
+UNPIVOT INCLUDE NULLS (Gt FOR Marker_id IN (COLUMNS(* EXCLUDE (ind)))) AS long_rows
 """

@@ -2,8 +2,8 @@
 
 Each declared table lives at ``<root>/<dataset>/<Table>``. Refreshing a dataset
 drops and recreates its tables empty with their declared schemas; loads append
-whole accepted batches in one write job each. Tables are also registered as
-temporary views named ``<dataset>_<Table>`` so they can be queried with SQL.
+whole accepted batches in one write job each. ``register_views`` exposes the
+tables as temporary views named ``<dataset>_<Table>`` for SQL queries.
 
 Staging data (the conformed lines a load checks and then writes) lives under
 ``<root>/_staging`` so the rows checked are exactly the rows written.
@@ -40,7 +40,6 @@ class Warehouse:
         """Drop the table and recreate it empty with its declared schema."""
         empty = self.spark.createDataFrame([], spec.ddl)
         empty.write.mode("overwrite").parquet(self.path(dataset, spec.name))
-        self._register(dataset, spec.name)
 
     def refresh(self, dataset: DatasetSpec) -> list[str]:
         """Drop and recreate every declared table of the dataset empty."""
@@ -51,11 +50,9 @@ class Warehouse:
     def append(self, dataset: str, table: str, rows: DataFrame) -> None:
         """Append a whole batch in one write job."""
         rows.write.mode("append").parquet(self.path(dataset, table))
-        self._register(dataset, table)
 
     def overwrite(self, dataset: str, table: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(dataset, table))
-        self._register(dataset, table)
 
     def read(self, dataset: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(dataset, table))
@@ -66,5 +63,50 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _register(self, dataset: str, table: str) -> None:
-        self.read(dataset, table).createOrReplaceTempView(self.view_name(dataset, table))
+    def register_views(self, dataset: DatasetSpec) -> list[str]:
+        """Register every table of the dataset as a temporary view; returns the view names."""
+        names = []
+        for spec in dataset.tables:
+            name = self.view_name(dataset.name, spec.name)
+            self.read(dataset.name, spec.name).createOrReplaceTempView(name)
+            names.append(name)
+        return names
+
+    # --- load provenance -------------------------------------------------------------------
+
+    def _marker(self, dataset: str, table: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path(dataset, table)}/_LOADED_FROM")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def write_provenance(self, dataset: str, table: str, text: str) -> None:
+        """Record what a completed load read; any rewrite of the table folder removes it."""
+        path, fs = self._marker(dataset, table)
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def provenance(self, dataset: str, table: str) -> str | None:
+        path, fs = self._marker(dataset, table)
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def input_fingerprint(self, path: str) -> str:
+        """Names, sizes and modification times of the files under ``path``."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(p, True)
+        parts = []
+        while files.hasNext():
+            s = files.next()
+            parts.append(f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}")
+        return "|".join(sorted(parts))
