@@ -9,24 +9,25 @@ line is stored. Keys with a null part never collide.
 The last rule makes the outcome sequential: whether a file is accepted depends
 on which earlier files were. The plan keeps it distributed and small:
 
-1. Files get a gap-free arrival rank (a distributed ranking of the file list).
+1. A file's arrival order is the struct (received_at, file_name).
 2. Every key value is counted over all lines with a partial (map-side)
    aggregate. Keys held by one line only, nearly all of them, can never collide
    and drop out. The remaining *interesting* lines are written once.
 3. In-file repeats follow from a per (key, file) count.
-4. For each key held by several files, the sorted set of candidate files (those
-   without in-file faults) holding it is its *signature*. Acceptance depends on
-   keys only through their signatures, and a re-delivered file gives all its
-   keys one signature, so the sequential part runs over a handful of distinct
-   signatures instead of millions of keys.
-5. Signatures are resolved in rounds. A file is accepted when it is the earliest
-   file not yet rejected in every signature holding it, and rejected when an
-   accepted file precedes it in any. The earliest undecided file is always
-   decided; in practice two or three rounds settle everything.
+4. For each key held by several files, the sorted set of files holding it is
+   its *signature*. Acceptance depends on keys only through their signatures,
+   and a re-delivered file gives all its keys one signature, so the sequential
+   part runs over a handful of distinct signatures instead of millions of keys.
+   Files with in-file faults start rejected.
+5. A signature table whose counted size is small is resolved in one sequential
+   pass on the driver. Beyond that it is resolved in distributed rounds: a file
+   is accepted when it is the earliest file not yet rejected in every signature
+   holding it, and rejected when an accepted file precedes it in any. The
+   earliest undecided file is always decided, so the rounds end.
 
 No step gathers a key's lines in one task: hot keys (a control sample rerun in
 many files) are reduced by partial aggregation before any shuffle, and a
-signature holds file ranks, never lines.
+signature holds file names, never lines.
 """
 
 from __future__ import annotations
@@ -34,15 +35,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoal.operators.conform import NOT_NULL_FAULT, TYPE_FAULT
-from shoal.operators.ranking import with_positions
 from shoal.session import materialize
 
 KEY = ["key_id", "key_a", "key_b"]
-RANK = "_rank"
+ORDER = "_order"
+
+# Largest signature table (distinct file sets x members) resolved in one pass on the driver.
+LOCAL_RESOLUTION_LIMIT = 200_000
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
@@ -66,8 +69,13 @@ class Judgement:
         return self.files.where("accepted").select("file_name")
 
 
+def arrival_order():
+    """A file's place in arrival order: (received_at, file_name), compared as a struct."""
+    return F.struct(F.col("received_at").alias("received_at"), F.col("file_name").alias("file_name"))
+
+
 def key_entries(conformed: DataFrame, keys: tuple[tuple[str, ...], ...]) -> DataFrame:
-    """One row per line and non-null key value: file_name, line_no, key_id, key_a, key_b."""
+    """One row per line and non-null key value: file_name, line_no, received_at, key_id, key_a, key_b."""
     parts = []
     for i, cols in enumerate(keys):
         a = F.col(cols[0]).cast("string")
@@ -76,52 +84,101 @@ def key_entries(conformed: DataFrame, keys: tuple[tuple[str, ...], ...]) -> Data
         present = a.isNotNull() & (b.isNotNull() if len(cols) > 1 else F.lit(True))
         parts.append(
             conformed.where(present).select(
-                "file_name", "line_no", F.lit(i).alias("key_id"), a.alias("key_a"), b.alias("key_b")
+                "file_name", "line_no", "received_at", F.lit(i).alias("key_id"), a.alias("key_a"), b.alias("key_b")
             )
         )
     return reduce(DataFrame.unionByName, parts)
 
 
-def resolve_signatures(pairs: DataFrame, initial: DataFrame) -> DataFrame:
-    """Accept or reject every file of ``pairs`` (sig, _rank) in rank order.
-
-    ``sig`` identifies a group of files that share a key; ``initial`` gives each
-    file's starting state (files with in-file faults start rejected). Returns
-    _rank, state.
-    """
+def _resolve_in_rounds(pairs: DataFrame, initial: DataFrame) -> DataFrame:
+    """Distributed resolution: rounds of one shuffle each, file states written per round."""
     pairs = materialize(pairs, "signature-pairs")
     status = materialize(
-        pairs.select(RANK).distinct().join(initial, RANK, "left")
-        .select(RANK, F.coalesce("state", F.lit(UNDECIDED)).alias("state")),
+        pairs.select(ORDER).distinct().join(initial, ORDER, "left")
+        .select(ORDER, F.coalesce("state", F.lit(UNDECIDED)).alias("state")),
         "file-state",
     )
     while status.where(F.col("state") == UNDECIDED).limit(1).count():
-        live = pairs.join(status.where(F.col("state") != REJECTED), RANK)
+        live = pairs.join(status.where(F.col("state") != REJECTED), ORDER)
         per_sig = live.groupBy("sig").agg(
-            F.min(RANK).alias("_first_live"),
-            F.min(F.when(F.col("state") == ACCEPTED, F.col(RANK))).alias("_first_accepted"),
+            F.min(ORDER).alias("_first_live"),
+            F.min(F.when(F.col("state") == ACCEPTED, F.col(ORDER))).alias("_first_accepted"),
         )
         decided = (
             live.where(F.col("state") == UNDECIDED)
             .join(per_sig, "sig")
-            .groupBy(RANK)
+            .groupBy(ORDER)
             .agg(
-                F.max(F.coalesce(F.col("_first_accepted") < F.col(RANK), F.lit(False))).alias("_blocked"),
-                F.min(F.col("_first_live") == F.col(RANK)).alias("_first_everywhere"),
+                F.max(F.coalesce(F.col("_first_accepted") < F.col(ORDER), F.lit(False))).alias("_blocked"),
+                F.min(F.col("_first_live") == F.col(ORDER)).alias("_first_everywhere"),
             )
             .select(
-                RANK,
+                ORDER,
                 F.when(F.col("_blocked"), F.lit(REJECTED))
                 .when(F.col("_first_everywhere"), F.lit(ACCEPTED))
                 .alias("_new"),
             )
         )
         status = materialize(
-            status.join(decided, RANK, "left").select(RANK, F.coalesce("_new", "state").alias("state")), "file-state"
+            status.join(decided, ORDER, "left").select(ORDER, F.coalesce("_new", "state").alias("state")), "file-state"
         )
     return status
 
 
+def _resolve_locally(pairs: list, rejected: set) -> list:
+    """Sequential resolution of a small, size-checked signature table: (file order, state) rows."""
+    sigs_of: dict = {}
+    for sig, o in pairs:
+        sigs_of.setdefault(o, []).append(sig)
+    stored_sigs: set = set()
+    out = []
+    for o in sorted(sigs_of):
+        if o in rejected:
+            out.append((o, REJECTED))
+        elif any(sig in stored_sigs for sig in sigs_of[o]):
+            out.append((o, REJECTED))
+        else:
+            stored_sigs.update(sigs_of[o])
+            out.append((o, ACCEPTED))
+    return out
+
+
+def resolve_signatures(pairs: DataFrame, initial: DataFrame, local_limit: int | None = None) -> DataFrame:
+    """Accept or reject every file of ``pairs`` (sig, _order) in arrival order.
+
+    ``sig`` identifies a group of files that share a key; ``initial`` lists
+    files that start rejected (in-file faults). Returns _order, state.
+
+    The signature table summarises keys, not lines: it holds one entry per
+    distinct file set and member. When its counted size is within
+    ``local_limit`` (default ``LOCAL_RESOLUTION_LIMIT``) it is resolved in one sequential pass on the driver;
+    beyond that the distributed rounds take over.
+    """
+    spark = pairs.sparkSession
+    pairs = materialize(pairs, "signature-pairs")
+    limit = LOCAL_RESOLUTION_LIMIT if local_limit is None else local_limit
+    if pairs.count() > limit:
+        return _resolve_in_rounds(pairs, initial)
+
+    def key(o: Column) -> Column:
+        # exact, time-zone free form of an arrival order
+        return F.struct(F.unix_micros(o["received_at"]).alias("t"), o["file_name"].alias("f"))
+
+    small = [
+        (tuple((o["t"], o["f"]) for o in r["sig"]), (r["o"]["t"], r["o"]["f"]))
+        for r in pairs.select(F.transform("sig", key).alias("sig"), key(F.col(ORDER)).alias("o")).collect()
+    ]
+    rejected = {
+        (r["o"]["t"], r["o"]["f"])
+        for r in initial.join(pairs.select(ORDER).distinct(), ORDER, "left_semi").select(key(F.col(ORDER)).alias("o")).collect()
+    }
+    rows = _resolve_locally(small, rejected)
+    decided = spark.createDataFrame([(t, f, state) for (t, f), state in rows], "t long, f string, state int")
+    return decided.select(
+        F.struct(F.timestamp_micros("t").alias("received_at"), F.col("f").alias("file_name")).alias(ORDER), "state"
+    )
+
+
 def judge_files(
     conformed: DataFrame,
     keys: tuple[tuple[str, ...], ...],
@@ -132,64 +189,58 @@ def judge_files(
     ``stored_keys`` (KEY, stored_file) holds keys stored before all of these
     files, as when a stream judges a new batch against the table it appends to.
     """
-    files = with_positions(
-        conformed.groupBy("file_name", "received_at").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.max(TYPE_FAULT).alias("_any_type"),
-            F.max(NOT_NULL_FAULT).alias("_any_not_null"),
-        ),
-        [F.col("received_at"), F.col("file_name")],
-        name=RANK,
-    )
-    ranks = files.select("file_name", RANK)
-    entries = key_entries(conformed, keys).join(ranks, "file_name")
+    files = conformed.groupBy("file_name", "received_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max(TYPE_FAULT).alias("_any_type"),
+        F.max(NOT_NULL_FAULT).alias("_any_not_null"),
+    ).withColumn(ORDER, arrival_order())
+    entries = key_entries(conformed, keys).withColumn(ORDER, arrival_order())
 
-    # one shuffle: every key held by two or more lines, with its (file rank, line) list
+    # one shuffle: every key held by two or more lines, with its (file, line) list
     key_lines = materialize(
         entries.groupBy(*KEY)
-        .agg(F.collect_list(F.struct(F.col(RANK).alias("r"), F.col("line_no").alias("l"))).alias("_lines"))
+        .agg(F.collect_list(F.struct(F.col(ORDER).alias("o"), F.col("line_no").alias("l"))).alias("_lines"))
         .where(F.size("_lines") > 1)
-        .select(*KEY, "_lines", F.sort_array(F.array_distinct(F.col("_lines.r"))).alias("sig")),
+        .select(*KEY, "_lines", F.sort_array(F.array_distinct(F.col("_lines.o"))).alias("sig")),
         "interesting-keys",
     )
     repeated_lines = (
         key_lines.where(F.size("_lines") > F.size("sig"))
         .select(*KEY, F.explode("_lines").alias("e"))
-        .select(*KEY, F.col("e.r").alias(RANK), F.col("e.l").alias("line_no"))
+        .select(*KEY, F.col("e.o").alias(ORDER), F.col("e.l").alias("line_no"))
     )
-    per_key_file = repeated_lines.groupBy(*KEY, RANK).agg(F.count(F.lit(1)).alias("_n"))
-    repeats_in_file = per_key_file.where(F.col("_n") > 1).select(*KEY, RANK)
-    dup_files = repeats_in_file.select(RANK).distinct().withColumn("_dup", F.lit(True))
+    per_key_file = repeated_lines.groupBy(*KEY, ORDER).agg(F.count(F.lit(1)).alias("_n"))
+    repeats_in_file = per_key_file.where(F.col("_n") > 1).select(*KEY, ORDER)
+    dup_files = repeats_in_file.select(ORDER).distinct().withColumn("_dup", F.lit(True))
 
-    files = files.join(dup_files, RANK, "left")
+    files = files.join(dup_files, ORDER, "left")
     in_file_fault = F.col("_any_type") | F.col("_any_not_null") | F.coalesce(F.col("_dup"), F.lit(False))
-    initial = files.where(in_file_fault).select(RANK, F.lit(REJECTED).alias("state"))
+    initial = files.where(in_file_fault).select(ORDER, F.lit(REJECTED).alias("state"))
     if stored_keys is not None:
         # keys already in the table: a batch file holding one of them can never be stored
-        blocked = entries.join(stored_keys.select(*KEY), KEY, "left_semi").select(RANK).distinct()
-        initial = initial.unionByName(blocked.select(RANK, F.lit(REJECTED).alias("state"))).distinct()
+        blocked = entries.join(stored_keys.select(*KEY), KEY, "left_semi").select(ORDER).distinct()
+        initial = initial.unionByName(blocked.select(ORDER, F.lit(REJECTED).alias("state"))).distinct()
 
     distinct_sigs = key_lines.select("sig").distinct()
-    shared = distinct_sigs.where(F.size("sig") > 1)
-    if shared.limit(1).count():
-        status = resolve_signatures(shared.select("sig", F.explode("sig").alias(RANK)), initial)
-    else:  # no key is held by two files: nothing to resolve
-        status = initial.where(F.lit(False))
+    status = resolve_signatures(
+        distinct_sigs.where(F.size("sig") > 1).select("sig", F.explode("sig").alias(ORDER)), initial
+    )
 
-    rejected = initial.select(RANK).unionByName(status.where(F.col("state") == REJECTED).select(RANK))
+    rejected = initial.select(ORDER).unionByName(status.where(F.col("state") == REJECTED).select(ORDER))
     sig_owner = (
-        distinct_sigs.select("sig", F.explode("sig").alias(RANK))
-        .join(rejected, RANK, "left_anti")
+        distinct_sigs.select("sig", F.explode("sig").alias(ORDER))
+        .join(rejected, ORDER, "left_anti")
         .groupBy("sig")
-        .agg(F.min(RANK).alias("_owner"))
+        .agg(F.min(ORDER).alias("_owner"))
     )
     conflicts = (
         key_lines.join(sig_owner, "sig")
         .select(*KEY, "_owner", F.explode("_lines").alias("e"))
-        .where(F.col("e.r") > F.col("_owner"))
-        .join(ranks.select(F.col(RANK).alias("_owner"), F.col("file_name").alias("stored_file")), "_owner")
-        .join(ranks.select(F.col(RANK).alias("_line_rank"), "file_name"), F.col("e.r") == F.col("_line_rank"))
-        .select("file_name", F.col("e.l").alias("line_no"), *KEY, "stored_file")
+        .where(F.col("e.o") > F.col("_owner"))
+        .select(
+            F.col("e.o.file_name").alias("file_name"), F.col("e.l").alias("line_no"), *KEY,
+            F.col("_owner.file_name").alias("stored_file"),
+        )
     )
     if stored_keys is not None:
         conflicts = conflicts.unionByName(
@@ -211,10 +262,8 @@ def judge_files(
         .select("file_name", "received_at", "lines", F.col("reason").isNull().alias("accepted"), "reason")
     )
 
-    key_in_file_lines = (
-        repeated_lines.join(repeats_in_file, [*KEY, RANK], "left_semi")
-        .join(ranks, RANK)
-        .select("file_name", "line_no")
+    key_in_file_lines = repeated_lines.join(repeats_in_file, [*KEY, ORDER], "left_semi").select(
+        F.col(f"{ORDER}.file_name").alias("file_name"), "line_no"
     )
     line_faults = reduce(
         DataFrame.unionByName,

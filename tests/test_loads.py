@@ -111,3 +111,22 @@ def test_chain_of_resends_is_resolved_in_order(spark):
     result = loads.load_delivered(spark, wh, HERRING, "herring_calls", spark.createDataFrame(rows))
     reasons = {r["file_name"]: r["reason"] for r in result.files.collect()}
     assert reasons == {"a": None, "b": "key_stored", "c": None, "d": "key_stored"}
+
+
+@pytest.mark.parametrize("table", ["salmon_calls", "herring_samples"])
+def test_distributed_rounds_agree_with_local_resolution(spark, sf001, monkeypatch, table):
+    from shoal.operators import acceptance
+
+    dataset = SALMON if table.startswith("salmon") else HERRING
+    wh = Warehouse.in_shared_dir(spark, "test-rounds")
+    local = {r["file_name"]: r["reason"] for r in loads.load_table(spark, wh, dataset, table, sf001).files.collect()}
+    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", 0)
+    rounds = {r["file_name"]: r["reason"] for r in loads.load_table(spark, wh, dataset, table, sf001).files.collect()}
+    assert rounds == local
+
+
+def test_chain_in_distributed_rounds(spark, monkeypatch):
+    from shoal.operators import acceptance
+
+    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", 0)
+    test_chain_of_resends_is_resolved_in_order(spark)
