@@ -93,9 +93,9 @@ def unique_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """table_name, column_name, value, keys: alternate values held by two or more primary keys."""
     parts = []
     for table, column, pk in ALTERNATE_KEYS:
+        # a pair of values is what matters; repeated lines and re-delivered files collapse in the distinct
         raw = read_table(spark, source_dir, table)
-        rows = distinct_lines(raw) if "line_no" in raw.columns else raw
-        pairs = rows.select(nullify_missing(column).alias("value"), nullify_missing(pk).alias("pk")).dropna()
+        pairs = raw.select(nullify_missing(column).alias("value"), nullify_missing(pk).alias("pk")).dropna()
         parts.append(
             pairs.distinct()
             .groupBy("value")
@@ -108,8 +108,8 @@ def unique_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """file_name, line_no, Sample_ID, Probeset_ID of salmon call lines with a missing genotype."""
-    lines = distinct_lines(read_table(spark, source_dir, "salmon_calls"))
-    return lines.where(is_missing("Genotype")).select("file_name", "line_no", "Sample_ID", "Probeset_ID")
+    calls = read_table(spark, source_dir, "salmon_calls").where(is_missing("Genotype"))
+    return distinct_lines(calls.select("file_name", "line_no", "Sample_ID", "Probeset_ID"))
 
 
 def length_violations(tables: list[tuple[str, DataFrame, str, list[tuple[str, int]]]]) -> DataFrame:
@@ -157,9 +157,7 @@ def foreign_key_orphans(relationships: list[tuple[str, DataFrame, str, DataFrame
 
 def marker_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """marker_id, folded, variants: candidate ids equal to another after lower-casing."""
-    called = distinct_lines(read_table(spark, source_dir, "herring_calls")).select(
-        nullify_missing("Marker_id").alias("marker_id")
-    )
+    called = read_table(spark, source_dir, "herring_calls").select(nullify_missing("Marker_id").alias("marker_id"))
     panel = read_table(spark, source_dir, "herring_markers").select("Marker_id").withColumnRenamed("Marker_id", "marker_id")
     ids = called.unionByName(panel).where(F.col("marker_id").isNotNull()).distinct().withColumn(
         "folded", F.lower("marker_id")

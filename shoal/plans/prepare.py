@@ -66,9 +66,7 @@ def read_long_calls(spark: SparkSession, path: str) -> DataFrame:
 
 def normalize_missing_calls(calls: DataFrame) -> DataFrame:
     """file_name, line_no, Sample_id, Marker_id, Gt with missing tokens read as null."""
-    return distinct_lines(calls).select(
-        "file_name", "line_no", *[nullify_missing(c).alias(c) for c in LONG_COLUMNS]
-    )
+    return distinct_lines(calls.select("file_name", "line_no", *[nullify_missing(c).alias(c) for c in LONG_COLUMNS]))
 
 
 def concat_cell_calls(calls: DataFrame) -> DataFrame:

@@ -24,22 +24,23 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def distinct_lines(delivered: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): copies of a line are identical and count once."""
-    return delivered.dropDuplicates([FILE_NAME, LINE_NO])
+    """One row per (file_name, line_no).
+
+    Rows sharing (file_name, line_no) are identical copies, so a plain
+    ``distinct`` removes them: a hash aggregate on the row itself, combined
+    map-side, so even a line copied millions of times costs one row per task.
+    """
+    return delivered.distinct()
 
 
 def normalized_lines(delivered: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct lines with the given data columns, missing tokens read as null.
 
-    Columns absent from the delivery become null text.
+    Columns absent from the delivery become null text. Columns are pruned
+    before the distinct, so only the needed fields are shuffled.
     """
     present = set(delivered.columns)
     fields = [
         (nullify_missing(F.col(c)) if c in present else F.lit(None).cast("string")).alias(c) for c in columns
     ]
-    return distinct_lines(delivered).select(*BOOKKEEPING, *fields)
-
-
-def file_order():
-    """Arrival order of a file: (received_at, file_name), comparable as a struct."""
-    return F.struct(F.col(RECEIVED_AT).alias("received_at"), F.col(FILE_NAME).alias("file_name"))
+    return distinct_lines(delivered.select(*BOOKKEEPING, *fields))
