@@ -10,24 +10,31 @@ The last rule makes the outcome sequential: whether a file is accepted depends
 on which earlier files were. The plan keeps it distributed and small:
 
 1. A file's arrival order is the struct (received_at, file_name).
-2. Every key value is counted over all lines with a partial (map-side)
+2. Every key value is counted over all lines with a map-side combined
    aggregate. Keys held by one line only, nearly all of them, can never collide
    and drop out. The remaining *interesting* lines are written once.
-3. In-file repeats follow from a per (key, file) count.
-4. For each key held by several files, the sorted set of files holding it is
-   its *signature*. Acceptance depends on keys only through their signatures,
-   and a re-delivered file gives all its keys one signature, so the sequential
-   part runs over a handful of distinct signatures instead of millions of keys.
-   Files with in-file faults start rejected.
-5. A signature table whose counted size is small is resolved in one sequential
-   pass on the driver. Beyond that it is resolved in distributed rounds: a file
-   is accepted when it is the earliest file not yet rejected in every signature
-   holding it, and rejected when an accepted file precedes it in any. The
-   earliest undecided file is always decided, so the rounds end.
-
-No step gathers a key's lines in one task: hot keys (a control sample rerun in
-many files) are reduced by partial aggregation before any shuffle, and a
-signature holds file names, never lines.
+3. A (key, file) count over them gives in-file repeats and, per key, how many
+   files hold it.
+4. A key's *signature* is the sorted list of files holding it. Acceptance
+   depends on keys only through their signatures, and a re-delivered file gives
+   all its keys one signature, so the sequential part sees a handful of
+   signatures instead of millions of keys. Lists are gathered only for keys
+   held by at most ``SIGNATURE_LIMIT`` files; a hotter key (a control sample
+   rerun in thousands of files) is its own signature with one row per file, so
+   no key's files are ever collected into one row beyond that bound. Files with
+   in-file faults start rejected.
+5. A signature table whose counted size is within ``LOCAL_RESOLUTION_LIMIT`` is
+   resolved in one sequential pass on the driver. Beyond that it is resolved in
+   distributed rounds, each a few aggregates and joins: a file is accepted when
+   it is the earliest file not yet rejected in every signature holding it, and
+   rejected when an accepted file precedes it in any. The earliest undecided
+   file is always decided, so the rounds end.
+6. Each signature's owner is its earliest accepted file; a line conflicts when
+   its key's owner arrived before its own file.
+
+Every aggregate over keys is combined map-side before its shuffle, and the
+joins of lines to per-key results leave skewed keys to adaptive skew-join
+splitting.
 """
 
 from __future__ import annotations
@@ -46,6 +53,9 @@ ORDER = "_order"
 
 # Largest signature table (distinct file sets x members) resolved in one pass on the driver.
 LOCAL_RESOLUTION_LIMIT = 200_000
+# Most files a key's signature lists; a key held by more files is resolved row by row.
+SIGNATURE_LIMIT = 1_000
+HOT_KEY_TYPE = "struct<key_id:int,key_a:string,key_b:string>"
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
@@ -149,10 +159,10 @@ def resolve_signatures(pairs: DataFrame, initial: DataFrame, local_limit: int |
     ``sig`` identifies a group of files that share a key; ``initial`` lists
     files that start rejected (in-file faults). Returns _order, state.
 
-    The signature table summarises keys, not lines: it holds one entry per
-    distinct file set and member. When its counted size is within
-    ``local_limit`` (default ``LOCAL_RESOLUTION_LIMIT``) it is resolved in one sequential pass on the driver;
-    beyond that the distributed rounds take over.
+    The signature table summarises keys, not lines. When its counted size is
+    within ``local_limit`` (default ``LOCAL_RESOLUTION_LIMIT``) it is resolved in
+    one sequential pass on the driver; beyond that the distributed rounds take
+    over.
     """
     spark = pairs.sparkSession
     pairs = materialize(pairs, "signature-pairs")
@@ -165,8 +175,8 @@ def resolve_signatures(pairs: DataFrame, initial: DataFrame, local_limit: int |
         return F.struct(F.unix_micros(o["received_at"]).alias("t"), o["file_name"].alias("f"))
 
     small = [
-        (tuple((o["t"], o["f"]) for o in r["sig"]), (r["o"]["t"], r["o"]["f"]))
-        for r in pairs.select(F.transform("sig", key).alias("sig"), key(F.col(ORDER)).alias("o")).collect()
+        (r["sig"], (r["o"]["t"], r["o"]["f"]))
+        for r in pairs.select(F.to_json(F.struct("sig")).alias("sig"), key(F.col(ORDER)).alias("o")).collect()
     ]
     rejected = {
         (r["o"]["t"], r["o"]["f"])
@@ -194,22 +204,15 @@ def judge_files(
         F.max(TYPE_FAULT).alias("_any_type"),
         F.max(NOT_NULL_FAULT).alias("_any_not_null"),
     ).withColumn(ORDER, arrival_order())
-    entries = key_entries(conformed, keys).withColumn(ORDER, arrival_order())
-
-    # one shuffle: every key held by two or more lines, with its (file, line) list
-    key_lines = materialize(
-        entries.groupBy(*KEY)
-        .agg(F.collect_list(F.struct(F.col(ORDER).alias("o"), F.col("line_no").alias("l"))).alias("_lines"))
-        .where(F.size("_lines") > 1)
-        .select(*KEY, "_lines", F.sort_array(F.array_distinct(F.col("_lines.o"))).alias("sig")),
-        "interesting-keys",
-    )
-    repeated_lines = (
-        key_lines.where(F.size("_lines") > F.size("sig"))
-        .select(*KEY, F.explode("_lines").alias("e"))
-        .select(*KEY, F.col("e.o").alias(ORDER), F.col("e.l").alias("line_no"))
+    entries = key_entries(conformed, keys).withColumn(ORDER, arrival_order()).drop("received_at")
+
+    # keys on two or more lines, found with a map-side combined count; all others never collide
+    repeated = entries.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*KEY)
+    interesting = materialize(entries.join(repeated, KEY, "left_semi"), "interesting-lines")
+
+    per_key_file = materialize(
+        interesting.groupBy(*KEY, ORDER).agg(F.count(F.lit(1)).alias("_n")), "key-files"
     )
-    per_key_file = repeated_lines.groupBy(*KEY, ORDER).agg(F.count(F.lit(1)).alias("_n"))
     repeats_in_file = per_key_file.where(F.col("_n") > 1).select(*KEY, ORDER)
     dup_files = repeats_in_file.select(ORDER).distinct().withColumn("_dup", F.lit(True))
 
@@ -221,26 +224,39 @@ def judge_files(
         blocked = entries.join(stored_keys.select(*KEY), KEY, "left_semi").select(ORDER).distinct()
         initial = initial.unionByName(blocked.select(ORDER, F.lit(REJECTED).alias("state"))).distinct()
 
-    distinct_sigs = key_lines.select("sig").distinct()
-    status = resolve_signatures(
-        distinct_sigs.where(F.size("sig") > 1).select("sig", F.explode("sig").alias(ORDER)), initial
+    # Each key's signature: the sorted list of files holding it, gathered only for keys
+    # held by at most SIGNATURE_LIMIT files. A hotter key (a control sample rerun in
+    # thousands of files) is its own signature and keeps one row per file.
+    n_files = per_key_file.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1)
+    shared = per_key_file.join(n_files, KEY)
+    hot_key = F.struct(*[F.col(c) for c in KEY])
+    no_files = F.lit(None).cast(f"array<{shared.schema[ORDER].dataType.simpleString()}>")
+    listed = (
+        shared.where(F.col("_files") <= SIGNATURE_LIMIT)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(ORDER)).alias("_members"))
+        .select(*KEY, F.struct(F.col("_members").alias("files"), F.lit(None).cast(HOT_KEY_TYPE).alias("hot")).alias("sig"))
     )
+    key_sig = materialize(
+        listed.unionByName(
+            shared.where(F.col("_files") > SIGNATURE_LIMIT).select(*KEY).distinct()
+            .select(*KEY, F.struct(no_files.alias("files"), hot_key.alias("hot")).alias("sig"))
+        ),
+        "key-signatures",
+    )
+    sig_pairs = key_sig.join(per_key_file.select(*KEY, ORDER), KEY).select("sig", ORDER).distinct()
+    status = resolve_signatures(sig_pairs, initial)
 
     rejected = initial.select(ORDER).unionByName(status.where(F.col("state") == REJECTED).select(ORDER))
     sig_owner = (
-        distinct_sigs.select("sig", F.explode("sig").alias(ORDER))
-        .join(rejected, ORDER, "left_anti")
+        sig_pairs.join(rejected, ORDER, "left_anti")
         .groupBy("sig")
         .agg(F.min(ORDER).alias("_owner"))
     )
     conflicts = (
-        key_lines.join(sig_owner, "sig")
-        .select(*KEY, "_owner", F.explode("_lines").alias("e"))
-        .where(F.col("e.o") > F.col("_owner"))
-        .select(
-            F.col("e.o.file_name").alias("file_name"), F.col("e.l").alias("line_no"), *KEY,
-            F.col("_owner.file_name").alias("stored_file"),
-        )
+        interesting.join(key_sig.join(sig_owner, "sig").select(*KEY, "_owner"), KEY)
+        .where(F.col(ORDER) > F.col("_owner"))
+        .select("file_name", "line_no", *KEY, F.col("_owner.file_name").alias("stored_file"))
     )
     if stored_keys is not None:
         conflicts = conflicts.unionByName(
@@ -262,9 +278,7 @@ def judge_files(
         .select("file_name", "received_at", "lines", F.col("reason").isNull().alias("accepted"), "reason")
     )
 
-    key_in_file_lines = repeated_lines.join(repeats_in_file, [*KEY, ORDER], "left_semi").select(
-        F.col(f"{ORDER}.file_name").alias("file_name"), "line_no"
-    )
+    key_in_file_lines = interesting.join(repeats_in_file, [*KEY, ORDER], "left_semi").select("file_name", "line_no")
     line_faults = reduce(
         DataFrame.unionByName,
         [
