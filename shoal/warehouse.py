@@ -24,8 +24,12 @@ class Warehouse:
 
     @classmethod
     def in_shared_dir(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
-        """A warehouse inside the cluster's shared checkpoint folder."""
-        return cls(spark, f"{shared_dir(spark)}/shoal-{name}")
+        """This application's warehouse inside the cluster's shared checkpoint folder.
+
+        The folder is named after the Spark application, so a run only ever
+        replaces tables it wrote itself.
+        """
+        return cls(spark, f"{shared_dir(spark)}/shoal-{name}-{spark.sparkContext.applicationId}")
 
     def path(self, dataset: str, table: str) -> str:
         return f"{self.root}/{dataset}/{table}"
