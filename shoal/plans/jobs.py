@@ -8,6 +8,8 @@ from what they wrote, so results never carry the lineage of the load.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,18 @@ def _provenance(wh: Warehouse, delivered: str, source_dir: str, options: Convert
     return f"{delivered}|{options}|{wh.input_fingerprint(f'{source_dir.rstrip(chr(47))}/{delivered}.parquet')}"
 
 
+def _load_all(spark: SparkSession, delivered: list[str], source_dir: str) -> list:
+    """Load independent delivered tables concurrently; Spark interleaves their jobs."""
+    with ThreadPoolExecutor(max_workers=len(delivered)) as pool:
+        return list(pool.map(lambda d: _load(spark, d, source_dir), delivered))
+
+
+def _stored_all(spark: SparkSession, delivered: list[str], source_dir: str) -> list[DataFrame]:
+    """Stored tables for several delivered tables, loading the missing ones concurrently."""
+    with ThreadPoolExecutor(max_workers=len(delivered)) as pool:
+        return list(pool.map(lambda d: _stored(spark, d, source_dir), delivered))
+
+
 def _stored(spark: SparkSession, delivered: str, source_dir: str) -> DataFrame:
     """The stored table loaded from ``delivered``; reused when the same input was already loaded."""
     dataset = HERRING if delivered.startswith("herring") else SALMON
@@ -50,22 +64,22 @@ def _stored(spark: SparkSession, delivered: str, source_dir: str) -> DataFrame:
 
 def load_herring_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored herring Genotypes rows after loading every delivered call file whole or not at all."""
-    return _stored(spark, "herring_calls", source_dir)
+    return _load(spark, "herring_calls", source_dir).stored
 
 
 def load_herring_species(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored Species_id_codes rows."""
-    return _stored(spark, "herring_species", source_dir)
+    return _load(spark, "herring_species", source_dir).stored
 
 
 def load_herring_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored herring Samples rows."""
-    return _stored(spark, "herring_samples", source_dir)
+    return _load(spark, "herring_samples", source_dir).stored
 
 
 def load_herring_catch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored Hafro_samples_info rows, typed strictly."""
-    return _stored(spark, "herring_catch", source_dir)
+    return _load(spark, "herring_catch", source_dir).stored
 
 
 def load_herring_catch_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,22 +89,22 @@ def load_herring_catch_lenient(spark: SparkSession, source_dir: str) -> DataFram
 
 def load_salmon_rivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored salmon Rivers rows."""
-    return _stored(spark, "salmon_rivers", source_dir)
+    return _load(spark, "salmon_rivers", source_dir).stored
 
 
 def load_salmon_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored SNP_position rows."""
-    return _stored(spark, "salmon_positions", source_dir)
+    return _load(spark, "salmon_positions", source_dir).stored
 
 
 def load_salmon_calls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored salmon Genotypes rows with integer codes."""
-    return _stored(spark, "salmon_calls", source_dir)
+    return _load(spark, "salmon_calls", source_dir).stored
 
 
 def load_salmon_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored salmon Samples rows."""
-    return _stored(spark, "salmon_samples", source_dir)
+    return _load(spark, "salmon_samples", source_dir).stored
 
 
 def _load_dataset(spark: SparkSession, dataset, source_dir: str) -> DataFrame:
@@ -113,13 +127,13 @@ def load_salmon_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def herring_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every herring line that blocks its file, once per fault, stored in its own table."""
-    results = [_load(spark, src, source_dir) for src, _ in HERRING.deliveries]
+    results = _load_all(spark, [src for src, _ in HERRING.deliveries], source_dir)
     return loads.quarantine(warehouse(spark), HERRING, results)
 
 
 def salmon_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every salmon line that blocks its file, once per fault, stored in its own table."""
-    results = [_load(spark, src, source_dir) for src, _ in SALMON.deliveries]
+    results = _load_all(spark, [src for src, _ in SALMON.deliveries], source_dir)
     return loads.quarantine(warehouse(spark), SALMON, results)
 
 
@@ -191,8 +205,7 @@ def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored short ids over 12 characters and alleles over one, reported only."""
-    herring_samples = _stored(spark, "herring_samples", source_dir)
-    salmon_samples = _stored(spark, "salmon_samples", source_dir)
+    herring_samples, salmon_samples = _stored_all(spark, ["herring_samples", "salmon_samples"], source_dir)
     probes = read_table(spark, source_dir, "salmon_probes")
     return audits.length_violations(
         [
@@ -205,10 +218,9 @@ def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def herring_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child values of the loaded herring tables with no parent row."""
-    calls = _stored(spark, "herring_calls", source_dir)
-    species = _stored(spark, "herring_species", source_dir)
-    samples = _stored(spark, "herring_samples", source_dir)
-    catch = _stored(spark, "herring_catch", source_dir)
+    calls, species, samples, catch = _stored_all(
+        spark, ["herring_calls", "herring_species", "herring_samples", "herring_catch"], source_dir
+    )
     storage = read_table(spark, source_dir, "herring_storage")
     markers = read_table(spark, source_dir, "herring_markers")
     return audits.foreign_key_orphans(
@@ -224,10 +236,9 @@ def herring_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFra
 
 def salmon_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child values of the loaded salmon tables with no parent row."""
-    rivers = _stored(spark, "salmon_rivers", source_dir)
-    positions = _stored(spark, "salmon_positions", source_dir)
-    calls = _stored(spark, "salmon_calls", source_dir)
-    samples = _stored(spark, "salmon_samples", source_dir)
+    rivers, positions, calls, samples = _stored_all(
+        spark, ["salmon_rivers", "salmon_positions", "salmon_calls", "salmon_samples"], source_dir
+    )
     probes = read_table(spark, source_dir, "salmon_probes")
     return audits.foreign_key_orphans(
         [
@@ -278,11 +289,13 @@ def long_csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _herring_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _stored(spark, "herring_calls", source_dir), _stored(spark, "herring_samples", source_dir)
+    calls, samples = _stored_all(spark, ["herring_calls", "herring_samples"], source_dir)
+    return calls, samples
 
 
 def _salmon_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _stored(spark, "salmon_calls", source_dir), _stored(spark, "salmon_samples", source_dir)
+    calls, samples = _stored_all(spark, ["salmon_calls", "salmon_samples"], source_dir)
+    return calls, samples
 
 
 def herring_call_rows(spark: SparkSession, source_dir: str) -> DataFrame:
