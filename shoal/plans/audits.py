@@ -155,6 +155,31 @@ def foreign_key_orphans(relationships: list[tuple[str, DataFrame, str, DataFrame
     return _union(parts)
 
 
+def declared_relationships(dataset: DatasetSpec, tables: dict[str, DataFrame]) -> list[tuple]:
+    """The dataset's declared references among the given tables.
+
+    Each is (name, child rows, child column, parent rows, parent column), named
+    like 'Samples.River>Rivers'.
+    """
+    out = []
+    for spec in dataset.tables:
+        for fk in spec.foreign_keys:
+            if spec.name in tables and fk.parent in tables:
+                out.append(
+                    (f"{spec.name}.{fk.column}>{fk.parent}", tables[spec.name], fk.column, tables[fk.parent], fk.parent_column)
+                )
+    return out
+
+
+def declared_lengths(dataset: DatasetSpec, tables: dict[str, DataFrame]) -> list[tuple]:
+    """The dataset's declared text lengths as (label, rows, key column, [(column, limit)])."""
+    return [
+        (f"{dataset.name}.{spec.name}", tables[spec.name], spec.primary_key[0], list(spec.max_lengths))
+        for spec in dataset.tables
+        if spec.max_lengths and spec.name in tables
+    ]
+
+
 def marker_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """marker_id, folded, variants: candidate ids equal to another after lower-casing."""
     called = read_table(spark, source_dir, "herring_calls").select(nullify_missing("Marker_id").alias("marker_id"))

@@ -208,11 +208,8 @@ def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     herring_samples, salmon_samples = _stored_all(spark, ["herring_samples", "salmon_samples"], source_dir)
     probes = read_table(spark, source_dir, "salmon_probes")
     return audits.length_violations(
-        [
-            ("herring.Samples", herring_samples, "Sample_id", [("Short_sid", 12)]),
-            ("salmon.Samples", salmon_samples, "Sample_ID", [("Short_ID", 12)]),
-            ("salmon.SNP_annotations", probes, "Probeset_ID", [("Allele_A", 1), ("Allele_B", 1)]),
-        ]
+        audits.declared_lengths(HERRING, {"Samples": herring_samples})
+        + audits.declared_lengths(SALMON, {"Samples": salmon_samples, "SNP_annotations": probes})
     )
 
 
@@ -221,17 +218,15 @@ def herring_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFra
     calls, species, samples, catch = _stored_all(
         spark, ["herring_calls", "herring_species", "herring_samples", "herring_catch"], source_dir
     )
-    storage = read_table(spark, source_dir, "herring_storage")
-    markers = read_table(spark, source_dir, "herring_markers")
-    return audits.foreign_key_orphans(
-        [
-            ("Samples.Species_id_code>Species_id_codes", samples, "Species_id_code", species, "Species_id_code"),
-            ("Samples.Sample_id>Hafro_samples_info", samples, "Sample_id", catch, "Sample_id"),
-            ("Samples.Sample_id>Storage_info", samples, "Sample_id", storage, "Sample_id"),
-            ("Genotypes.Sample_id>Samples", calls, "Sample_id", samples, "Sample_id"),
-            ("Genotypes.Marker_id>Genetic_markers", calls, "Marker_id", markers, "Marker_id"),
-        ]
-    )
+    tables = {
+        "Genotypes": calls,
+        "Species_id_codes": species,
+        "Samples": samples,
+        "Hafro_samples_info": catch,
+        "Storage_info": read_table(spark, source_dir, "herring_storage"),
+        "Genetic_markers": read_table(spark, source_dir, "herring_markers"),
+    }
+    return audits.foreign_key_orphans(audits.declared_relationships(HERRING, tables))
 
 
 def salmon_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,15 +234,14 @@ def salmon_foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFram
     rivers, positions, calls, samples = _stored_all(
         spark, ["salmon_rivers", "salmon_positions", "salmon_calls", "salmon_samples"], source_dir
     )
-    probes = read_table(spark, source_dir, "salmon_probes")
-    return audits.foreign_key_orphans(
-        [
-            ("Samples.River>Rivers", samples, "River", rivers, "River_short"),
-            ("Genotypes.Sample_ID>Samples", calls, "Sample_ID", samples, "Sample_ID"),
-            ("Genotypes.Probeset_ID>SNP_annotations", calls, "Probeset_ID", probes, "Probeset_ID"),
-            ("SNP_annotations.Probeset_ID>SNP_position", probes, "Probeset_ID", positions, "Probeset_ID"),
-        ]
-    )
+    tables = {
+        "Rivers": rivers,
+        "SNP_position": positions,
+        "Genotypes": calls,
+        "Samples": samples,
+        "SNP_annotations": read_table(spark, source_dir, "salmon_probes"),
+    }
+    return audits.foreign_key_orphans(audits.declared_relationships(SALMON, tables))
 
 
 def marker_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
