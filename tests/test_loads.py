@@ -1,5 +1,7 @@
 """Loads judged file by file must match a brute-force sequential load."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 
@@ -137,3 +139,73 @@ def test_chain_on_every_resolution_path(spark, monkeypatch, local_limit, signatu
     monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", local_limit)
     monkeypatch.setattr(acceptance, "SIGNATURE_LIMIT", signature_limit)
     test_chain_of_resends_is_resolved_in_order(spark)
+
+
+@pytest.mark.parametrize("dataset,table,typed,not_null", CASES, ids=[c[1] for c in CASES])
+def test_line_faults_match_brute_force(spark, odd, dataset, table, typed, not_null):
+    wh = Warehouse.in_shared_dir(spark, "test-faults")
+    result = loads.load_table(spark, wh, dataset, table, odd)
+    spec = dataset.table(dataset.target_of(table))
+    raw = read_table(spark, odd, table).toPandas()
+    reasons, stored = ref.sequential_load(raw, [list(k) for k in spec.keys], typed, not_null)
+    lines = raw.drop_duplicates(["file_name", "line_no"])
+    order = lines.groupby("file_name")["received_at"].min().reset_index()
+    rank = {f: i for i, f in enumerate(order.sort_values(["received_at", "file_name"])["file_name"])}
+
+    def key_values(r, cols):
+        vals = []
+        for c in cols:
+            v = ref.norm(r[c])
+            if v is not None and c in typed:
+                v = typed[c](v)
+            vals.append(v)
+        return vals
+
+    in_file = Counter()
+    records = lines.to_dict("records")
+    for r in records:
+        for i, cols in enumerate(spec.keys):
+            vals = key_values(r, cols)
+            if None not in vals:
+                in_file[(r["file_name"], i, *vals)] += 1
+    want = set()
+    for r in records:
+        f = r["file_name"]
+        if any(ref.norm(r[c]) is not None and fn(ref.norm(r[c])) is None for c, fn in typed.items()):
+            want.add((f, r["line_no"], "type"))
+        if any(ref.norm(r[c]) is None for c in not_null):
+            want.add((f, r["line_no"], "not_null"))
+        for i, cols in enumerate(spec.keys):
+            vals = key_values(r, cols)
+            if None in vals:
+                continue
+            if in_file[(f, i, *vals)] > 1:
+                want.add((f, r["line_no"], "key_in_file"))
+            owner = stored.get((i, *vals))
+            if owner is not None and rank[owner] < rank[f]:
+                want.add((f, r["line_no"], "key_stored"))
+    got = {(r["file_name"], r["line_no"], r["reason"]) for r in result.line_faults.collect()}
+    assert got == want
+    assert result.line_faults.count() == len(got)
+
+
+def test_guarded_load_refuses_undeclared_names(spark, sf001):
+    wh = Warehouse.in_shared_dir(spark, "test-guard")
+    for name in ["samples", "Snp_list", "genotypes"]:
+        with pytest.raises(KeyError):
+            loads.guarded_load(spark, wh, HERRING, name, sf001)
+    assert loads.guarded_load(spark, wh, HERRING, "Storage_info", sf001).count() == 0
+    outcome = loads.guarded_load(spark, wh, SALMON, "Rivers", sf001)
+    assert outcome.columns == ["file_name", "lines", "accepted", "reason"]
+    assert outcome.count() > 0
+
+
+def test_refresh_recreates_declared_schemas(spark):
+    wh = Warehouse.in_shared_dir(spark, "test-refresh")
+    for ds in (HERRING, SALMON):
+        assert wh.refresh(ds) == ds.table_names
+        for spec in ds.tables:
+            df = wh.read(ds.name, spec.name)
+            assert df.count() == 0
+            assert [f.name for f in df.schema.fields] == spec.column_names
+    assert dict(wh.read("herring", "Hafro_samples_info").dtypes)["Date_time_collect"] == "timestamp_ntz"
