@@ -72,3 +72,27 @@ def scan_delimited(
     return data.select(
         "file_name", "line_no", *[F.try_element_at(bound, F.lit(c)).alias(c) for c in columns]
     )
+
+
+# Spark's CSV parser stops at 20,480 columns by default; lab panels can be wider.
+WIDE_MAX_COLUMNS = 1_000_000
+
+
+def scan_wide_matrix(spark: SparkSession, path: str, sep: str = ";", encoding: str = UTF8) -> DataFrame:
+    """Read a headed sample-by-marker lab matrix: one text column per header field.
+
+    Column names come from the header, cells stay verbatim text ('NA' included);
+    only an empty field reads as null.
+    """
+    if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
+        check_utf8(spark, path)
+    return (
+        spark.read.option("sep", sep)
+        .option("header", True)
+        .option("encoding", encoding)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("maxColumns", WIDE_MAX_COLUMNS)
+        .option("inferSchema", False)
+        .csv(path)
+    )

@@ -58,6 +58,11 @@ class Warehouse:
     def overwrite(self, dataset: str, table: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(dataset, table))
 
+    def exists(self, dataset: str, table: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(dataset, table))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def read(self, dataset: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(dataset, table))
 
@@ -68,9 +73,11 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def register_views(self, dataset: DatasetSpec) -> list[str]:
-        """Register every table of the dataset as a temporary view; returns the view names."""
+        """Register every stored table of the dataset as a temporary view; returns the view names."""
         names = []
         for spec in dataset.tables:
+            if not self.exists(dataset.name, spec.name):
+                continue
             name = self.view_name(dataset.name, spec.name)
             self.read(dataset.name, spec.name).createOrReplaceTempView(name)
             names.append(name)
