@@ -23,8 +23,8 @@ on which earlier files were. The plan keeps it distributed and small:
    rerun in thousands of files) is its own signature with one row per file, so
    no key's files are ever collected into one row beyond that bound. Files with
    in-file faults start rejected.
-5. A signature table whose counted size is within ``LOCAL_RESOLUTION_LIMIT`` is
-   resolved in one sequential pass on the driver. Beyond that it is resolved in
+5. A signature table of at most ``LOCAL_RESOLUTION_LIMIT`` rows is resolved in
+   one sequential pass on the driver. Beyond that it is resolved in
    distributed rounds, each a few aggregates and joins: a file is accepted when
    it is the earliest file not yet rejected in every signature holding it, and
    rejected when an accepted file precedes it in any. The earliest undecided
@@ -159,29 +159,27 @@ def resolve_signatures(pairs: DataFrame, initial: DataFrame, local_limit: int |
     ``sig`` identifies a group of files that share a key; ``initial`` lists
     files that start rejected (in-file faults). Returns _order, state.
 
-    The signature table summarises keys, not lines. When its counted size is
-    within ``local_limit`` (default ``LOCAL_RESOLUTION_LIMIT``) it is resolved in
-    one sequential pass on the driver; beyond that the distributed rounds take
-    over.
+    The signature table summarises keys, not lines. When it (and the list of
+    faulty files) holds at most ``local_limit`` rows (default
+    ``LOCAL_RESOLUTION_LIMIT``), checked by fetching at most one row more, it is
+    resolved in one sequential pass on the driver; beyond that the distributed
+    rounds take over.
     """
     spark = pairs.sparkSession
-    pairs = materialize(pairs, "signature-pairs")
     limit = LOCAL_RESOLUTION_LIMIT if local_limit is None else local_limit
-    if pairs.count() > limit:
-        return _resolve_in_rounds(pairs, initial)
 
     def key(o: Column) -> Column:
         # exact, time-zone free form of an arrival order
         return F.struct(F.unix_micros(o["received_at"]).alias("t"), o["file_name"].alias("f"))
 
-    small = [
-        (r["sig"], (r["o"]["t"], r["o"]["f"]))
-        for r in pairs.select(F.to_json(F.struct("sig")).alias("sig"), key(F.col(ORDER)).alias("o")).collect()
-    ]
-    rejected = {
-        (r["o"]["t"], r["o"]["f"])
-        for r in initial.join(pairs.select(ORDER).distinct(), ORDER, "left_semi").select(key(F.col(ORDER)).alias("o")).collect()
-    }
+    # at most limit + 1 rows ever reach the driver: one more than that means "too big"
+    sample = pairs.select(F.to_json(F.struct("sig")).alias("sig"), key(F.col(ORDER)).alias("o")).limit(limit + 1).collect()
+    faulty = initial.select(key(F.col(ORDER)).alias("o")).limit(limit + 1).collect()
+    if len(sample) > limit or len(faulty) > limit:
+        return _resolve_in_rounds(pairs, initial)
+
+    small = [(r["sig"], (r["o"]["t"], r["o"]["f"])) for r in sample]
+    rejected = {(r["o"]["t"], r["o"]["f"]) for r in faulty}
     rows = _resolve_locally(small, rejected)
     decided = spark.createDataFrame([(t, f, state) for (t, f), state in rows], "t long, f string, state int")
     return decided.select(
