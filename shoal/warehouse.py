@@ -11,6 +11,8 @@ Staging data (the conformed lines a load checks and then writes) lives under
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.session import shared_dir
@@ -46,9 +48,12 @@ class Warehouse:
         empty.write.mode("overwrite").parquet(self.path(dataset, spec.name))
 
     def refresh(self, dataset: DatasetSpec) -> list[str]:
-        """Drop and recreate every declared table of the dataset empty."""
-        for spec in dataset.tables:
-            self.create_empty(dataset.name, spec)
+        """Drop and recreate every declared table of the dataset empty.
+
+        The tables are independent, so their small write jobs run concurrently.
+        """
+        with ThreadPoolExecutor(max_workers=len(dataset.tables)) as pool:
+            list(pool.map(lambda spec: self.create_empty(dataset.name, spec), dataset.tables))
         return dataset.table_names
 
     def append(self, dataset: str, table: str, rows: DataFrame) -> None:
