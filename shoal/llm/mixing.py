@@ -118,6 +118,14 @@ def mix_sources(
     return placed.select(*docs.columns, "size", "source_size", "target", "taken", "slot")
 
 
+def mixture(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix uses them, in files that follow its schedule."""
+    names = [f"_in_{c}" for c in docs.columns]
+    plain = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)], "doc_id", "text", "source")
+    uses = mix_sources(plain, per_use=True).repartitionByRange("slot", F.xxhash64("doc_id")).sortWithinPartitions("slot")
+    return uses.select(*[F.col(f"`{n}`").alias(c) for c, n in zip(docs.columns, names)])
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a mix of 1.5 times the corpus takes of every document, by source weights 3, 1, 2."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
