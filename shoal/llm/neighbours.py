@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.session import default_partitions, materialize
+from shoal.session import materialize
 
 NEIGHBOURS = 20
 #: Lists grow with the square root of the vectors up to a bound; centroids are fitted on so many vectors a list.
@@ -67,30 +67,44 @@ class Index:
         return (self.centroids**2).sum(axis=1) - 2 * points @ self.centroids.T
 
 
-def exact_scores(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products in double precision; equal vectors get equal scores."""
-    return (vectors.astype(np.float64) * query.astype(np.float64)).sum(axis=1)
+def scan(queries: np.ndarray, points: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query row, point row) that may be among each query's ``keep`` nearest points.
 
-
-def scan(query: np.ndarray, points: np.ndarray, keep: int) -> np.ndarray:
-    """Rows of ``points`` that may be among the ``keep`` nearest to ``query``, found block by block.
-
-    The test after d of D dimensions abandons a row if its distance so far, scaled by
-    D / d, exceeds the ``keep``-th nearest distance by a margin that shrinks with d.
+    The test after d of D dimensions abandons a pair if its distance so far, scaled by
+    D / d, exceeds the query's ``keep``-th nearest distance by a margin that shrinks with d.
     """
-    size = len(query)
-    rows = np.arange(len(points))
+    size, step = queries.shape[1], DIMENSIONS_AT_ONCE
     if len(points) <= keep:
-        return rows
-    so_far = ((points[:, :DIMENSIONS_AT_ONCE] - query[:DIMENSIONS_AT_ONCE]) ** 2).sum(axis=1)
-    likely = np.argpartition(so_far, keep - 1)[:keep]
-    limit = ((points[likely] - query) ** 2).sum(axis=1).max()
-    for done in range(DIMENSIONS_AT_ONCE, size, DIMENSIONS_AT_ONCE):
-        open_ = so_far * (size / done) <= limit * (1 + EPSILON / np.sqrt(done)) ** 2
-        rows, so_far = rows[open_], so_far[open_]
-        upto = min(done + DIMENSIONS_AT_ONCE, size)
-        so_far = so_far + ((points[rows, done:upto] - query[done:upto]) ** 2).sum(axis=1)
-    return rows[so_far <= limit * (1 + 1e-4) + 1e-6]
+        return np.repeat(np.arange(len(queries)), len(points)), np.tile(np.arange(len(points)), len(queries))
+    first, first_points = queries[:, :step], points[:, :step]
+    so_far = (first**2).sum(axis=1)[:, None] + (first_points**2).sum(axis=1) - 2 * first @ first_points.T
+    likely = np.argpartition(so_far, keep - 1, axis=1)[:, :keep]
+    limit = ((points[likely] - queries[:, None]) ** 2).sum(axis=2).max(axis=1)
+
+    def margin(done: int) -> np.ndarray:
+        return limit * (1 + EPSILON / np.sqrt(done)) ** 2 * (done / size)
+
+    query, row = np.nonzero(so_far <= margin(step)[:, None])
+    so_far = so_far[query, row]
+    for done in range(step, size, step):
+        more = slice(done, done + step)
+        so_far = so_far + ((points[row, more] - queries[query, more]) ** 2).sum(axis=1)
+        done = min(done + step, size)
+        near = so_far <= (margin(done) if done < size else limit * (1 + 1e-4) + 1e-6)[query]
+        query, row, so_far = query[near], row[near], so_far[near]
+    return query, row
+
+
+def nearest_rows(
+    queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], keep: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query row, id, inner product) of the ``keep`` best scanned pairs of each query, scored in double precision."""
+    query, row = pairs
+    scores = (vectors[row].astype(np.float64) * queries[query].astype(np.float64)).sum(axis=1)
+    order = np.lexsort((ids[row], -scores, query))
+    query, row, scores = query[order], row[order], scores[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < keep
+    return query[best], ids[row[best]], scores[best]
 
 
 def _usable(vector: str) -> Column:
@@ -168,20 +182,16 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
         for batch in batches:
             for i in range(batch.num_rows):
                 vector_ids, vectors_, query_ids, queries_ = (batch.column(c)[i].values for c in range(4))
-                vector_ids, originals, asked_ = vector_ids.to_numpy(), _matrix(vectors_), _matrix(queries_)
-                points = index.value.rotated(originals, query=False)
-                found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-                for name, query, turned in zip(query_ids.to_numpy(), asked_, index.value.rotated(asked_, query=True)):
-                    rows = scan(turned, points, k + 1)
-                    scores = exact_scores(query, originals[rows])
-                    best = np.lexsort((vector_ids[rows], -scores))[: k + 1]
-                    found.append((np.full(len(best), name), vector_ids[rows[best]], scores[best]))
+                originals, asked_ = _matrix(vectors_), _matrix(queries_)
+                near = scan(index.value.rotated(asked_, query=True), index.value.rotated(originals, query=False), k + 1)
+                query, ids, scores = nearest_rows(asked_, originals, vector_ids.to_numpy(), near, k + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)], names=["query", "first_id", "score"]
+                    [pa.array(query_ids.to_numpy()[query]), pa.array(ids), pa.array(scores)],
+                    names=["query", "first_id", "score"],
                 )
 
     pairs = pairs.select("v_first_id", "v_embedding", "q_first_id", "q_embedding")
-    found = pairs.repartition(default_partitions(spark)).mapInArrow(search, "query long, first_id long, score double")
+    found = pairs.mapInArrow(search, "query long, first_id long, score double")
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id"))
     answers = (
         found.withColumn("_nth", best).where(F.col("_nth") <= k + 1)
