@@ -3,7 +3,7 @@
 Vectors are spread over lists around centroids. A query probes its nearest lists
 and scans each in blocks of rotated dimensions: after every block the distance so
 far estimates the whole distance, and candidates that a hypothesis test puts
-beyond the current nearest ones are abandoned. Survivors are scored exactly, in
+beyond the nearest ones in a sample of all vectors are abandoned. Survivors are scored exactly, in
 double precision, on the original vectors.
 
 One more coordinate makes all vectors equally long, so the largest inner product is
@@ -30,6 +30,8 @@ MOST_LISTS, SAMPLE_PER_LIST, FIT_ROUNDS = 4_096, 32, 8
 PROBE_SAMPLE, RECALL = 200, 0.97
 BLOCK_VECTORS, BLOCK_QUERIES = 4_096, 256
 DIMENSIONS_AT_ONCE = 16
+#: Share of open pairs above which whole blocks are computed.
+MANY_OPEN = 0.05
 #: Strictness of the test: larger keeps more candidates.
 EPSILON = 2.1
 SEED = 7
@@ -48,7 +50,7 @@ class Index:
         self.longest = longest
         size = sample.shape[1] + 1
         self.rotation = np.linalg.qr(draw.standard_normal((size, size)))[0].astype(np.float32)
-        points = self.rotated(sample, query=False)
+        self.sample = points = self.rotated(sample, query=False)
         self.centroids = points[draw.choice(len(points), min(lists, len(points)), replace=False)]
         for _ in range(FIT_ROUNDS):
             nearest = self.distances(points).argmin(axis=1)
@@ -62,36 +64,50 @@ class Index:
         rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(self.longest - (x.astype(float) ** 2).sum(axis=1), 0))
         return np.column_stack((x, rest)).astype(np.float32) @ self.rotation
 
+    def limits(self, queries: np.ndarray, keep: int) -> np.ndarray:
+        """Each query's ``keep``-th nearest distance within the sample: no nearer than that among all vectors."""
+        if len(self.sample) < keep:
+            return np.full(len(queries), np.inf)
+        parts = [queries[i : i + 256] for i in range(0, len(queries), 256)]
+        return np.concatenate([np.partition(_distances(p, self.sample), keep - 1, axis=1)[:, keep - 1] for p in parts])
+
     def distances(self, points: np.ndarray) -> np.ndarray:
         """Squared distances to the centroids, short of each point's own constant."""
         return (self.centroids**2).sum(axis=1) - 2 * points @ self.centroids.T
 
 
-def scan(queries: np.ndarray, points: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query row, point row) that may be among each query's ``keep`` nearest points.
+def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared distances of all pairs."""
+    return (queries**2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * queries @ points.T
+
+
+def scan(queries: np.ndarray, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query row, point row) that may be within each query's limit (a squared distance).
 
     The test after d of D dimensions abandons a pair if its distance so far, scaled by
-    D / d, exceeds the query's ``keep``-th nearest distance by a margin that shrinks with d.
+    D / d, exceeds the limit by a margin that shrinks with d. Dimensions are added for
+    whole blocks while many pairs are open, then for the open pairs alone.
     """
-    size, step = queries.shape[1], DIMENSIONS_AT_ONCE
-    if len(points) <= keep:
-        return np.repeat(np.arange(len(queries)), len(points)), np.tile(np.arange(len(points)), len(queries))
-    first, first_points = queries[:, :step], points[:, :step]
-    so_far = (first**2).sum(axis=1)[:, None] + (first_points**2).sum(axis=1) - 2 * first @ first_points.T
-    likely = np.argpartition(so_far, keep - 1, axis=1)[:, :keep]
-    limit = ((points[likely] - queries[:, None]) ** 2).sum(axis=2).max(axis=1)
-
-    def margin(done: int) -> np.ndarray:
-        return limit * (1 + EPSILON / np.sqrt(done)) ** 2 * (done / size)
-
-    query, row = np.nonzero(so_far <= margin(step)[:, None])
+    size, done = queries.shape[1], 0
+    so_far, near = np.zeros((len(queries), len(points)), dtype=np.float32), np.ones((len(queries), len(points)), dtype=bool)
+
+    def bounds(done: int) -> np.ndarray:
+        slack = (1 + EPSILON / np.sqrt(done)) ** 2 * done / size if done < size else 1 + 1e-4
+        return limits * slack + 1e-5
+
+    while done < size and np.count_nonzero(near) > MANY_OPEN * near.size:
+        more = slice(done, done + DIMENSIONS_AT_ONCE)
+        so_far += _distances(queries[:, more], points[:, more])
+        done = min(more.stop, size)
+        near &= so_far <= bounds(done)[:, None]
+    query, row = np.nonzero(near)
     so_far = so_far[query, row]
-    for done in range(step, size, step):
-        more = slice(done, done + step)
+    while done < size:
+        more = slice(done, done + DIMENSIONS_AT_ONCE)
         so_far = so_far + ((points[row, more] - queries[query, more]) ** 2).sum(axis=1)
-        done = min(done + step, size)
-        near = so_far <= (margin(done) if done < size else limit * (1 + 1e-4) + 1e-6)[query]
-        query, row, so_far = query[near], row[near], so_far[near]
+        done = min(more.stop, size)
+        open_ = so_far <= bounds(done)[query]
+        query, row, so_far = query[open_], row[open_], so_far[open_]
     return query, row
 
 
@@ -170,27 +186,29 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
         for batch in batches:
             points = index.value.rotated(_matrix(batch.column("embedding")), query=True)
             near = np.argsort(index.value.distances(points), axis=1, kind="stable")[:, :probes].astype(np.int32)
+            limited = batch.append_column("limit", pa.array(index.value.limits(points, k + 1).astype(float)))
             for j in range(near.shape[1]):
-                yield batch.append_column("list", pa.array(near[:, j]))
+                yield limited.append_column("list", pa.array(near[:, j]))
 
-    probing = searched.mapInArrow(probe, f"embedding {kind}, first_id long, list int")
+    probing = searched.mapInArrow(probe, f"embedding {kind}, first_id long, limit double, list int")
     pairs = _blocks(listed, BLOCK_VECTORS, ["first_id", "embedding"], "v").join(
-        _blocks(probing, BLOCK_QUERIES, ["first_id", "embedding"], "q"), "list"
+        _blocks(probing, BLOCK_QUERIES, ["first_id", "embedding", "limit"], "q"), "list"
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                vector_ids, vectors_, query_ids, queries_ = (batch.column(c)[i].values for c in range(4))
+                vector_ids, vectors_, query_ids, queries_, limits = (batch.column(c)[i].values for c in range(5))
                 originals, asked_ = _matrix(vectors_), _matrix(queries_)
-                near = scan(index.value.rotated(asked_, query=True), index.value.rotated(originals, query=False), k + 1)
+                turned = index.value.rotated(asked_, query=True), index.value.rotated(originals, query=False)
+                near = scan(*turned, limits.to_numpy())
                 query, ids, scores = nearest_rows(asked_, originals, vector_ids.to_numpy(), near, k + 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids.to_numpy()[query]), pa.array(ids), pa.array(scores)],
                     names=["query", "first_id", "score"],
                 )
 
-    pairs = pairs.select("v_first_id", "v_embedding", "q_first_id", "q_embedding")
+    pairs = pairs.select("v_first_id", "v_embedding", "q_first_id", "q_embedding", "q_limit")
     found = pairs.mapInArrow(search, "query long, first_id long, score double")
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id"))
     answers = (
