@@ -143,7 +143,8 @@ def with_scores(docs: DataFrame, labels: DataFrame, score: str = "score") -> Dat
     """
     spark = docs.sparkSession
     known = labels.where(F.col("toxic").isNotNull() & (fold() > 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.where(fold() > 0).select("doc_id", "text").join(known, "doc_id")
+    # labels grow with the documents: both sides are dealt by id at every size
+    labelled = docs.where(fold() > 0).select("doc_id", "text").join(known.hint("merge"), "doc_id")
     last = fold() == FOLDS - 1
     grams = materialize(letter_groups(labelled.where(~last)), "letter-groups")
     ordinary, toxic = grams.agg(F.sum("ordinary"), F.sum("toxic")).first()
