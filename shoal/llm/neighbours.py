@@ -58,18 +58,23 @@ class Index:
             sums = np.zeros_like(self.centroids)
             np.add.at(sums, nearest, points)
             self.centroids = np.where(counts[:, None], sums / np.maximum(counts, 1)[:, None], self.centroids)
+        self.sample_lists = self.distances(points).argmin(axis=1)
 
     def rotated(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         x = vectors.astype(np.float32)
         rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(self.longest - (x.astype(float) ** 2).sum(axis=1), 0))
         return np.column_stack((x, rest)).astype(np.float32) @ self.rotation
 
-    def limits(self, queries: np.ndarray, keep: int) -> np.ndarray:
-        """Each query's ``keep``-th nearest distance within the sample: no nearer than that among all vectors."""
+    def limits(self, queries: np.ndarray, probed: np.ndarray, keep: int) -> np.ndarray:
+        """Each query's ``keep``-th nearest distance to the sample in its probed lists (queries x lists)."""
         if len(self.sample) < keep:
             return np.full(len(queries), np.inf)
-        parts = [queries[i : i + 256] for i in range(0, len(queries), 256)]
-        return np.concatenate([np.partition(_distances(p, self.sample), keep - 1, axis=1)[:, keep - 1] for p in parts])
+        found = []
+        for i in range(0, len(queries), 256):
+            away = _distances(queries[i : i + 256], self.sample)
+            away[~probed[i : i + 256][:, self.sample_lists]] = np.inf
+            found.append(np.partition(away, keep - 1, axis=1)[:, keep - 1])
+        return np.concatenate(found)
 
     def distances(self, points: np.ndarray) -> np.ndarray:
         """Squared distances to the centroids, short of each point's own constant."""
@@ -182,13 +187,25 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
     searched = asked.groupBy("embedding").agg(F.min("vec_id").alias("first_id"))
     probes = _probes(listed, searched, index, k)
 
+    # one row for each list
+    sizes = np.zeros(len(index.value.centroids), dtype=np.int64)
+    for row in listed.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    enough = 2 * (k + 1)  # the test may abandon a near one, so twice the answers stay within each limit
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = index.value.rotated(_matrix(batch.column("embedding")), query=True)
-            near = np.argsort(index.value.distances(points), axis=1, kind="stable")[:, :probes].astype(np.int32)
-            limited = batch.append_column("limit", pa.array(index.value.limits(points, k + 1).astype(float)))
-            for j in range(near.shape[1]):
-                yield limited.append_column("list", pa.array(near[:, j]))
+            order = np.argsort(index.value.distances(points), axis=1, kind="stable")
+            before = np.cumsum(sizes[order], axis=1) - sizes[order]
+            wanted = (np.arange(order.shape[1]) < probes) | (before < enough)
+            probed = np.zeros(order.shape, dtype=bool)
+            np.put_along_axis(probed, order, wanted, axis=1)
+            limited = batch.append_column("limit", pa.array(index.value.limits(points, probed, enough).astype(float)))
+            for j in range(order.shape[1]):
+                if probed[:, j].any():
+                    some = limited.filter(pa.array(probed[:, j]))
+                    yield some.append_column("list", pa.array(np.full(some.num_rows, j, dtype=np.int32)))
 
     probing = searched.mapInArrow(probe, f"embedding {kind}, first_id long, limit double, list int")
     pairs = _blocks(listed, BLOCK_VECTORS, ["first_id", "embedding"], "v").join(
