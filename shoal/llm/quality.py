@@ -128,10 +128,11 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def judge(facts: DataFrame) -> DataFrame:
+def judge(facts: DataFrame, corpus: DataFrame) -> DataFrame:
     """Facts with ``character_distance``, ``word_distance``, ``base_failed`` and ``kept``.
 
-    ``facts`` is read twice: write it first where its text is large. A language is
+    ``corpus`` has the facts of all documents, which describe the languages; it is read
+    twice, so it should be a written table. A language is
     described by all its documents that are long enough for the test, each with equal
     weight; documents without a language, or of one without such documents, are
     compared with all documents together. A distance is null where the text is too
@@ -141,7 +142,7 @@ def judge(facts: DataFrame) -> DataFrame:
         "_characters": (F.aggregate("_characters", F.lit(0), lambda a, x: a + x) >= LEAST_CHARACTERS, 7),
         "_common": (F.col("n_words") >= LEAST_COMPARED_WORDS, len(COMMON_WORDS) + 1),
     }
-    shares = facts.select("lang", *[F.when(ok, _shares(h)).alias(h) for h, (ok, _) in tests.items()])
+    shares = corpus.select("lang", *[F.when(ok, _shares(h)).alias(h) for h, (ok, _) in tests.items()])
     means = [F.array(*[F.avg(F.col(h)[i]) for i in range(n)]).alias(f"{h}_mean") for h, (_, n) in tests.items()]
     # one row for each language
     by_language = shares.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(*means)
@@ -168,14 +169,17 @@ def judge(facts: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the base rules and write like their language."""
     plain = docs.select(*[F.col(f"`{c}`").alias(f"_in_{c}") for c in docs.columns], "text", "lang")
-    judged = judge(materialize(text_facts(plain), "text-facts")).where("kept")
+    # the histograms alone are written; the text is read a second time instead of copied
+    corpus = text_facts(docs.select("text", "lang")).select("lang", "n_words", "_characters", "_common")
+    judged = judge(text_facts(plain), materialize(corpus, "text-histograms")).where("kept")
     return judged.select(*[F.col(f"`_in_{c}`").alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality facts and verdicts of all documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
-    return judge(materialize(text_facts(docs).drop("text"), "text-facts")).select(
+    facts = materialize(text_facts(docs).drop("text"), "text-facts")
+    return judge(facts, facts).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance",
     )

@@ -188,8 +188,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    marked = materialize(docs.withColumn(_FP, hashed("text")), "marked-documents")
-    keepers = _classes(marked.select("doc_id", F.col(_FP).alias("fp")), radius).select("keeper").distinct()
+    # fingerprints are computed a second time beside the text, which is cheaper than a copy of all texts
+    rows = materialize(fingerprints(docs, shingle_words), "document-fingerprints")
+    keepers = _classes(rows, radius).select("keeper").distinct()
+    marked = docs.withColumn(_FP, hashed("text"))
     keepers = keepers.select(F.col("keeper.doc_id").alias("_keeper_id"), F.col("keeper.fp").alias("_keeper_fp"))
     kept = marked.join(keepers, (marked[_FP] == keepers["_keeper_fp"]) & marked["doc_id"].eqNullSafe(keepers["_keeper_id"]), "left_semi")
     first = F.row_number().over(Window.partitionBy(_FP, "doc_id").orderBy(_FP))
