@@ -35,9 +35,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     This cuts the lineage in a single job. An RDD checkpoint would compute the
-    plan twice (once for the action, once for the checkpoint write).
+    plan twice (once for the action, once for the checkpoint write). The folder is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/shoal-scratch/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
