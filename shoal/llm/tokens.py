@@ -14,7 +14,7 @@ from array import array
 from functools import lru_cache
 
 #: Distinct pieces kept by one Python worker; beyond it the cache starts anew.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 700_000
 
 END_ID = (0).to_bytes(4, "little")
 #: Signs that form pre-tokens of their own behind a word; the apostrophe may start a contraction.

@@ -30,7 +30,7 @@ MARGIN = 2.0
 WORD_PART = 64
 #: Rows whose fold is 0 are held out; the last fold sets the threshold, the others are counted.
 FOLDS = 5
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _BINS = 20.0  # threshold candidates for each factor e
 
 
