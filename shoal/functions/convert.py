@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BIGINT_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
-DOUBLE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-DOUBLE_TEXT_COMMA = r"^[+-]?[0-9]+([.,][0-9]+)?([eE][+-]?[0-9]+)?$"
-ISO_MOMENT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
-DAY_FIRST_MOMENT = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+BIGINT_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
+DOUBLE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DOUBLE_TEXT_COMMA = r"^[+-]?[0-9]+([.,][0-9]+)?([eE][+-]?[0-9]+)?\z"
+ISO_MOMENT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
+DAY_FIRST_MOMENT = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 BOOLEAN_TRUE = ("1", "true")
 BOOLEAN_FALSE = ("0", "false")
 
@@ -46,7 +46,7 @@ def _trimmed(c: Column) -> Column:
 def to_bigint(c: Column) -> Column:
     """Sign and digits, optionally '.' and only zeros, within 64 bits."""
     t = _trimmed(c)
-    digits = F.regexp_replace(t, r"\.0*$", "")
+    digits = F.regexp_replace(t, r"\.0*\z", "")
     return F.when(t.rlike(BIGINT_TEXT), digits.try_cast("bigint"))
 
 

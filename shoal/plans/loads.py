@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.convert import STRICT, ConvertOptions
 from shoal.operators.acceptance import Judgement, judge_files
-from shoal.operators.conform import conform
+from shoal.operators.conform import NOT_NULL_FAULT, TYPE_FAULT, conform
 from shoal.sources.delivered import BOOKKEEPING, normalized_lines, read_table
 from shoal.session import materialize
 from shoal.specs import DatasetSpec, TableSpec
@@ -51,6 +51,30 @@ def stage_conformed(
     return wh.stage(dataset.name, delivered_name, conform(lines, spec, options))
 
 
+#: File name and landing time under which stored rows are judged: before every delivered file.
+STORED_FILE, STORED_AT = "", "0001-01-01 00:00:00"
+
+
+def with_stored_rows(staged: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Staged lines and the stored rows, as lines of one file that landed before all others.
+
+    A table with one key, such as the calls, contributes only rows whose key the batch holds.
+    """
+    if len(spec.keys) == 1:
+        key = list(spec.keys[0])
+        stored = stored.join(staged.select(*key).distinct(), key, "left_semi")
+    kinds = dict(staged.dtypes)
+    bookkeeping = {
+        "file_name": F.lit(STORED_FILE),
+        "line_no": F.monotonically_increasing_id(),
+        "received_at": F.lit(STORED_AT).cast(kinds["received_at"]),
+        TYPE_FAULT: F.lit(False),
+        NOT_NULL_FAULT: F.lit(False),
+    }
+    lines = staged.withColumn("line_no", F.col("line_no").cast("long"))
+    return lines.unionByName(stored.select(*spec.column_names).withColumns(bookkeeping))
+
+
 def load_delivered(
     spark: SparkSession,
     wh: Warehouse,
@@ -64,13 +88,17 @@ def load_delivered(
 
     With ``recreate`` the target table is replaced by the accepted lines, as if
     dropped, recreated empty and appended to, so a rerun on the same input gives
-    an identical table; otherwise the accepted lines are appended.
+    an identical table. Otherwise the accepted lines are appended, and a file
+    that repeats a key of a row already stored is rejected whole.
     """
     target = dataset.target_of(delivered_name)
     spec = dataset.table(target)
     staged = stage_conformed(wh, dataset, delivered_name, delivered, options)
-    judged: Judgement = judge_files(staged, spec.keys)
-    files = materialize(judged.files, "file-outcomes")
+    lines = staged
+    if not recreate and not (stored := wh.read(dataset.name, target)).isEmpty():
+        lines = materialize(with_stored_rows(staged, stored, spec), "lines-and-stored-rows")
+    judged: Judgement = judge_files(lines, spec.keys)
+    files = materialize(judged.files.where(F.col("file_name") != STORED_FILE), "file-outcomes")
     accepted = files.where("accepted").select("file_name")
     rows = staged.join(accepted, "file_name", "left_semi").select(*spec.column_names)
     if recreate:
@@ -82,8 +110,8 @@ def load_delivered(
         table_name=target,
         delivered=delivered_name,
         files=files,
-        line_faults=judged.line_faults,
-        conflicts=judged.conflicts,
+        line_faults=judged.line_faults.where(F.col("file_name") != STORED_FILE),
+        conflicts=judged.conflicts.where(F.col("file_name") != STORED_FILE),
         stored=wh.read(dataset.name, target),
     )
 
@@ -157,8 +185,13 @@ def bind_by_name(batch: DataFrame, spec: TableSpec) -> DataFrame:
 def append_by_name(
     spark: SparkSession, wh: Warehouse, dataset: DatasetSpec, target: str, batches: DataFrame,
 ) -> LoadResult:
-    """Append delivered batches to ``target`` by column name, judged as a load of that table."""
+    """Append delivered batches to ``target`` by column name, judged as a load of that table.
+
+    Rows stored before stay; a batch that repeats one of their keys is rejected whole.
+    """
     spec = dataset.table(target)
     bound = bind_by_name(batches, spec)
     delivered_name = dataset.delivered_input(target)
-    return load_delivered(spark, wh, dataset, delivered_name, bound)
+    if not wh.exists(dataset.name, target):
+        wh.create_empty(dataset.name, spec)
+    return load_delivered(spark, wh, dataset, delivered_name, bound, recreate=False)

@@ -58,6 +58,7 @@ def read_long_calls(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("nullValue", "\0")  # no field equals it: empty text stays empty text
         .option("multiLine", True)
         .schema("Sample_id STRING, Marker_id STRING, Gt STRING")
         .csv(path)

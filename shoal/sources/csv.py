@@ -11,11 +11,13 @@ sequence, instead of reading replacement characters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LATIN1 = "ISO-8859-1"
 UTF8 = "UTF-8"
+#: Spark's CSV parser stops at 20,480 columns by default; lab panels can be wider. A wider line fails.
+WIDE_MAX_COLUMNS = 1_000_000
 
 
 class InvalidEncodingError(ValueError):
@@ -35,6 +37,12 @@ def check_utf8(spark: SparkSession, path: str) -> None:
         raise InvalidEncodingError(f"invalid UTF-8 in {bad[0]['file']}")
 
 
+def _file_name() -> Column:
+    """The plain name of the file that a row comes from; in its address, other characters than '+' are encoded."""
+    address = F.regexp_extract(F.input_file_name(), r"([^/]+)\z", 1)
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 def scan_delimited(
     spark: SparkSession, path: str, columns: list[str], encoding: str = UTF8, sep: str = ";"
 ) -> DataFrame:
@@ -45,7 +53,7 @@ def scan_delimited(
     """
     if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
         check_utf8(spark, path)
-    raw = (
+    reader = (
         spark.read.option("sep", sep)
         .option("header", False)
         .option("multiLine", True)
@@ -53,11 +61,15 @@ def scan_delimited(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .csv(path)
+        .option("maxColumns", WIDE_MAX_COLUMNS)
     )
+    # the widest line bounds the fields of every file; a reader without a schema takes one file's width for all
+    marks = F.length("value") - F.length(F.replace("value", F.lit(sep), F.lit("")))
+    widest = spark.read.option("encoding", encoding).text(path).agg(F.max(marks)).first()[0]
+    raw = reader.schema(", ".join(f"_c{i} STRING" for i in range((widest or 0) + 1))).csv(path)
     fields = F.array(*[F.col(c) for c in raw.columns])
     rows = raw.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+        _file_name().alias("file_name"),
         F.monotonically_increasing_id().alias("_row"),
         fields.alias("_fields"),
     )
@@ -66,18 +78,13 @@ def scan_delimited(
     numbered = rows.join(first, "file_name").withColumn("line_no", (F.col("_row") - F.col("_first")).cast("int"))
     headers = numbered.where(F.col("line_no") == 0).select("file_name", F.col("_fields").alias("_header"))
     data = numbered.where(F.col("line_no") > 0).join(headers, "file_name")
-    bound = F.map_from_arrays(
-        F.col("_header"), F.slice(F.col("_fields"), 1, F.size("_header"))
-    )
+    named = F.filter(F.arrays_zip("_header", "_fields"), lambda x: x["_header"].isNotNull())
+    bound = F.map_from_entries(named)
     return data.select(
         "file_name", "line_no", *[F.try_element_at(bound, F.lit(c)).alias(c) for c in columns]
     )
 
 
-# Spark's CSV parser stops at 20,480 columns by default; lab panels can be wider.
-WIDE_MAX_COLUMNS = 1_000_000
-
-
 def scan_wide_matrix(spark: SparkSession, path: str, sep: str = ";", encoding: str = UTF8) -> DataFrame:
     """Read a headed sample-by-marker lab matrix: one text column per header field.
 

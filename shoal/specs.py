@@ -121,8 +121,8 @@ HERRING = DatasetSpec(
         ),
         TableSpec(
             "Storage_info",
-            _cols("Sample_id STRING, Box STRING, Plate_id STRING, Well STRING, Sample_type STRING, Matis_id BIGINT"),
-            primary_key=("Matis_id",),
+            _cols("Sample_id STRING, Box STRING, Plate_id STRING, Well STRING, Sample_type STRING, Specimen_id BIGINT"),
+            primary_key=("Specimen_id",),
         ),
         TableSpec(
             "Genetic_markers",
