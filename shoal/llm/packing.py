@@ -27,6 +27,8 @@ from shoal.llm.tokens import END_ID, encoder, tokenizer_file
 
 WINDOWS = (1024, 512, 256, 128)
 STEP_TOKENS = 65_536
+#: Encoded pieces kept by a Python worker, which also holds the ids of the documents being packed.
+CACHED_PIECES = 300_000
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, window int, step_id long"
@@ -107,7 +109,7 @@ def pack_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc, packer = encoder(tokenizer), TierPacker(windows)
+        enc, packer = encoder(tokenizer, CACHED_PIECES), TierPacker(windows)
         base = TaskContext.get().partitionId() << 33
         ids: dict[int, bytes] = {}
         names: dict[int, int | None] = {}

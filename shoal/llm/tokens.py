@@ -62,7 +62,7 @@ class _Pieces(dict):
             return self[head] + enc.line_break + enc.after_nothing[tail]
         else:
             ids = enc.encode(self.lead + piece)
-        if len(self) >= CACHED_PIECES:
+        if len(self) >= enc.cached_pieces:
             self.clear()
         self[piece] = ids
         return ids
@@ -71,9 +71,10 @@ class _Pieces(dict):
 class ByteLevelEncoder:
     """Encodes texts to packed little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
         from tokenizers import Tokenizer
 
+        self.cached_pieces = cached_pieces
         self.tokenizer = Tokenizer.from_file(path)
         self.vocab_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -107,6 +108,6 @@ class ByteLevelEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> ByteLevelEncoder:
+def encoder(path: str, cached_pieces: int = CACHED_PIECES) -> ByteLevelEncoder:
     """The encoder of a vocabulary file, loaded once per Python worker."""
-    return ByteLevelEncoder(path)
+    return ByteLevelEncoder(path, cached_pieces)
