@@ -15,14 +15,10 @@ on which earlier files were. The plan keeps it distributed and small:
    and drop out. The remaining *interesting* lines are written once.
 3. A (key, file) count over them gives in-file repeats and, per key, how many
    files hold it.
-4. A key's *signature* is the sorted list of files holding it. Acceptance
-   depends on keys only through their signatures, and a re-delivered file gives
-   all its keys one signature, so the sequential part sees a handful of
-   signatures instead of millions of keys. Lists are gathered only for keys
-   held by at most ``SIGNATURE_LIMIT`` files; a hotter key (a control sample
-   rerun in thousands of files) is its own signature with one row per file, so
-   no key's files are ever collected into one row beyond that bound. Files with
-   in-file faults start rejected.
+4. A key's *signature* is a hash of the set of files holding it. Acceptance
+   depends on keys only through these sets, and a re-delivered file gives all
+   its keys one signature, so the sequential part sees a handful of signatures
+   instead of millions of keys. Files with in-file faults start rejected.
 5. A signature table of at most ``LOCAL_RESOLUTION_LIMIT`` rows is resolved in
    one sequential pass on the driver. Beyond that it is resolved in
    distributed rounds, each a few aggregates and joins: a file is accepted when
@@ -51,11 +47,8 @@ from shoal.session import materialize
 KEY = ["key_id", "key_a", "key_b"]
 ORDER = "_order"
 
-# Largest signature table (distinct file sets x members) resolved in one pass on the driver.
+# Most (signature, file) rows, of fixed size each, resolved in one pass on the driver.
 LOCAL_RESOLUTION_LIMIT = 200_000
-# Most files a key's signature lists; a key held by more files is resolved row by row.
-SIGNATURE_LIMIT = 1_000
-HOT_KEY_TYPE = "struct<key_id:int,key_a:string,key_b:string>"
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
@@ -222,26 +215,11 @@ def judge_files(
         blocked = entries.join(stored_keys.select(*KEY), KEY, "left_semi").select(ORDER).distinct()
         initial = initial.unionByName(blocked.select(ORDER, F.lit(REJECTED).alias("state"))).distinct()
 
-    # Each key's signature: the sorted list of files holding it, gathered only for keys
-    # held by at most SIGNATURE_LIMIT files. A hotter key (a control sample rerun in
-    # thousands of files) is its own signature and keeps one row per file.
-    n_files = per_key_file.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1)
-    shared = per_key_file.join(n_files, KEY)
-    hot_key = F.struct(*[F.col(c) for c in KEY])
-    no_files = F.lit(None).cast(f"array<{shared.schema[ORDER].dataType.simpleString()}>")
-    listed = (
-        shared.where(F.col("_files") <= SIGNATURE_LIMIT)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(ORDER)).alias("_members"))
-        .select(*KEY, F.struct(F.col("_members").alias("files"), F.lit(None).cast(HOT_KEY_TYPE).alias("hot")).alias("sig"))
-    )
-    key_sig = materialize(
-        listed.unionByName(
-            shared.where(F.col("_files") > SIGNATURE_LIMIT).select(*KEY).distinct()
-            .select(*KEY, F.struct(no_files.alias("files"), hot_key.alias("hot")).alias("sig"))
-        ),
-        "key-signatures",
-    )
+    # A key's signature is a 128-bit hash of the set of files holding it, combined map-side:
+    # no list of files is built, so the work grows with the (key, file) rows alone.
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), ORDER)).alias(f"h{seed}") for seed in (1, 2)]
+    holders = per_key_file.groupBy(*KEY).agg(F.count(F.lit(1)).alias("files"), *digests).where("files > 1")
+    key_sig = materialize(holders.select(*KEY, F.struct("files", "h1", "h2").alias("sig")), "key-signatures")
     sig_pairs = key_sig.join(per_key_file.select(*KEY, ORDER), KEY).select("sig", ORDER).distinct()
     status = resolve_signatures(sig_pairs, initial)
 

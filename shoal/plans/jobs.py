@@ -8,13 +8,14 @@ from what they wrote, so results never carry the lineage of the load.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.convert import LENIENT, ConvertOptions, STRICT
-from shoal.plans import audits, exports, loads, prepare
+from shoal.plans import audits, exports, genetics, loads, prepare
 from shoal.plans.exports import HERRING_MATRIX, SALMON_MATRIX
 from shoal.sources.delivered import normalized_lines, read_table
 from shoal.specs import DATASETS, HERRING, SALMON
@@ -25,9 +26,14 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.in_shared_dir(spark)
 
 
+def lenient_warehouse(spark: SparkSession) -> Warehouse:
+    """Tables filled with the lenient options, apart from the strictly loaded ones."""
+    return Warehouse.in_shared_dir(spark, "lenient")
+
+
 def _load(spark: SparkSession, delivered: str, source_dir: str, options: ConvertOptions = STRICT):
     dataset = HERRING if delivered.startswith("herring") else SALMON
-    wh = warehouse(spark)
+    wh = warehouse(spark) if options == STRICT else lenient_warehouse(spark)
     result = loads.load_table(spark, wh, dataset, delivered, source_dir, options)
     wh.write_provenance(dataset.name, result.table_name, _provenance(wh, delivered, source_dir, options))
     return result
@@ -37,12 +43,6 @@ def _provenance(wh: Warehouse, delivered: str, source_dir: str, options: Convert
     return f"{delivered}|{options}|{wh.input_fingerprint(f'{source_dir.rstrip(chr(47))}/{delivered}.parquet')}"
 
 
-def _load_all(spark: SparkSession, delivered: list[str], source_dir: str) -> list:
-    """Load independent delivered tables concurrently; Spark interleaves their jobs."""
-    with ThreadPoolExecutor(max_workers=len(delivered)) as pool:
-        return list(pool.map(lambda d: _load(spark, d, source_dir), delivered))
-
-
 def _stored_all(spark: SparkSession, delivered: list[str], source_dir: str) -> list[DataFrame]:
     """Stored tables for several delivered tables, loading the missing ones concurrently."""
     with ThreadPoolExecutor(max_workers=len(delivered)) as pool:
@@ -125,21 +125,45 @@ def load_salmon_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_dataset(spark, SALMON, source_dir)
 
 
+def _judge(spark: SparkSession, delivered: str, source_dir: str, options: ConvertOptions = STRICT):
+    """Judge a delivered table as its load would, without touching the stored tables."""
+    dataset = HERRING if delivered.startswith("herring") else SALMON
+    lines = read_table(spark, source_dir, delivered)
+    return loads.judge_delivery(warehouse(spark), dataset, dataset.target_of(delivered), lines, options, name=delivered)
+
+
+def _quarantine(spark: SparkSession, dataset, source_dir: str) -> DataFrame:
+    with ThreadPoolExecutor(max_workers=len(dataset.deliveries)) as pool:
+        results = list(pool.map(lambda d: _judge(spark, d[0], source_dir), dataset.deliveries))
+    return loads.quarantine(warehouse(spark), dataset, results)
+
+
 def herring_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every herring line that blocks its file, once per fault, stored in its own table."""
-    results = _load_all(spark, [src for src, _ in HERRING.deliveries], source_dir)
-    return loads.quarantine(warehouse(spark), HERRING, results)
+    return _quarantine(spark, HERRING, source_dir)
 
 
 def salmon_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every salmon line that blocks its file, once per fault, stored in its own table."""
-    results = _load_all(spark, [src for src, _ in SALMON.deliveries], source_dir)
-    return loads.quarantine(warehouse(spark), SALMON, results)
+    return _quarantine(spark, SALMON, source_dir)
+
+
+def herring_catch_quarantine_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catch lines that block their file even with decimal commas and day-first dates accepted."""
+    judged = _judge(spark, "herring_catch", source_dir, LENIENT)
+    return loads.quarantine(lenient_warehouse(spark), HERRING, [judged]).drop("table_name")
+
+
+def load_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load raw ';'-separated files into the eleven declared tables, which start empty."""
+    wh = Warehouse.in_shared_dir(spark, f"files-{uuid.uuid4().hex}")
+    for dataset in DATASETS.values():
+        wh.refresh(dataset)
+    return loads.load_files(wh, read_table(spark, source_dir, "csv_files"))
 
 
 def _conflicts(spark: SparkSession, delivered: str, source_dir: str, sample: str, marker: str) -> DataFrame:
-    result = _load(spark, delivered, source_dir)
-    return result.conflicts.select(
+    return _judge(spark, delivered, source_dir).conflicts.select(
         "file_name", "line_no", F.col("key_a").alias(sample), F.col("key_b").alias(marker), "stored_file"
     )
 
@@ -389,3 +413,24 @@ def export_unvalidated_herring_matrix(spark: SparkSession, source_dir: str) -> D
     samples = normalized_lines(read_table(spark, source_dir, "herring_samples"), ["Sample_id", "Short_sid", "Pop_name"])
     return exports.unvalidated_matrix(calls, samples)
 
+
+# --- genetic reports -----------------------------------------------------------------------
+
+#: The fish that every salmon genotyping run repeats as its control.
+CONTROL_FISH = "SCTRL-REF01"
+
+
+def herring_population_fst(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far every two herring populations differ genetically, over all exported calls."""
+    return genetics.population_fst(exports.export_rows(*_herring_inputs(spark, source_dir), HERRING_MATRIX))
+
+
+def salmon_control_error_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genotyping error of every run of the control fish."""
+    return genetics.control_error_rates(read_table(spark, source_dir, "salmon_calls"), CONTROL_FISH)
+
+
+def herring_genotyping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored herring without a genotype, and the specimens that could be typed."""
+    wide, specimens = (read_table(spark, source_dir, t) for t in ("herring_wide", "herring_storage"))
+    return genetics.genotyping_backlog(*_herring_inputs(spark, source_dir), wide, specimens, ["area", "oName", "pop"])

@@ -8,31 +8,35 @@ leaves the table untouched and never stops later files or tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.convert import STRICT, ConvertOptions
+from shoal.functions.missing import nullify_missing
 from shoal.operators.acceptance import Judgement, judge_files
 from shoal.operators.conform import NOT_NULL_FAULT, TYPE_FAULT, conform
 from shoal.sources.delivered import BOOKKEEPING, normalized_lines, read_table
+from shoal.sources.raw_files import parse_files
 from shoal.session import materialize
-from shoal.specs import DatasetSpec, TableSpec
+from shoal.specs import DATASETS, DatasetSpec, TableSpec
 from shoal.warehouse import Warehouse
 
 
 @dataclass
 class LoadResult:
-    """What a load did: file outcomes, faulty lines, key conflicts and the stored table."""
+    """A judged delivery: file outcomes, faulty lines, key conflicts, its typed lines and, once stored, the table."""
 
     table_name: str
     delivered: str
     files: DataFrame
     line_faults: DataFrame
     conflicts: DataFrame
-    stored: DataFrame
+    staged: DataFrame
+    stored: DataFrame | None = None
 
     def outcome(self) -> DataFrame:
         """table_name, file_name, lines, accepted, reason: one row per delivered file."""
@@ -41,16 +45,6 @@ class LoadResult:
         )
 
 
-def stage_conformed(
-    wh: Warehouse, dataset: DatasetSpec, delivered_name: str, delivered: DataFrame,
-    options: ConvertOptions = STRICT,
-) -> DataFrame:
-    """Distinct lines of a delivery, missing tokens nulled, typed and flagged; written once."""
-    spec = dataset.table(dataset.target_of(delivered_name))
-    lines = normalized_lines(delivered, spec.column_names)
-    return wh.stage(dataset.name, delivered_name, conform(lines, spec, options))
-
-
 #: File name and landing time under which stored rows are judged: before every delivered file.
 STORED_FILE, STORED_AT = "", "0001-01-01 00:00:00"
 
@@ -75,6 +69,40 @@ def with_stored_rows(staged: DataFrame, stored: DataFrame, spec: TableSpec) -> D
     return lines.unionByName(stored.select(*spec.column_names).withColumns(bookkeeping))
 
 
+def judge_delivery(
+    wh: Warehouse, dataset: DatasetSpec, target: str, delivered: DataFrame, options: ConvertOptions = STRICT,
+    beside_stored: bool = False, name: str | None = None,
+) -> LoadResult:
+    """Judge the files of a delivery for table ``target``; nothing is stored.
+
+    With ``beside_stored``, a file that repeats a key of a row already stored is rejected.
+    """
+    spec = dataset.table(target)
+    lines = normalized_lines(delivered, spec.column_names)
+    staged = judged_lines = materialize(conform(lines, spec, options), "conformed-lines")
+    if beside_stored and not (stored := wh.read(dataset.name, target)).isEmpty():
+        judged_lines = materialize(with_stored_rows(staged, stored, spec), "lines-and-stored-rows")
+    judged: Judgement = judge_files(judged_lines, spec.keys)
+    delivered_file = F.col("file_name") != STORED_FILE
+    return LoadResult(
+        table_name=target,
+        delivered=name or target,
+        files=materialize(judged.files.where(delivered_file), "file-outcomes"),
+        line_faults=judged.line_faults.where(delivered_file),
+        conflicts=judged.conflicts.where(delivered_file),
+        staged=staged,
+    )
+
+
+def store_accepted(wh: Warehouse, dataset: DatasetSpec, result: LoadResult, recreate: bool) -> LoadResult:
+    """Store the lines of every accepted file in one write job, in place of the table's rows or beside them."""
+    accepted = result.files.where("accepted").select("file_name")
+    columns = dataset.table(result.table_name).column_names
+    rows = result.staged.join(accepted, "file_name", "left_semi").select(*columns)
+    (wh.overwrite if recreate else wh.append)(dataset.name, result.table_name, rows)
+    return replace(result, stored=wh.read(dataset.name, result.table_name))
+
+
 def load_delivered(
     spark: SparkSession,
     wh: Warehouse,
@@ -92,28 +120,37 @@ def load_delivered(
     that repeats a key of a row already stored is rejected whole.
     """
     target = dataset.target_of(delivered_name)
-    spec = dataset.table(target)
-    staged = stage_conformed(wh, dataset, delivered_name, delivered, options)
-    lines = staged
-    if not recreate and not (stored := wh.read(dataset.name, target)).isEmpty():
-        lines = materialize(with_stored_rows(staged, stored, spec), "lines-and-stored-rows")
-    judged: Judgement = judge_files(lines, spec.keys)
-    files = materialize(judged.files.where(F.col("file_name") != STORED_FILE), "file-outcomes")
-    accepted = files.where("accepted").select("file_name")
-    rows = staged.join(accepted, "file_name", "left_semi").select(*spec.column_names)
-    if recreate:
-        # drop and recreate with exactly the accepted files, in one write job
-        wh.overwrite(dataset.name, target, rows)
-    else:
-        wh.append(dataset.name, target, rows)
-    return LoadResult(
-        table_name=target,
-        delivered=delivered_name,
-        files=files,
-        line_faults=judged.line_faults.where(F.col("file_name") != STORED_FILE),
-        conflicts=judged.conflicts.where(F.col("file_name") != STORED_FILE),
-        stored=wh.read(dataset.name, target),
-    )
+    judged = judge_delivery(wh, dataset, target, delivered, options, not recreate, delivered_name)
+    return store_accepted(wh, dataset, judged, recreate)
+
+
+def load_files(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Load raw files (see ``sources.raw_files``) into the declared tables they are meant for.
+
+    The tables must exist; their rows stay, and a file that repeats a stored key is
+    rejected whole. Every refused or rejected file is written with its reason to the
+    table ``Refused_files``. Returns one row for each stored line: ``dataset``, ``target``,
+    ``file_name``, ``line_no`` and ``fields``, each declared column's text, null if missing.
+    """
+    parsed = materialize(parse_files(files), "parsed-files")
+    lines = parsed.where("refused is null")
+    targets = lines.select("dataset", "target").distinct().collect()  # declared tables only
+
+    def load(dataset: str, target: str) -> DataFrame:
+        own = lines.where((F.col("dataset") == dataset) & (F.col("target") == target))
+        fields = [F.col("fields")[c].alias(c) for c in DATASETS[dataset].table(target).column_names]
+        judged = judge_delivery(wh, DATASETS[dataset], target, own.select(*BOOKKEEPING, *fields), beside_stored=True)
+        store_accepted(wh, DATASETS[dataset], judged, recreate=False)
+        return judged.files.select(F.lit(dataset).alias("dataset"), F.lit(target).alias("target"), "file_name", "reason")
+
+    refused = parsed.where("refused is not null").select("dataset", "target", "file_name", F.col("refused").alias("reason"))
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        outcomes = reduce(DataFrame.unionByName, pool.map(lambda t: load(*t), targets), refused)
+    rejected = outcomes.where("reason is not null")
+    wh.overwrite("deliveries", "Refused_files", rejected)
+    stored = lines.join(rejected, ["dataset", "target", "file_name"], "left_anti")
+    present = F.transform_values("fields", lambda _, text: nullify_missing(text))
+    return stored.select("dataset", "target", "file_name", "line_no", present.alias("fields"))
 
 
 def load_table(

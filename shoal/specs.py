@@ -68,6 +68,7 @@ class DatasetSpec:
     tables: tuple[TableSpec, ...]
     # (delivered input table, declared target table), in load order
     deliveries: tuple[tuple[str, str], ...] = field(default=())
+    encoding: str = "utf-8"  # of its delivered files
 
     def table(self, name: str) -> TableSpec:
         """The declared table; the name must match exactly, letter case included."""
@@ -154,6 +155,7 @@ HERRING = DatasetSpec(
         ("herring_samples", "Samples"),
         ("herring_catch", "Hafro_samples_info"),
     ),
+    encoding="latin-1",
 )
 
 SALMON = DatasetSpec(

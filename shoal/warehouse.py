@@ -57,7 +57,9 @@ class Warehouse:
         return dataset.table_names
 
     def append(self, dataset: str, table: str, rows: DataFrame) -> None:
-        """Append a whole batch in one write job."""
+        """Append a whole batch in one write job; the table no longer equals what one load read."""
+        if self.provenance(dataset, table):
+            self.write_provenance(dataset, table, "")
         rows.write.mode("append").parquet(self.path(dataset, table))
 
     def overwrite(self, dataset: str, table: str, rows: DataFrame) -> None:

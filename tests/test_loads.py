@@ -116,8 +116,7 @@ def test_chain_of_resends_is_resolved_in_order(spark):
 
 
 @pytest.mark.parametrize("table", ["salmon_calls", "herring_samples"])
-@pytest.mark.parametrize("local_limit,signature_limit", [(0, 1_000), (200_000, 1), (0, 1)])
-def test_every_resolution_path_agrees(spark, sf001, monkeypatch, table, local_limit, signature_limit):
+def test_every_resolution_path_agrees(spark, sf001, monkeypatch, table):
     from shoal.operators import acceptance
 
     dataset = SALMON if table.startswith("salmon") else HERRING
@@ -125,19 +124,16 @@ def test_every_resolution_path_agrees(spark, sf001, monkeypatch, table, local_li
     base = loads.load_table(spark, wh, dataset, table, sf001)
     want_files = {r["file_name"]: r["reason"] for r in base.files.collect()}
     want_conflicts = sorted(tuple(r) for r in base.conflicts.collect())
-    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", local_limit)
-    monkeypatch.setattr(acceptance, "SIGNATURE_LIMIT", signature_limit)
+    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", 0)
     other = loads.load_table(spark, wh, dataset, table, sf001)
     assert {r["file_name"]: r["reason"] for r in other.files.collect()} == want_files
     assert sorted(tuple(r) for r in other.conflicts.collect()) == want_conflicts
 
 
-@pytest.mark.parametrize("local_limit,signature_limit", [(0, 1_000), (0, 1), (200_000, 1)])
-def test_chain_on_every_resolution_path(spark, monkeypatch, local_limit, signature_limit):
+def test_chain_resolved_in_rounds(spark, monkeypatch):
     from shoal.operators import acceptance
 
-    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", local_limit)
-    monkeypatch.setattr(acceptance, "SIGNATURE_LIMIT", signature_limit)
+    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", 0)
     test_chain_of_resends_is_resolved_in_order(spark)
 
 
