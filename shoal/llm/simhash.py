@@ -152,17 +152,20 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     return spread.select(same, "fps_a", "fps_b").mapInArrow(run, "a long, b long")
 
 
-def _classes(rows: DataFrame, radius: int) -> DataFrame:
-    """(``fp``, ``root``, ``component_id``, ``keeper``) for each fingerprint of rows (``doc_id``, ``fp``).
+def _rooted(rows: DataFrame, radius: int) -> DataFrame:
+    """(``fp``, ``root``, ``first``) for each fingerprint of rows (``doc_id``, ``fp``); linked ones share a root.
 
-    ``keeper`` is the (doc_id, fp) of the row that stands for the component.
+    ``first`` is the smallest (doc_id, fp) of the fingerprint's rows, null ids last.
     """
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "fp")
     distinct = materialize(rows.groupBy("fp").agg(F.min(first).alias("first")), "fingerprints")
     found = components(fingerprint_links(distinct.select("fp"), radius)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(found, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
-    return rooted.join(keepers, "root").select("fp", "root", F.col("keeper.doc_id").alias("component_id"), "keeper")
+    return distinct.join(found, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
+def _keepers(rooted: DataFrame) -> DataFrame:
+    """(``root``, ``keeper``): the (doc_id, fp) of the row that stands for each component."""
+    return rooted.groupBy("root").agg(F.min("first").alias("keeper"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -175,7 +178,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     has no other.
     """
     rows = materialize(fingerprints(docs, shingle_words), "document-fingerprints")
-    classes = _classes(rows, radius).select("fp", "component_id")
+    rooted = materialize(_rooted(rows, radius), "rooted-fingerprints")
+    classes = rooted.join(_keepers(rooted), "root").select("fp", F.col("keeper.doc_id").alias("component_id"))
     return rows.join(classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -190,7 +194,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
     # fingerprints are computed a second time beside the text, which is cheaper than a copy of all texts
     rows = materialize(fingerprints(docs, shingle_words), "document-fingerprints")
-    keepers = _classes(rows, radius).select("keeper").distinct()
+    keepers = _keepers(_rooted(rows, radius))
     marked = docs.withColumn(_FP, hashed("text"))
     keepers = keepers.select(F.col("keeper.doc_id").alias("_keeper_id"), F.col("keeper.fp").alias("_keeper_fp"))
     kept = marked.join(keepers, (marked[_FP] == keepers["_keeper_fp"]) & marked["doc_id"].eqNullSafe(keepers["_keeper_id"]), "left_semi")
