@@ -44,6 +44,51 @@ def population_fst(calls: DataFrame) -> DataFrame:
     return sums.select("pop_a", "pop_b", "markers", fst.alias("fst"))
 
 
+def stock_assignment(calls: DataFrame, samples: DataFrame) -> DataFrame:
+    """The spawning stock whose letter frequencies make each feeding fish's genotype most likely.
+
+    Returns ``Sample_id``, ``caught_pop``, ``markers``, ``assigned_pop`` and
+    ``log_likelihood`` for each feeding fish with a call of two bases. Every marker with K
+    letters adds 1/K of a copy of each to a stock, so no call is impossible. Equal
+    likelihoods (to nine decimals) go to the first stock by name; without spawning fish
+    the last two columns are null. Likelihoods are computed once for each marker and
+    genotype, then looked up for the fish.
+    """
+    season = F.lower("Maturity")
+    fish = samples.where(season.isin("spawning", "feeding")).select("Sample_id", "Pop_name", season.alias("season"))
+    typed = calls.where(is_genotype(F.col("Gt")) & F.col("Marker_id").isNotNull())
+    typed = typed.select("Sample_id", "Marker_id", F.upper("Gt").alias("Gt")).join(fish, "Sample_id")
+    counted = typed.where("season = 'feeding' or Pop_name is not null")
+    feeding = counted.where("season = 'feeding'")
+    letters = (
+        counted.groupBy("Marker_id", "season", F.when(F.col("season") == "spawning", F.col("Pop_name")).alias("stock"), "Gt")
+        .agg(F.count("*").alias("n"))
+        .select("Marker_id", "season", "stock", "n", F.explode(F.array(*[F.substring("Gt", i, 1) for i in (1, 2)])).alias("letter"))
+    )
+    kinds = letters.groupBy("Marker_id").agg(F.countDistinct("letter").alias("kinds"))
+    copies = letters.where("season = 'spawning'").groupBy("stock", "Marker_id", "letter").agg(F.sum("n").alias("n"))
+    known = copies.groupBy("stock", "Marker_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("letter", "n"))).alias("copies"), F.sum("n").alias("all")
+    )
+    stocks = known.select("stock").distinct()
+    asked = feeding.select("Marker_id", "Gt").distinct().join(kinds, "Marker_id")
+    # every genotype that occurs, at most ten a marker, meets every stock
+    pairs = asked.crossJoin(stocks).join(known, ["stock", "Marker_id"], "left")
+
+    def share(place: int) -> Column:
+        own = F.coalesce(F.try_element_at("copies", F.substring("Gt", place, 1)), F.lit(0))
+        return (own + 1 / F.col("kinds")) / (F.coalesce("all", F.lit(0)) + 1)
+
+    both = F.when(F.substring("Gt", 1, 1) == F.substring("Gt", 2, 1), 1).otherwise(2)
+    likely = pairs.select("Marker_id", "Gt", "stock", F.log(both * share(1) * share(2)).alias("ln"))
+    sums = feeding.join(likely, ["Marker_id", "Gt"]).groupBy("Sample_id", "stock").agg(F.sum("ln").alias("ln"))
+    best = sums.groupBy("Sample_id").agg(F.min(F.struct((-F.round("ln", 9)).alias("order"), "stock", "ln")).alias("best"))
+    caught = feeding.groupBy("Sample_id", F.col("Pop_name").alias("caught_pop")).agg(F.count("*").alias("markers"))
+    return caught.join(best, "Sample_id", "left").select(
+        "Sample_id", "caught_pop", "markers", F.col("best.stock").alias("assigned_pop"), F.col("best.ln").alias("log_likelihood")
+    )
+
+
 def control_error_rates(delivered: DataFrame, control: str) -> DataFrame:
     """Each file's calls of the ``control`` fish against the call most of its runs agree on.
 

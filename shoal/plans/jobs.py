@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.convert import LENIENT, ConvertOptions, STRICT
-from shoal.plans import audits, exports, genetics, loads, prepare
+from shoal.plans import audits, exports, formats, genetics, loads, prepare
 from shoal.plans.exports import HERRING_MATRIX, SALMON_MATRIX
+from shoal.session import materialize
 from shoal.sources.delivered import normalized_lines, read_table
+from shoal.sources.sinks import write_single_text_file, write_text_parts
 from shoal.specs import DATASETS, HERRING, SALMON
 from shoal.warehouse import Warehouse
 
@@ -385,6 +387,44 @@ def export_herring_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.matrix(calls, samples, HERRING_MATRIX)
 
 
+def export_herring_matrix_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The herring matrix as ordered part files, for panels too large for one file; one row per line."""
+    wh = warehouse(spark)
+    lines = materialize(exports.matrix_lines(*_herring_inputs(spark, source_dir), HERRING_MATRIX), "matrix-lines")
+    parts = write_text_parts(lines, "position", "line", f"{wh.root}/exports/herring_matrix_parts")
+    return parts.select("part_file", "position", "line")
+
+
+def load_lab_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A lab matrix added to the stored herring calls, and the matrix file of old and new calls together."""
+    wh = Warehouse.in_shared_dir(spark, f"lab-{uuid.uuid4().hex}")  # a table of its own to enlarge
+    calls, samples = _herring_inputs(spark, source_dir)
+    wh.overwrite("herring", "Genotypes", calls)
+    wide = read_table(spark, source_dir, "herring_wide")
+    enlarged = loads.load_lab_matrix(wh, wide, f"{wh.root}/exports/herring_lab_calls.csv").stored
+    lines = wh.stage("exports", "herring_matrix", exports.matrix_lines(enlarged, samples, HERRING_MATRIX))
+    exports.write_matrix_file(spark, lines, f"{wh.root}/exports/herring_matrix.csv")
+    return exports.matrix(enlarged, samples, HERRING_MATRIX)
+
+
+def export_herring_genepop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The herring genotypes as a Genepop file; samples it cannot name are listed in a table."""
+    lines, left_out = formats.genepop_lines(*_herring_inputs(spark, source_dir))
+    warehouse(spark).stage("exports", "genepop_left_out", left_out)
+    return _write_lines(spark, lines, "herring_genepop")
+
+
+def export_salmon_plink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The salmon genotypes as a transposed PLINK file set (.tped and .tfam)."""
+    calls, samples, places = _stored_all(spark, ["salmon_calls", "salmon_samples", "salmon_positions"], source_dir)
+    found = formats.plink_genotypes(calls, samples, places, read_table(spark, source_dir, "salmon_probes"))
+    genotypes = materialize(found, "plink-genotypes")
+    root = warehouse(spark).root
+    write_single_text_file(spark, formats.tped_lines(genotypes), "position", "line", f"{root}/exports/salmon.tped")
+    write_single_text_file(spark, formats.tfam_lines(calls, samples), "position", "line", f"{root}/exports/salmon.tfam")
+    return genotypes
+
+
 def export_salmon_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The salmon sample-by-probeset matrix of integer codes, written as one sorted file."""
     calls, samples = _salmon_inputs(spark, source_dir)
@@ -434,3 +474,8 @@ def herring_genotyping_backlog(spark: SparkSession, source_dir: str) -> DataFram
     """Stored herring without a genotype, and the specimens that could be typed."""
     wide, specimens = (read_table(spark, source_dir, t) for t in ("herring_wide", "herring_storage"))
     return genetics.genotyping_backlog(*_herring_inputs(spark, source_dir), wide, specimens, ["area", "oName", "pop"])
+
+
+def herring_stock_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The spawning stock that each feeding herring most likely belongs to."""
+    return genetics.stock_assignment(*_herring_inputs(spark, source_dir))
