@@ -25,16 +25,17 @@ def unpivot_wide(wide: DataFrame, id_col: str, drop: list[str], marker: str, val
     absent = [c for c in drop if c not in wide.columns]
     if absent:
         raise ValueError(f"wide matrix lacks columns {absent}")
-    markers = [c for c in wide.columns if c != id_col and c not in drop]
+    names = {f"_c{i}": c for i, c in enumerate(wide.columns)}  # marker ids may differ only in letter case
+    markers = [(c, m) for c, m in names.items() if m != id_col and m not in drop]
     if not markers:
         raise ValueError("wide matrix has no marker columns")
     cells = F.array(
         *[
-            F.struct(F.lit(i + 1).alias("marker_pos"), F.lit(m).alias(marker), F.col(f"`{m}`").cast("string").alias(value))
-            for i, m in enumerate(markers)
+            F.struct(F.lit(i + 1).alias("marker_pos"), F.lit(m).alias(marker), F.col(c).cast("string").alias(value))
+            for i, (c, m) in enumerate(markers)
         ]
     )
-    return wide.select(F.col(id_col), F.inline(cells))
+    return wide.toDF(*names).select(F.col(f"_c{wide.columns.index(id_col)}").alias(id_col), F.inline(cells))
 
 
 def collapse_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -88,18 +88,22 @@ def scan_delimited(
 def scan_wide_matrix(spark: SparkSession, path: str, sep: str = ";", encoding: str = UTF8) -> DataFrame:
     """Read a headed sample-by-marker lab matrix: one text column per header field.
 
-    Column names come from the header, cells stay verbatim text ('NA' included);
-    only an empty field reads as null.
+    Column names are the header's, also where two differ only in letter case; address such
+    columns by position (``unpivot_wide`` does). Cells stay verbatim text ('NA' included);
+    only an empty field reads as null. Files under ``path`` share one header.
     """
     if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
         check_utf8(spark, path)
-    return (
+    reader = (
         spark.read.option("sep", sep)
-        .option("header", True)
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
         .option("maxColumns", WIDE_MAX_COLUMNS)
-        .option("inferSchema", False)
-        .csv(path)
     )
+    header = reader.csv(path).first()
+    if header is None:
+        return spark.createDataFrame([], "")
+    columns = [f"_c{i}" for i in range(len(header))]
+    cells = reader.option("header", True).schema(", ".join(f"{c} STRING" for c in columns)).csv(path)
+    return cells.toDF(*[name or c for name, c in zip(header, columns)])

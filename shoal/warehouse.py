@@ -1,7 +1,9 @@
 """Stored tables of a dataset, kept as Parquet folders under one root.
 
-Each declared table lives at ``<root>/<dataset>/<Table>``. Refreshing a dataset
-drops and recreates its tables empty with their declared schemas; loads append
+Each declared table lives at ``<root>/<dataset>/<Table>``, in a folder for each version
+of it. The newest complete version is the table; replacing a table writes a new version,
+so results that read an earlier one stay readable until the application ends. Refreshing
+a dataset recreates its tables empty with their declared schemas; loads append
 whole accepted batches in one write job each. ``register_views`` exposes the
 tables as temporary views named ``<dataset>_<Table>`` for SQL queries.
 
@@ -11,6 +13,7 @@ Staging data (the conformed lines a load checks and then writes) lives under
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,16 @@ from shoal.session import shared_dir
 from shoal.specs import DatasetSpec, TableSpec
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, wherever the cluster keeps it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 class Warehouse:
+    #: Table versions that this application wrote, and may delete when it ends.
+    _written: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -33,8 +45,15 @@ class Warehouse:
         """
         return cls(spark, f"{shared_dir(spark)}/shoal-{name}-{spark.sparkContext.applicationId}")
 
+    def _versions(self, dataset: str, table: str) -> list[str]:
+        """Names of the table's complete versions, oldest first."""
+        folder, fs = hadoop_path(self.spark, f"{self.root}/{dataset}/{table}/version-*/_SUCCESS")
+        return sorted(s.getPath().getParent().getName() for s in fs.globStatus(folder) or [])
+
     def path(self, dataset: str, table: str) -> str:
-        return f"{self.root}/{dataset}/{table}"
+        """The folder of the table's newest version; of its first one, if there is none yet."""
+        versions = self._versions(dataset, table)
+        return f"{self.root}/{dataset}/{table}/{versions[-1] if versions else 'version-00000000'}"
 
     def staging_path(self, dataset: str, name: str) -> str:
         return f"{self.root}/_staging/{dataset}/{name}"
@@ -43,9 +62,8 @@ class Warehouse:
         return f"{dataset}_{table}"
 
     def create_empty(self, dataset: str, spec: TableSpec) -> None:
-        """Drop the table and recreate it empty with its declared schema."""
-        empty = self.spark.createDataFrame([], spec.ddl)
-        empty.write.mode("overwrite").parquet(self.path(dataset, spec.name))
+        """Replace the table by an empty one with its declared schema."""
+        self.overwrite(dataset, spec.name, self.spark.createDataFrame([], spec.ddl))
 
     def refresh(self, dataset: DatasetSpec) -> list[str]:
         """Drop and recreate every declared table of the dataset empty.
@@ -63,12 +81,19 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(dataset, table))
 
     def overwrite(self, dataset: str, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path(dataset, table))
+        """Write the table's next version; ``rows`` may read the present one."""
+        versions = self._versions(dataset, table)
+        number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+        path = f"{self.root}/{dataset}/{table}/version-{number:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self._written.add(path)
+        for old in versions:
+            if (earlier := f"{self.root}/{dataset}/{table}/{old}") in self._written:
+                folder, fs = hadoop_path(self.spark, earlier)
+                fs.deleteOnExit(folder)
 
     def exists(self, dataset: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(dataset, table))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return bool(self._versions(dataset, table))
 
     def read(self, dataset: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(dataset, table))
@@ -93,12 +118,10 @@ class Warehouse:
     # --- load provenance -------------------------------------------------------------------
 
     def _marker(self, dataset: str, table: str):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.path(dataset, table)}/_LOADED_FROM")
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hadoop_path(self.spark, f"{self.path(dataset, table)}/_LOADED_FROM")
 
     def write_provenance(self, dataset: str, table: str, text: str) -> None:
-        """Record what a completed load read; any rewrite of the table folder removes it."""
+        """Record what a completed load read; a later version of the table has none."""
         path, fs = self._marker(dataset, table)
         out = fs.create(path, True)
         try:
@@ -119,9 +142,7 @@ class Warehouse:
 
     def input_fingerprint(self, path: str) -> str:
         """Names, sizes and modification times of the files under ``path``."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        p, fs = hadoop_path(self.spark, path)
         files = fs.listFiles(p, True)
         parts = []
         while files.hasNext():

@@ -2,7 +2,7 @@
 
 from shoal.functions.convert import to_bigint, to_date, to_double
 from shoal.plans import loads, prepare
-from shoal.sources.csv import LATIN1, UTF8, scan_delimited
+from shoal.sources.csv import LATIN1, UTF8, scan_delimited, scan_wide_matrix
 from shoal.specs import HERRING
 from shoal.warehouse import Warehouse
 
@@ -69,3 +69,23 @@ def test_long_file_is_written_line_by_line_and_read_back(spark, tmp_path):
     assert sorted(tuple(r) for r in prepare.read_long_calls(spark, path).collect()) == [
         ("A", "M1", "NA"), ("A", "m2", "NA"), ("B", "M1", ""), ("B", "m2", 'A"G')
     ]
+
+
+def test_markers_that_differ_only_in_letter_case_keep_their_names(spark, tmp_path):
+    # made-up lab matrix
+    (tmp_path / "lab.csv").write_text("ind;area;oName;pop;M1;m1\nH1;a;o;p;AA;\nH2;a;o;p;NA;CC\n", encoding="utf-8")
+    wide = scan_wide_matrix(spark, str(tmp_path / "lab.csv"))
+    assert wide.columns == ["ind", "area", "oName", "pop", "M1", "m1"]
+    assert {tuple(r) for r in prepare.prepare_long_calls(wide).collect()} == {
+        ("H1", "M1", "AA"), ("H1", "m1", None), ("H2", "M1", "NA"), ("H2", "m1", "CC"),
+    }
+
+
+def test_results_stay_readable_when_their_table_is_replaced(spark):
+    wh = Warehouse.in_shared_dir(spark, "test-versions")
+    wh.overwrite("herring", "Samples", spark.range(3))
+    earlier = wh.read("herring", "Samples")
+    wh.overwrite("herring", "Samples", earlier.where("id > 0"))
+    wh.append("herring", "Samples", spark.range(7, 8))
+    assert {r["id"] for r in earlier.collect()} == {0, 1, 2}
+    assert {r["id"] for r in wh.read("herring", "Samples").collect()} == {1, 2, 7}
