@@ -3,7 +3,8 @@
 Two histograms describe a text: its characters by class and its words by a list of
 common words. Each is compared with the same histogram of all documents of the
 language by the Jensen-Shannon distance; a document beyond the limit in either is
-rejected. Short texts have ragged histograms, so each test needs a least length.
+rejected. Short texts have ragged histograms: the character test needs a least length,
+and the limit of the word test falls with the number of words.
 Plain base rules reject very short texts and texts that repeat themselves.
 
 Everything is DataFrame expressions: no Python runs on the executors.
@@ -31,7 +32,15 @@ COMMON_WORDS = (
 LEAST_WORDS, MOST_REPEATED, WINDOW = 20, 0.30, 8
 #: Largest Jensen-Shannon distance (0 to 1) to the language, and the least length for the test.
 CHARACTER_LIMIT, LEAST_CHARACTERS = 0.30, 200
-WORD_LIMIT, LEAST_COMPARED_WORDS = 0.25, 200
+#: The same for common words: a margin, and the distance by chance alone times the root of the number of words.
+WORD_MARGIN, WORD_NOISE = 0.08, 1.4
+#: Words from which a text helps to describe the common words of its language.
+LEAST_DESCRIBING_WORDS = 200
+
+
+def word_limit(n_words: Column) -> Column:
+    """Largest distance of the common words of a text of ``n_words`` words."""
+    return WORD_MARGIN + WORD_NOISE / F.sqrt(n_words)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -133,17 +142,19 @@ def judge(facts: DataFrame, corpus: DataFrame) -> DataFrame:
 
     ``corpus`` has the facts of all documents, which describe the languages; it is read
     twice, so it should be a written table. A language is
-    described by all its documents that are long enough for the test, each with equal
+    described by all its documents that are long enough, each with equal
     weight; documents without a language, or of one without such documents, are
     compared with all documents together. A distance is null where the text is too
     short for it, and then rejects nothing.
     """
+    long_enough = F.aggregate("_characters", F.lit(0), lambda a, x: a + x) >= LEAST_CHARACTERS
+    # for each histogram: texts that are compared, texts that describe their language, length
     tests = {
-        "_characters": (F.aggregate("_characters", F.lit(0), lambda a, x: a + x) >= LEAST_CHARACTERS, 7),
-        "_common": (F.col("n_words") >= LEAST_COMPARED_WORDS, len(COMMON_WORDS) + 1),
+        "_characters": (long_enough, long_enough, 7),
+        "_common": (F.col("n_words") >= LEAST_WORDS, F.col("n_words") >= LEAST_DESCRIBING_WORDS, len(COMMON_WORDS) + 1),
     }
-    shares = corpus.select("lang", *[F.when(ok, _shares(h)).alias(h) for h, (ok, _) in tests.items()])
-    means = [F.array(*[F.avg(F.col(h)[i]) for i in range(n)]).alias(f"{h}_mean") for h, (_, n) in tests.items()]
+    shares = corpus.select("lang", *[F.when(ok, _shares(h)).alias(h) for h, (_, ok, _) in tests.items()])
+    means = [F.array(*[F.avg(F.col(h)[i]) for i in range(n)]).alias(f"{h}_mean") for h, (_, _, n) in tests.items()]
     # one row for each language
     by_language = shares.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(*means)
     found = facts.join(F.broadcast(by_language), F.col("lang") == F.col("_lang"), "left")
@@ -156,7 +167,7 @@ def judge(facts: DataFrame, corpus: DataFrame) -> DataFrame:
 
     repeated = 100 * F.col("n_repeat_words") > round(100 * MOST_REPEATED) * F.col("n_words")
     near = (F.coalesce("character_distance", F.lit(0.0)) <= CHARACTER_LIMIT) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= WORD_LIMIT
+        F.coalesce(F.col("word_distance") <= word_limit(F.col("n_words")), F.lit(True))
     )
     return (
         found.withColumns({"character_distance": distance("_characters"), "word_distance": distance("_common")})

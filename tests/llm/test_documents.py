@@ -92,6 +92,16 @@ def test_quality_facts_equal_brute_force(docs):
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
+def test_quality_rules_part_labelled_documents_of_every_length(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    facts = quality.materialize(quality.text_facts(docs).drop("text"))
+    rows = quality.judge(facts, facts).where("not base_failed").join(labels, "doc_id").collect()
+    for least, most in ((100, 199), (200, 10**9)):
+        some = [r for r in rows if least <= r.n_words <= most]
+        good, bad = ([r.kept for r in some if r.quality == q] for q in (1, 0))
+        assert np.mean(good) > 0.99 and np.mean(bad) < 0.1
+
+
 def test_near_duplicate_components_equal_brute_force(docs):
     rows = simhash.near_duplicates(docs).collect()
     prints = np.array([int(r.fingerprint, 16) for r in rows], dtype=np.uint64)
