@@ -7,8 +7,10 @@ clearly exceeds what two samples of the same language differ by, and a text's ra
 the sum over its words divided by their number. A threshold on it is set on labelled
 rows that the counts have not seen.
 
-All labelled rows are counted, on Spark. Only letter groups that make up a least share
-of all letters reach the driver and the workers, so the model has a bounded size.
+All labelled rows are counted, on Spark, and every letter group counted is in the model,
+however rare. The driver and the workers hold it as two sorted arrays, 12 bytes a group.
+A group that no labelled row has tells nothing: both classes back off for it, and their
+weights for that differ by how much of each class was counted.
 """
 
 from __future__ import annotations
@@ -17,13 +19,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shoal.session import materialize
 
 LETTERS = 4
 DISCOUNT = 0.75
-#: A letter group is kept if it makes up one in so many of all: the bound of the model's size.
-MODEL_SIZE = 2_000_000
 #: Log-likelihood ratio from which a word counts.
 MARGIN = 2.0
 #: Longer words are read in parts of this length.
@@ -83,29 +84,52 @@ def log_ratios(grams: DataFrame) -> DataFrame:
         own = F.greatest(F.col(label) - DISCOUNT, F.lit(0.0))
         return F.when(total > 0, (own + DISCOUNT * kinds * F.col("shared")) / total).otherwise(F.col("shared"))
 
-    count = F.col("ordinary") + F.col("toxic")
-    return (
-        keyed.withColumn("shared", shared)
-        .select("gram", count.alias("n"), F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
-    )
+    ratio = F.log(likelihood("toxic") / likelihood("ordinary"))
+    return keyed.withColumn("shared", shared).select("gram", ratio.alias("ratio"))
+
+
+def _keys(text: str) -> np.ndarray:
+    """A 64-bit key for each group of 4 letters in a row of the text."""
+    letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    keys = np.zeros(max(0, len(letters) - LETTERS + 1), np.uint64)
+    for i in range(LETTERS):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + letters[i : i + len(keys)]
+    return keys.view(np.int64)
+
+
+@F.pandas_udf(LongType())
+def _group_key(grams: pd.Series) -> pd.Series:
+    """The key of a letter group; shorter ones, at the start of a word, are filled up with NUL."""
+    return pd.Series(_keys("".join(g.rjust(LETTERS, "\0") for g in grams))[::LETTERS])
 
 
 class WordRatios(dict):
     """Log-likelihood ratios of words (bytes), 0 where they are below the margin."""
 
-    def __init__(self, ratios: dict[str, float]):
-        self.ratios = ratios
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
+        order = np.argsort(keys)
+        self.groups, self.ratios = keys[order], ratios[order]
 
-    def __missing__(self, word: bytes) -> float:
-        text = word.decode()
-        total = 0.0
-        for i in range(0, len(text), WORD_PART):
-            part = f" {text[i : i + WORD_PART]} "
-            total = max(total, sum(self.ratios.get(part[max(0, e - LETTERS) : e], 0.0) for e in range(2, len(part) + 1)))
-        if len(self) >= CACHED_WORDS:
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that all of ``words`` have their ratio."""
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-        self[word] = total = total if total > MARGIN else 0.0
-        return total
+            new = list(words)
+        if not new:
+            return
+        texts = [w.decode() for w in new]
+        parts = [(w, t[i : i + WORD_PART]) for w, t in zip(new, texts) for i in range(0, len(t), WORD_PART)]
+        ends = np.cumsum([len(p) + LETTERS for _, p in parts])
+        keys = _keys("".join(f"\0\0 {p} " for _, p in parts))
+        at = np.minimum(np.searchsorted(self.groups, keys), len(self.groups) - 1)
+        found = np.zeros(ends[-1])
+        found[: len(keys)] = np.where(self.groups[at] == keys, self.ratios[at], 0.0)
+        for i in range(1, LETTERS):
+            found[ends - i] = 0.0  # groups that reach into the next part
+        totals = np.add.reduceat(found, np.concatenate(([0], ends[:-1])))
+        for (word, _), total in zip(parts, totals.tolist()):
+            self[word] = max(self.get(word, 0.0), total if total > MARGIN else 0.0)
 
 
 def _evidence(ratios) -> Column:
@@ -113,10 +137,11 @@ def _evidence(ratios) -> Column:
 
     @F.pandas_udf("double")
     def evidence(texts: pd.Series) -> pd.Series:
-        found = []
+        found, known = [], ratios.value
         for text in texts:
             parts = (text or "").encode().split()
-            found.append(sum(map(ratios.value.__getitem__, parts)) / max(1, len(parts)))
+            known.learn(set(parts))
+            found.append(sum(map(known.__getitem__, parts)) / max(1, len(parts)))
         return pd.Series(found, dtype=float)
 
     return evidence(F.lower("text"))
@@ -150,8 +175,8 @@ def with_scores(docs: DataFrame, labels: DataFrame, score: str = "score") -> Dat
     ordinary, toxic = grams.agg(F.sum("ordinary"), F.sum("toxic")).first()
     if not ordinary or not toxic:
         return docs.withColumn(score, F.lit(0.0))
-    kept = log_ratios(grams).where(F.col("n") >= (ordinary + toxic) / MODEL_SIZE).select("gram", "ratio").collect()
-    ratios = spark.sparkContext.broadcast(WordRatios(dict(kept)))
+    model = log_ratios(grams).select(_group_key("gram").alias("key"), F.col("ratio").cast("float")).toArrow()
+    ratios = spark.sparkContext.broadcast(WordRatios(model["key"].to_numpy(), model["ratio"].to_numpy()))
     place = F.floor(F.log(F.col("evidence") + 1e-3) * _BINS).cast("int")
     seen = labelled.where(last).select("toxic", _evidence(ratios).alias("evidence"))
     # a few hundred bins at most

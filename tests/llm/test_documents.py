@@ -165,6 +165,15 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 0 for r in rows)
 
 
+def test_rare_toxic_words_count_in_a_large_corpus(spark):
+    # made-up texts: "zzyzx" stands for a toxic word, in 10 labelled texts beside 40 million ordinary letters
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.expr("repeat('plain words here ', 50000)").alias("text"))
+    rare = spark.range(50, 60).select(F.col("id").alias("doc_id"), F.lit("plain zzyzx words").alias("text"))
+    labels = spark.range(60).select(F.col("id").alias("doc_id"), (F.col("id") >= 50).cast("int").alias("toxic"))
+    rows = toxicity.with_scores(docs.union(rare), labels).select("doc_id", "score").collect()
+    assert all((r.score > 0.5) == (r.doc_id >= 50) for r in rows)
+
+
 def test_toxicity_of_odd_rows(odd_docs, spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(9)] + [(1, 1), (None, 1), (2, None)], "doc_id long, toxic int")
     rows = toxicity.with_scores(odd_docs, labels).collect()
