@@ -1,10 +1,11 @@
 """Mixing document sources to target weights by a low-discrepancy schedule.
 
-The mix is a row of slots of equal token counts. Slot t takes the source under the
-golden-ratio point frac(t * phi) of the cumulative target weights, so every stretch
-of the mix holds the sources close to their weights. The n-th slot of a source joins
-the n-th block of that source's shuffled token stream, which starts anew when the
-source is used up.
+Each source gives as many words as its target says, from its shuffled stream, which
+starts anew when the source is used up. A row of slots orders them: slot t takes the
+source under the golden-ratio point frac(t * phi) of the cumulative target weights, so
+every stretch of the mix holds the sources close to their weights. A source's stream is
+cut into as many equal blocks as it has slots, and the n-th block joins the n-th slot.
+A source too small for a point of its own shares a slot with another.
 """
 
 from __future__ import annotations
@@ -46,9 +47,20 @@ def schedule(targets: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     return np.minimum(np.searchsorted(ends, points, "right"), np.flatnonzero(targets)[-1])
 
 
-def _slots(uses: DataFrame, schedule_rows: DataFrame, position: Column, block: float) -> DataFrame:
+def slot_table(targets: np.ndarray, slots: int = SLOTS) -> tuple[np.ndarray, np.ndarray]:
+    """(source, slot) of the schedule in order; every source with a target has one slot at least."""
+    plan = schedule(targets, slots)
+    missed = np.setdiff1d(np.flatnonzero(targets), plan)
+    shared = (np.modf((missed + 1) * GOLDEN)[0] * slots).astype(int)
+    source, slot = np.concatenate((plan, missed)), np.concatenate((np.arange(slots), shared))
+    order = np.lexsort((slot, source))
+    return source[order], slot[order]
+
+
+def _slots(uses: DataFrame, schedule_rows: DataFrame, position: Column) -> DataFrame:
     """Add ``slot``: where the mix holds word ``position`` of the source's stream."""
-    rows = uses.withColumn("_nth", F.floor(position / F.lit(block)).cast("int"))
+    nth = F.floor(position / F.col("_stream") * F.col("_blocks")).cast("int")
+    rows = uses.withColumn("_nth", F.least(nth, F.col("_blocks") - 1))
     return rows.join(F.broadcast(schedule_rows), ["_source", "_nth"], "left").drop("_nth")
 
 
@@ -63,7 +75,8 @@ def mix_sources(
     for null), ``source_size``, ``target``, ``taken`` (words taken, repeats counted, at
     most ``most`` times the size) and ``slot`` (where the mix first uses the document,
     null if it does not). With ``per_use``, a document instead has one row for each
-    time that the mix takes at least half of it, with the slot of that use.
+    time that the mix takes at least half of it, with the slot of that use; the first
+    document of a source's stream has one if the mix takes any of it.
 
     Rows with repeated or null ids each keep a row; an empty table gives no rows.
     Other columns are kept; one with an added name is replaced.
@@ -84,17 +97,16 @@ def mix_sources(
     sizes = [r["size"] for r in sources]
     total = share * sum(sizes)
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sizes))], total, most)
-    plan = schedule(targets, slots) if total else np.zeros(0, dtype=int)
-    block = max(targets.sum(), 1) / slots
-    streams = np.minimum(np.rint(np.bincount(plan, minlength=len(sizes)) * block), most * np.array(sizes)).astype(int)
+    plan, places = slot_table(targets, slots) if total else np.zeros((2, 0), dtype=int)
+    blocks = np.bincount(plan, minlength=len(sizes))
+    streams = np.maximum(np.rint(targets), targets > 0).astype(int)
     table = spark.createDataFrame(
-        [(r["_name"], i, r["size"], float(targets[i]), int(streams[i])) for i, r in enumerate(sources)],
-        "_name string, _source int, source_size long, target double, _stream long",
+        [(r["_name"], i, r["size"], float(targets[i]), int(streams[i]), int(blocks[i])) for i, r in enumerate(sources)],
+        "_name string, _source int, source_size long, target double, _stream long, _blocks int",
     )
-    order = np.argsort(plan, kind="stable")
-    nth = np.arange(len(plan)) - np.searchsorted(plan[order], plan[order])
+    nth = np.arange(len(plan)) - np.searchsorted(plan, plan)
     schedule_rows = spark.createDataFrame(
-        list(zip(plan[order].tolist(), nth.tolist(), order.tolist())), "_source int, _nth int, slot int"
+        list(zip(plan.tolist(), nth.tolist(), places.tolist())), "_source int, _nth int, slot int"
     )
     up_to = Window.partitionBy("_name").orderBy("_range")
     starts = ranges.withColumn("_start", F.sum("_words").over(up_to) - F.col("_words")).drop("_words")
@@ -110,10 +122,11 @@ def mix_sources(
     placed = placed.withColumn("taken", sum((taken(F.lit(i)) for i in range(1, turns)), taken(F.lit(0))))
     if per_use:
         placed = placed.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-        placed = placed.where((F.col("size") > 0) & (2 * taken(F.col("_turn")) >= F.col("size")))
-        placed = _slots(placed, schedule_rows, F.col("_at") + F.col("_turn") * F.col("source_size"), block)
+        used, first = taken(F.col("_turn")), (F.col("_at") == 0) & (F.col("_turn") == 0)
+        placed = placed.where((used > 0) & ((2 * used >= F.col("size")) | first))
+        placed = _slots(placed, schedule_rows, F.col("_at") + F.col("_turn") * F.col("source_size"))
     else:
-        placed = _slots(placed, schedule_rows, F.col("_at"), block)
+        placed = _slots(placed, schedule_rows, F.col("_at"))
         placed = placed.withColumn("slot", F.when(F.col("taken") > 0, F.col("slot")))
     return placed.select(*docs.columns, "size", "source_size", "target", "taken", "slot")
 

@@ -153,6 +153,20 @@ def test_mix_comes_near_its_targets(docs):
     assert mixing.mixture(docs).columns == docs.columns
 
 
+def test_small_sources_give_their_targets(spark):
+    # made-up sources: one of 20,000 words, 30 of 10 words in one document each
+    rows = [(i, "word " * 100, "a") for i in range(200)] + [(1000 + i, "few " * 10, f"b{i:02}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, targets = Counter(), {}
+    for r in mixing.mix_sources(docs, share=0.5, slots=64).collect():
+        taken[r.source] += r.taken
+        targets[r.source] = r.target
+        assert (r.slot is None) == (r.taken == 0)
+    assert len(targets) == 31 and all(abs(taken[s] - t) <= 0.5 for s, t in targets.items())
+    uses = mixing.mix_sources(docs, share=0.001, slots=64, per_use=True).collect()
+    assert {r.source for r in uses} == set(targets) and all(r.slot is not None for r in uses)
+
+
 def test_excess_targets_are_shared_anew():
     assert mixing.target_sizes([10, 100, 100], [3, 1, 2], 150).round(6).tolist() == [20, 43.333333, 86.666667]
 
