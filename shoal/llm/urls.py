@@ -1,8 +1,8 @@
 """URL filters: explicit rules first, then a tree of path templates for each host.
 
-A host's paths form a tree of segments. Segments that vary (ids, dates, names without
-end) become the wildcard ``*``; so do branches whose labelled pages do not differ from
-those of the branches beside them. A template that is left is rejected if the smoothed
+A host's paths form a tree of segments, as deep as the paths are. Segments that vary
+(ids, dates, names without end) become the wildcard ``*``; so do branches whose labelled
+pages do not differ from those of the branches beside them. A template that is left is rejected if the smoothed
 share of blocked pages under it is high. Pages decided by a rule are the labels, so a
 host's verdicts extend to the paths that behave alike.
 
@@ -26,9 +26,7 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-#: Segments below this depth count as one.
-DEPTH = 4
-#: A level with more different segments than this varies if each holds few pages on average.
+#: Beside more different segments than this, a segment with fewer pages than that is one that varies.
 MANY_BRANCHES, FEW_PAGES = 20, 3
 #: Standard errors between a branch's blocked share and its siblings' for them to differ.
 DIFFERENT = 2.0
@@ -67,34 +65,36 @@ def path_templates(pages: DataFrame) -> DataFrame:
         .fillna(0, ["blocked"]).withColumn("template", F.col("segments")),
         "path-tree",
     )
-    for level in range(1, DEPTH + 1):
-        above = F.slice("template", 1, level - 1).alias("above")
-        branch = F.get("template", F.lit(level - 1)).alias("branch")
-        branches = (
-            tree.where(F.size("template") >= level).groupBy("host", above, branch)
-            .agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")])
-        )
-        branches = materialize(branches, "branches")
+    settled, tree = tree.where(F.size("template") == 0), tree.where(F.size("template") > 0)
+    level = 0
+    while not tree.isEmpty():
+        level += 1
+        at = ["host", "above", "branch"]
+        tree = tree.withColumns({"above": F.slice("template", 1, level - 1), "branch": F.get("template", F.lit(level - 1))})
+        sums = ("pages", "labelled", "blocked")
+        branches = materialize(tree.groupBy(at).agg(F.count("*").alias("paths"), *[F.sum(c).alias(c) for c in sums]), "branches")
         siblings = branches.groupBy("host", "above").agg(
-            F.count("*").alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")]
+            F.count("*").alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in ("paths", "labelled", "blocked")]
         )
-        varies = (F.col("branches") > MANY_BRANCHES) & (F.col("all_pages") < FEW_PAGES * F.col("branches"))
+        varies = (F.col("branches") > MANY_BRANCHES) & (F.col("pages") < FEW_PAGES)
         share = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         alike = (F.col("labelled") == 0) | (F.abs(F.col("blocked") / F.col("labelled") - share) < DIFFERENT * error)
-        merged = (
-            branches.join(siblings, ["host", "above"]).where((F.col("branches") > 1) & (varies | alike))
-            .select("host", "above", "branch", F.lit(True).alias("merged"))
+        judged = branches.join(materialize(siblings, "siblings"), ["host", "above"]).select(
+            *at, ((F.col("branches") > 1) & (varies | alike)).alias("merged"), (F.col("all_paths") == 1).alias("alone")
         )
-        wild = F.transform("template", lambda s, i: F.when(F.col("merged") & (i == level - 1), "*").otherwise(s))
+        wild = F.transform("template", lambda s, i: F.when(i == level - 1, "*").otherwise(s))
+        # a path without others beside it has nothing to merge with further down
+        ended = F.col("alone") | (F.size("template") == level)
         tree = materialize(
-            tree.withColumns({"above": F.slice("template", 1, level - 1), "branch": F.get("template", F.lit(level - 1))})
-            .join(merged, ["host", "above", "branch"], "left")
-            .withColumn("template", F.when(F.col("merged"), wild).otherwise(F.col("template")))
-            .drop("above", "branch", "merged"),
+            tree.join(judged, at)
+            .withColumns({"template": F.when(F.col("merged"), wild).otherwise(F.col("template")), "ended": ended})
+            .drop("above", "branch", "merged", "alone"),
             "path-tree",
         )
-    return tree
+        settled = settled.unionByName(tree.where("ended").drop("ended"))
+        tree = tree.where("not ended").drop("ended")
+    return settled
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -106,10 +106,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     with the added names are replaced.
     """
     host, path = host_and_path("url")
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    # a segment with a digit is an id, a date or a page number
-    parts = F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    segments = F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts)
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     judged = pages.withColumns({"host": host, "path": path}).withColumns({"_rule": longest_rule(rules), "_segments": segments})
     blocked = (F.col("_rule.verdict") == "block").cast("long").alias("blocked")
     tree = path_templates(judged.select("host", F.col("_segments").alias("segments"), blocked))
@@ -117,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     labelled, all_blocked = tree.agg(F.sum("labelled"), F.sum("blocked")).first()
     prior = PRIOR_PAGES * (all_blocked / labelled if labelled else 0.0)
     share = (F.col("b") + prior) / (F.col("n") + PRIOR_PAGES)
-    rejected = templates.select("host", "template", (share >= REJECT_FROM).alias("_rejected"))
+    rejected = materialize(templates.select("host", "template", (share >= REJECT_FROM).alias("_rejected")), "templates")
     by_path = tree.select("host", F.col("segments").alias("_segments"), "template").join(rejected, ["host", "template"])
     verdict = F.coalesce("_rule.verdict", F.when(F.col("_rejected"), "block").otherwise("allow"))
     return (

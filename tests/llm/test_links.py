@@ -74,3 +74,13 @@ def test_templates_extend_labels_to_like_paths(spark):
     rules = (("block", "com/bad/1"), ("allow", "com/good/3"))
     got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
     assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow"}
+
+
+@pytest.mark.parametrize("bad, good", [("a/b/c/d/bad", "a/b/c/d/good"), ("a/b/c/d/e/f/g/bad/x", "a/b/c/d/e/f/g/good/x"), ("mp3", "win10")])
+def test_deep_branches_and_names_with_digits_have_their_own_verdict(spark, bad, good):
+    # made-up host: a rule blocks 40 pages of one branch, another allows 40 of the other; one page in each has no rule
+    rows = [(i, f"http://h.com/{bad}/{i}") for i in range(100, 140)] + [(1, f"http://h.com/{bad}/99")]
+    rows += [(i, f"http://h.com/{good}/{i}") for i in range(300, 340)] + [(2, f"http://h.com/{good}/99")]
+    rules = (("block", f"com/{bad}/1"), ("allow", f"com/{good}/3"))
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
+    assert {r.page_id: (r.verdict, r.template) for r in got} == {1: ("block", f"/{bad}/*"), 2: ("allow", f"/{good}/*")}
