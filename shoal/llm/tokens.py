@@ -15,11 +15,15 @@ from functools import lru_cache
 
 #: Distinct pieces kept by one Python worker; beyond it the cache starts anew.
 CACHED_PIECES = 1_000_000
+#: Longer pieces are encoded each time they occur, so that the cache stays small.
+LONGEST_CACHED = 200
 
 END_ID = (0).to_bytes(4, "little")
 #: Signs that form pre-tokens of their own behind a word; the apostrophe may start a contraction.
 _SIGNS = '.,;:!?#$%&*|<>()[]{}"/+=-_~@'
 _BEFORE_WORD = re.compile(r" (?=\S)")
+#: A lone line break between two non-space characters: a token border on both sides.
+_LONE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,14 +58,12 @@ class _Pieces(dict):
             return enc.encode(piece)
         elif (stem := piece.rstrip(_SIGNS)) != piece and stem.isalpha():
             ids = self[stem] + enc.after_nothing[piece[len(stem) :]]
-        elif "\n" in piece:
-            # a lone line break between two non-space characters is a token border on both sides
-            head, tail = piece.split("\n", 1)
-            if not head or not tail or head[-1].isspace() or tail[0].isspace():
-                return enc.encode(self.lead + piece)
-            return self[head] + enc.line_break + enc.after_nothing[tail]
+        elif len(lines := _LONE_BREAK.split(piece)) > 1:
+            ids = enc.line_break.join([self[lines[0]], *map(enc.after_nothing.__getitem__, lines[1:])])
         else:
             ids = enc.encode(self.lead + piece)
+        if len(piece) > LONGEST_CACHED:
+            return ids
         if len(self) >= enc.cached_pieces:
             self.clear()
         self[piece] = ids
@@ -69,15 +71,19 @@ class _Pieces(dict):
 
 
 class ByteLevelEncoder:
-    """Encodes texts to packed little-endian unsigned 32-bit ids."""
+    """Encodes texts to packed little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
+    The strings of special tokens become their tokens, or ordinary text with ``plain``.
+    """
+
+    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES, plain: bool = False):
         from tokenizers import Tokenizer
 
         self.cached_pieces = cached_pieces
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.vocab_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self.merge = self.tokenizer.model.tokenize
         self.line_break = self.encode("\n")
@@ -108,6 +114,6 @@ class ByteLevelEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, cached_pieces: int = CACHED_PIECES) -> ByteLevelEncoder:
+def encoder(path: str, cached_pieces: int = CACHED_PIECES, plain: bool = False) -> ByteLevelEncoder:
     """The encoder of a vocabulary file, loaded once per Python worker."""
-    return ByteLevelEncoder(path, cached_pieces)
+    return ByteLevelEncoder(path, cached_pieces, plain)

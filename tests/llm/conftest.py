@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 ODD_TEXTS = [
     None, "", " ", "\n\n", "one", "The  cat\n sat, on\tthe mat. ", "naïve café — ok", "<|endoftext|> x", "▁mark ▁",
     "a b c d e f g h i j\n" * 6, "word " * 3000, "x" * 5000, "same text twice over here", "same text twice over here",
+    "\n".join(["one", "two,"] * 50_000),
 ]
 
 
