@@ -10,32 +10,75 @@ only the domain's size does.
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoal.operators.ranking import with_positions
 
 
-def unpivot_wide(wide: DataFrame, id_col: str, drop: list[str], marker: str, value: str) -> DataFrame:
-    """Wide matrix to long rows, one per input row and marker column, nulls kept.
+@dataclass(frozen=True)
+class WideMatrix:
+    """A sample-by-marker matrix of any width: its header, and each row's cells as one array.
 
-    The named metadata columns must all be present; markers are every other column.
-    Each output row also carries ``marker_pos``, its column's 1-based position.
+    Neither the plan nor the schema grows with the number of markers.
     """
-    absent = [c for c in drop if c not in wide.columns]
-    if absent:
-        raise ValueError(f"wide matrix lacks columns {absent}")
-    names = {f"_c{i}": c for i, c in enumerate(wide.columns)}  # marker ids may differ only in letter case
-    markers = [(c, m) for c, m in names.items() if m != id_col and m not in drop]
-    if not markers:
-        raise ValueError("wide matrix has no marker columns")
-    cells = F.array(
-        *[
-            F.struct(F.lit(i + 1).alias("marker_pos"), F.lit(m).alias(marker), F.col(c).cast("string").alias(value))
-            for i, (c, m) in enumerate(markers)
-        ]
-    )
-    return wide.toDF(*names).select(F.col(f"_c{wide.columns.index(id_col)}").alias(id_col), F.inline(cells))
+
+    columns: list[str]
+    rows: DataFrame  # cells array<string>
+
+    @classmethod
+    def of(cls, wide: DataFrame | WideMatrix) -> WideMatrix:
+        """The matrix itself, or that of a table with one column for each marker."""
+        if isinstance(wide, cls):
+            return wide
+        names = [f"_c{i}" for i in range(len(wide.columns))]  # marker ids may differ only in letter case
+        return cls(wide.columns, wide.toDF(*names).select(F.array(*[F.col(c).cast("string") for c in names]).alias("cells")))
+
+    def distinct(self) -> WideMatrix:
+        return WideMatrix(self.columns, self.rows.distinct())
+
+    def table(self) -> DataFrame:
+        """One text column for each header field, for callers that need columns."""
+        return self.rows.select(*[F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(self.columns)])
+
+    def with_id(self, id_col: str, drop: list[str]) -> tuple[list[str], DataFrame]:
+        """The markers' names, and (``id_col``, ``cells``) with the markers' cells alone.
+
+        The id and the named metadata columns must all be present; markers are every other column.
+        """
+        absent = [c for c in [id_col, *drop] if c not in self.columns]
+        if absent:
+            raise ValueError(f"wide matrix lacks columns {absent}")
+        others = [i for i, c in enumerate(self.columns) if c == id_col or c in drop]
+        markers = [c for i, c in enumerate(self.columns) if i not in set(others)]
+        if not markers:
+            raise ValueError("wide matrix has no marker columns")
+        cells = F.filter("cells", lambda _, i: ~i.isin(others))
+        return markers, self.rows.select(F.get("cells", F.lit(self.columns.index(id_col))).alias(id_col), cells.alias("cells"))
+
+
+def unpivot_cells(rows: DataFrame, markers: list[str], marker: str, value: str) -> DataFrame:
+    """One row for each cell of ``rows``, nulls kept, in place of their array ``cells``.
+
+    Adds ``marker_pos``, the 1-based position in ``markers``, the name there and the cell's text.
+    A line that ends early lacks its last cells: they are null.
+    """
+    # one text for all names: a literal of its own for each would make the plan as wide as the panel
+    names = F.from_json(F.lit(json.dumps(markers)), "array<string>")
+    size = F.lit(len(markers))
+    filled = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.greatest(size - F.size("cells"), F.lit(0))))
+    kept = [c for c in rows.columns if c != "cells"]
+    cells = rows.select(*kept, F.posexplode(F.slice(filled, 1, size)).alias("_at", value))
+    return cells.select(*kept, (F.col("_at") + 1).alias("marker_pos"), F.get(names, F.col("_at")).alias(marker), value)
+
+
+def unpivot_wide(wide: DataFrame | WideMatrix, id_col: str, drop: list[str], marker: str, value: str) -> DataFrame:
+    """Wide matrix to long rows, one for each input row and marker, with its ``marker_pos``."""
+    markers, rows = WideMatrix.of(wide).with_id(id_col, drop)
+    return unpivot_cells(rows, markers, marker, value)
 
 
 def collapse_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -19,6 +19,7 @@ from shoal.functions.convert import STRICT, ConvertOptions
 from shoal.functions.missing import nullify_missing
 from shoal.operators.acceptance import Judgement, judge_files
 from shoal.operators.conform import NOT_NULL_FAULT, TYPE_FAULT, conform
+from shoal.operators.reshape import WideMatrix
 from shoal.plans import prepare
 from shoal.sources.delivered import BOOKKEEPING, normalized_lines, read_table
 from shoal.sources.raw_files import parse_files
@@ -221,14 +222,14 @@ def bind_by_name(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return batch.select(*BOOKKEEPING, *[F.col(c).alias(lookup[c.lower()]) for c in data_columns])
 
 
-def load_lab_matrix(wh: Warehouse, wide: DataFrame, long_file: str) -> LoadResult:
+def load_lab_matrix(wh: Warehouse, wide: DataFrame | WideMatrix, long_file: str) -> LoadResult:
     """Write a wide lab matrix as the long call file ``long_file`` and add its calls to the stored Genotypes.
 
     The matrix is one delivered file: it is stored whole beside the rows stored before,
     or not at all if a pair of fish and marker repeats in it or is already stored. Equal
     rows of the matrix count once.
     """
-    lines = materialize(prepare.long_order(wide.distinct()), "long-calls")
+    lines = materialize(prepare.long_order(WideMatrix.of(wide).distinct()), "long-calls")
     write_long_csv(lines.select("line_pos", *prepare.LONG_COLUMNS), "line_pos", long_file)
     delivered = lines.select(
         F.lit(long_file.rsplit("/", 1)[-1]).alias("file_name"), F.col("line_pos").alias("line_no"),

@@ -11,12 +11,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.missing import nullify_missing, nullify_missing_sql
 from shoal.operators.ranking import with_positions
-from shoal.operators.reshape import collapse_values, unpivot_wide
+from shoal.operators.reshape import WideMatrix, collapse_values, unpivot_cells, unpivot_wide
+from shoal.session import materialize
 from shoal.sources.delivered import distinct_lines
 from shoal.sources.sinks import write_long_csv
 
@@ -25,26 +26,40 @@ WIDE_METADATA = ["area", "oName", "pop"]
 LONG_COLUMNS = ["Sample_id", "Marker_id", "Gt"]
 
 
-def long_rows(wide: DataFrame) -> DataFrame:
+def long_rows(wide: DataFrame | WideMatrix) -> DataFrame:
     """Long rows with the marker column's position: Sample_id, marker_pos, Marker_id, Gt."""
     return unpivot_wide(wide, WIDE_ID, WIDE_METADATA, "Marker_id", "Gt").withColumnRenamed(WIDE_ID, "Sample_id")
 
 
-def prepare_long_calls(wide: DataFrame) -> DataFrame:
+def prepare_long_calls(wide: DataFrame | WideMatrix) -> DataFrame:
     """Sample_id, Marker_id, Gt: one row per matrix row and marker column."""
     return long_rows(wide).select(*LONG_COLUMNS)
 
 
-def long_order(wide: DataFrame) -> DataFrame:
-    """Long rows with marker_pos and line_pos (marker position, then Sample_id, then Gt, nulls first)."""
-    rows = long_rows(wide)
-    order = [F.col("marker_pos"), F.col("Sample_id").asc_nulls_first(), F.col("Gt").asc_nulls_first()]
-    return with_positions(rows, order, name="line_pos").select(
-        *LONG_COLUMNS, F.col("marker_pos").cast("int"), F.col("line_pos").cast("long")
+def long_order(wide: DataFrame | WideMatrix) -> DataFrame:
+    """Long rows with marker_pos and line_pos (marker position, then Sample_id, then Gt, nulls first).
+
+    Every marker has the same samples, so a line's position follows from those of its marker
+    and its sample: only the samples are sorted, not the cells. The calls of a sample that
+    the matrix holds several times are ordered among themselves.
+    """
+    markers, rows = WideMatrix.of(wide).with_id(WIDE_ID, WIDE_METADATA)
+    rows = rows.withColumnRenamed(WIDE_ID, "Sample_id")
+    ranked = with_positions(rows.select("Sample_id"), [F.col("Sample_id").asc_nulls_first()])
+    places = materialize(
+        ranked.groupBy(F.col("Sample_id").alias("_id")).agg(F.min("position").alias("_first"), F.count("*").alias("_copies")),
+        "sample-places",
     )
+    samples = places.agg(F.sum("_copies")).first()[0] or 0
+    placed = rows.join(places, F.col("Sample_id").eqNullSafe(F.col("_id"))).drop("_id")
+    single, repeated = (unpivot_cells(placed.where(c), markers, "Marker_id", "Gt") for c in ("_copies = 1", "_copies > 1"))
+    among = Window.partitionBy("marker_pos", "Sample_id").orderBy(F.col("Gt").asc_nulls_first())
+    cells = single.withColumn("_nth", F.lit(1)).unionByName(repeated.withColumn("_nth", F.row_number().over(among)))
+    line = (F.col("marker_pos") - 1).cast("long") * samples + F.col("_first") + F.col("_nth") - 1
+    return cells.select(*LONG_COLUMNS, F.col("marker_pos").cast("int"), line.alias("line_pos"))
 
 
-def write_long_calls(wide: DataFrame, target: str) -> str:
+def write_long_calls(wide: DataFrame | WideMatrix, target: str) -> str:
     """Write the long file: header Sample_id;Marker_id;Gt, quoted text, NA for missing, in line order."""
     ordered = long_order(wide).select("line_pos", *LONG_COLUMNS)
     return write_long_csv(ordered, "line_pos", target)

@@ -2,8 +2,8 @@
 
 Herring files are Latin-1, salmon files UTF-8. Files bind to columns by their
 own header, not by position, since field files list columns in any order.
-Each file is parsed whole by one task (quoted fields may hold line breaks), and
-every data row keeps its file name and 1-based line number.
+A large file is read by many tasks, though quoted fields may hold line breaks (see
+``sources.records``). Every data row keeps its file name and 1-based record number.
 
 A UTF-8 scan first checks the raw bytes of every file and fails on any invalid
 sequence, instead of reading replacement characters.
@@ -11,13 +11,13 @@ sequence, instead of reading replacement characters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.operators.reshape import WideMatrix
+from shoal.sources.records import UTF8, file_lines, numbered_records, split_fields
+
 LATIN1 = "ISO-8859-1"
-UTF8 = "UTF-8"
-#: Spark's CSV parser stops at 20,480 columns by default; lab panels can be wider. A wider line fails.
-WIDE_MAX_COLUMNS = 1_000_000
 
 
 class InvalidEncodingError(ValueError):
@@ -37,12 +37,6 @@ def check_utf8(spark: SparkSession, path: str) -> None:
         raise InvalidEncodingError(f"invalid UTF-8 in {bad[0]['file']}")
 
 
-def _file_name() -> Column:
-    """The plain name of the file that a row comes from; in its address, other characters than '+' are encoded."""
-    address = F.regexp_extract(F.input_file_name(), r"([^/]+)\z", 1)
-    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-
-
 def scan_delimited(
     spark: SparkSession, path: str, columns: list[str], encoding: str = UTF8, sep: str = ";"
 ) -> DataFrame:
@@ -51,59 +45,33 @@ def scan_delimited(
     An empty field reads as null; a header column that is not requested is ignored
     and a requested column absent from a file's header is null.
     """
-    if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
-        check_utf8(spark, path)
-    reader = (
-        spark.read.option("sep", sep)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("maxColumns", WIDE_MAX_COLUMNS)
-    )
-    # the widest line bounds the fields of every file; a reader without a schema takes one file's width for all
-    marks = F.length("value") - F.length(F.replace("value", F.lit(sep), F.lit("")))
-    widest = spark.read.option("encoding", encoding).text(path).agg(F.max(marks)).first()[0]
-    raw = reader.schema(", ".join(f"_c{i} STRING" for i in range((widest or 0) + 1))).csv(path)
-    fields = F.array(*[F.col(c) for c in raw.columns])
-    rows = raw.select(
-        _file_name().alias("file_name"),
-        F.monotonically_increasing_id().alias("_row"),
-        fields.alias("_fields"),
-    )
-    # files are parsed whole, so each file's rows are consecutive ids within one task
-    first = rows.groupBy("file_name").agg(F.min("_row").alias("_first"))
-    numbered = rows.join(first, "file_name").withColumn("line_no", (F.col("_row") - F.col("_first")).cast("int"))
-    headers = numbered.where(F.col("line_no") == 0).select("file_name", F.col("_fields").alias("_header"))
-    data = numbered.where(F.col("line_no") > 0).join(headers, "file_name")
-    named = F.filter(F.arrays_zip("_header", "_fields"), lambda x: x["_header"].isNotNull())
-    bound = F.map_from_entries(named)
+    rows = _records(spark, path, encoding, sep)
+    headers = rows.where("record_no = 0").select("file_name", F.col("fields").alias("header"))
+    data = rows.where("record_no > 0").join(headers, "file_name")
     return data.select(
-        "file_name", "line_no", *[F.try_element_at(bound, F.lit(c)).alias(c) for c in columns]
+        "file_name", F.col("record_no").alias("line_no"),
+        *[F.nullif(F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1), F.lit("")).alias(c) for c in columns],
     )
 
 
-def scan_wide_matrix(spark: SparkSession, path: str, sep: str = ";", encoding: str = UTF8) -> DataFrame:
-    """Read a headed sample-by-marker lab matrix: one text column per header field.
+def scan_wide_matrix(spark: SparkSession, path: str, sep: str = ";", encoding: str = UTF8) -> WideMatrix:
+    """Read a headed sample-by-marker lab matrix of any width, each line's cells as one array.
 
-    Column names are the header's, also where two differ only in letter case; address such
-    columns by position (``unpivot_wide`` does). Cells stay verbatim text ('NA' included);
-    only an empty field reads as null. Files under ``path`` share one header.
+    Column names are the header's, also where two differ only in letter case. Cells stay
+    verbatim text ('NA' included); only an empty field reads as null. Files under ``path``
+    share one header.
     """
+    rows = _records(spark, path, encoding, sep)
+    header = rows.where("record_no = 0").select("fields").first()
+    cells = F.transform("fields", lambda x: F.nullif(x, F.lit("")))
+    return WideMatrix(header["fields"] if header else [], rows.where("record_no > 0").select(cells.alias("cells")))
+
+
+def _records(spark: SparkSession, path: str, encoding: str, sep: str) -> DataFrame:
+    """(``file_name``, ``record_no``, ``fields``); reading a file whose last quoted field is not closed fails."""
     if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
         check_utf8(spark, path)
-    reader = (
-        spark.read.option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("maxColumns", WIDE_MAX_COLUMNS)
-    )
-    header = reader.csv(path).first()
-    if header is None:
-        return spark.createDataFrame([], "")
-    columns = [f"_c{i}" for i in range(len(header))]
-    cells = reader.option("header", True).schema(", ".join(f"{c} STRING" for c in columns)).csv(path)
-    return cells.toDF(*[name or c for name, c in zip(header, columns)])
+        encoding = UTF8
+    found = numbered_records(file_lines(spark, path, encoding), ["file_name"])
+    closed = F.when(F.col("unclosed"), F.raise_error(F.concat(F.lit("a quoted field is not closed in "), "file_name")))
+    return found.select("file_name", "record_no", split_fields(F.coalesce(closed.cast("string"), "record"), sep).alias("fields"))

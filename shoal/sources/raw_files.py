@@ -1,31 +1,24 @@
 """Whole delivered files as raw bytes, parsed to lines of the declared table each is meant for.
 
-A file is one row, so it is parsed by one task and must fit in its memory. Records follow
-the usual rules of ';'-separated text: a quoted field may hold ';', doubled quotes and
-line breaks; an empty line is no record.
+Records follow the usual rules of ';'-separated text: a quoted field may hold ';', doubled
+quotes and line breaks; an empty line is no record. A file's lines are spread over tasks
+before they are parsed (see ``sources.records``).
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.session import default_partitions
+from shoal.session import materialize
+from shoal.sources.records import content_lines, numbered_records, split_fields
 from shoal.specs import DATASETS
 
 #: Why a file is refused before its lines are judged.
-UNDECLARED, ENCODING, HEADER, FIELDS = "undeclared_table", "encoding", "header", "too_many_fields"
-LINES_SCHEMA = (
-    "dataset string, target string, file_name string, received long, refused string, line_no int, "
-    "fields map<string,string>"
-)
-_ROWS_OUT = 10_000
+UNDECLARED, ENCODING, HEADER, FIELDS, QUOTES = "undeclared_table", "encoding", "header", "too_many_fields", "open_quote"
+_FILE = ["dataset", "target", "file_name"]
 
 
 def raw_files(spark: SparkSession, path: str, dataset: str, target: str) -> DataFrame:
@@ -37,28 +30,10 @@ def raw_files(spark: SparkSession, path: str, dataset: str, target: str) -> Data
     )
 
 
-def read_records(content: bytes, dataset: str, target: str) -> tuple[str | None, Iterator[list[tuple]]]:
-    """Why the file is refused, or None and its records as (declared column, text) pairs."""
-    declared = DATASETS.get(dataset)
-    if declared is None or target not in declared.table_names:
-        return UNDECLARED, iter(())
-    try:
-        text = content.decode(declared.encoding)
-    except UnicodeDecodeError:
-        return ENCODING, iter(())
-    csv.field_size_limit(2**31 - 1)
-
-    def records() -> Iterator[list[str]]:
-        return filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
-
-    columns = declared.table(target).column_names
-    header = [name.lower() for name in next(records(), [])]
-    if not header or len(set(header)) < len(header) or not set(header) <= {c.lower() for c in columns}:
-        return HEADER, iter(())
-    if any(len(record) > len(header) for record in records()):
-        return FIELDS, iter(())
-    places = [(c, header.index(c.lower()) if c.lower() in header else len(header)) for c in columns]
-    return None, ([(c, r[i] if i < len(r) else None) for c, i in places] for r in islice(records(), 1, None))
+def _declared_tables(spark: SparkSession) -> DataFrame:
+    """(``dataset``, ``target``, ``declared``, ``utf8``): the columns of every declared table."""
+    tables = [(d.name, t.name, t.column_names, d.encoding == "utf-8") for d in DATASETS.values() for t in d.tables]
+    return spark.createDataFrame(tables, "dataset string, target string, declared array<string>, utf8 boolean")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -69,25 +44,38 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``file_name``, ``received_at``, ``refused``, ``line_no`` (from 1) and ``fields`` (every
     declared column to its text). A refused file has one row, with its reason and no line.
     """
-    kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.map_(pa.string(), pa.string())]
-    names = [c.split()[0] for c in LINES_SCHEMA.split(", ")]
-
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names=names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                dataset, target, file_name, received, content = (c[i].as_py() for c in batch.columns)
-                refused, records = read_records(content, dataset, target)
-                about = (dataset, target, file_name, received, refused)
-                if refused:
-                    yield batch_of([(*about, None, None)])
-                lines = ((*about, n, record) for n, record in enumerate(records, 1))
-                while rows := list(islice(lines, _ROWS_OUT)):
-                    yield batch_of(rows)
-
-    spread = files.repartition(default_partitions(files.sparkSession), "file_name")
-    received = F.unix_micros("received_at").alias("received")
-    lines = spread.select("dataset", "target", "file_name", received, "content").mapInArrow(run, LINES_SCHEMA)
-    return lines.withColumn("received", F.timestamp_micros("received")).withColumnRenamed("received", "received_at")
+    declared = _declared_tables(files.sparkSession)
+    known = files.join(F.broadcast(declared), ["dataset", "target"], "left")
+    # contents may be large: they are read once for their lines, and once for faults of the whole file
+    unreadable = F.when(F.col("declared").isNull(), F.lit(UNDECLARED)).when(
+        F.col("utf8") & ~F.is_valid_utf8(F.col("content").cast("string")), F.lit(ENCODING)
+    )
+    text = F.when(F.col("utf8"), F.col("content").cast("string")).otherwise(F.decode("content", "ISO-8859-1"))
+    texts = known.where(unreadable.isNull()).select(*_FILE, text.alias("text"))
+    records = numbered_records(content_lines(texts, _FILE), _FILE)
+    records = materialize(records.select(*_FILE, "record_no", "unclosed", split_fields(F.col("record")).alias("values")), "file-records")
+
+    # one row for each file
+    lower = F.transform("values", lambda x: F.lower(x))
+    heads = records.groupBy(*_FILE).agg(
+        F.max(F.when(F.col("record_no") == 0, lower)).alias("header"), F.max("unclosed").alias("unclosed"),
+        F.max(F.size("values")).alias("widest"),
+    )
+    about = known.select(*_FILE, "received_at", "declared", unreadable.alias("unreadable")).join(heads, _FILE, "left")
+    names = F.transform("declared", lambda c: F.lower(c))
+    bound = F.size(F.array_distinct("header")) == F.size("header")
+    bound &= F.size(F.array_except("header", names)) == 0
+    faults: list[tuple[Column, str]] = [
+        (F.col("header").isNull() | ~bound, HEADER), (F.col("unclosed"), QUOTES), (F.col("widest") > F.size("header"), FIELDS)
+    ]
+    refused = F.coalesce("unreadable", reduce(lambda found, f: found.when(*f), faults[1:], F.when(*faults[0])))
+    about = materialize(about.withColumn("refused", refused), "file-heads")
+
+    def value(column: Column) -> Column:
+        return F.get("values", F.array_position("header", F.lower(column)).cast("int") - 1)
+
+    fields = F.map_from_arrays("declared", F.transform("declared", value))
+    lines = records.where("record_no > 0").join(about.where("refused is null"), _FILE)
+    return lines.select(*_FILE, "received_at", "refused", F.col("record_no").alias("line_no"), fields.alias("fields")).unionByName(
+        about.where("refused is not null").select(*_FILE, "received_at", "refused"), allowMissingColumns=True
+    )
