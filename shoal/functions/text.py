@@ -18,3 +18,8 @@ def quote_field(c: Column) -> Column:
 def always_quote(c: Column) -> Column:
     """The field in double quotes with inner quotes doubled."""
     return F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def plain_path(address: Column) -> Column:
+    """A file's path or name as Spark's file metadata gives it, without percent-encoding."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))

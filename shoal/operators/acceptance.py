@@ -187,9 +187,11 @@ def judge_files(
 ) -> Judgement:
     """Judge every file of ``conformed`` (output of ``conform``) in arrival order.
 
-    ``stored_keys`` (KEY, stored_file) holds keys stored before all of these
-    files, as when a stream judges a new batch against the table it appends to.
+    ``stored_keys`` (KEY) holds keys stored before all of these files, as when a
+    batch is added to a filled table; no file is named for them.
     """
+    if stored_keys is not None:
+        stored_keys = materialize(stored_keys, "stored-keys")
     files = conformed.groupBy("file_name", "received_at").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max(TYPE_FAULT).alias("_any_type"),
@@ -212,7 +214,7 @@ def judge_files(
     initial = files.where(in_file_fault).select(ORDER, F.lit(REJECTED).alias("state"))
     if stored_keys is not None:
         # keys already in the table: a batch file holding one of them can never be stored
-        blocked = entries.join(stored_keys.select(*KEY), KEY, "left_semi").select(ORDER).distinct()
+        blocked = entries.join(stored_keys, KEY, "left_semi").select(ORDER).distinct()
         initial = initial.unionByName(blocked.select(ORDER, F.lit(REJECTED).alias("state"))).distinct()
 
     # A key's signature is a 128-bit hash of the set of files holding it, combined map-side:
@@ -236,8 +238,8 @@ def judge_files(
     )
     if stored_keys is not None:
         conflicts = conflicts.unionByName(
-            entries.join(stored_keys.select(*KEY, "stored_file"), KEY).select(
-                "file_name", "line_no", *KEY, "stored_file"
+            entries.join(stored_keys, KEY, "left_semi").select(
+                "file_name", "line_no", *KEY, F.lit(None).cast("string").alias("stored_file")
             )
         )
     stored_conflict_files = conflicts.select("file_name").distinct().withColumn("_stored", F.lit(True))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shoal.functions.convert import STRICT, ConvertOptions
 from shoal.functions.missing import nullify_missing
-from shoal.operators.acceptance import Judgement, judge_files
-from shoal.operators.conform import NOT_NULL_FAULT, TYPE_FAULT, conform
+from shoal.operators.acceptance import Judgement, judge_files, key_entries
+from shoal.operators.conform import conform
 from shoal.operators.reshape import WideMatrix
 from shoal.plans import prepare
 from shoal.sources.delivered import BOOKKEEPING, normalized_lines, read_table
@@ -48,30 +48,6 @@ class LoadResult:
         )
 
 
-#: File name and landing time under which stored rows are judged: before every delivered file.
-STORED_FILE, STORED_AT = "", "0001-01-01 00:00:00"
-
-
-def with_stored_rows(staged: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """Staged lines and the stored rows, as lines of one file that landed before all others.
-
-    A table with one key, such as the calls, contributes only rows whose key the batch holds.
-    """
-    if len(spec.keys) == 1:
-        key = list(spec.keys[0])
-        stored = stored.join(staged.select(*key).distinct(), key, "left_semi")
-    kinds = dict(staged.dtypes)
-    bookkeeping = {
-        "file_name": F.lit(STORED_FILE),
-        "line_no": F.monotonically_increasing_id(),
-        "received_at": F.lit(STORED_AT).cast(kinds["received_at"]),
-        TYPE_FAULT: F.lit(False),
-        NOT_NULL_FAULT: F.lit(False),
-    }
-    lines = staged.withColumn("line_no", F.col("line_no").cast("long"))
-    return lines.unionByName(stored.select(*spec.column_names).withColumns(bookkeeping))
-
-
 def judge_delivery(
     wh: Warehouse, dataset: DatasetSpec, target: str, delivered: DataFrame, options: ConvertOptions = STRICT,
     beside_stored: bool = False, name: str | None = None,
@@ -82,17 +58,18 @@ def judge_delivery(
     """
     spec = dataset.table(target)
     lines = normalized_lines(delivered, spec.column_names)
-    staged = judged_lines = materialize(conform(lines, spec, options), "conformed-lines")
-    if beside_stored and not (stored := wh.read(dataset.name, target)).isEmpty():
-        judged_lines = materialize(with_stored_rows(staged, stored, spec), "lines-and-stored-rows")
-    judged: Judgement = judge_files(judged_lines, spec.keys)
-    delivered_file = F.col("file_name") != STORED_FILE
+    staged = materialize(conform(lines, spec, options), "conformed-lines")
+    stored_keys = None
+    if beside_stored and not wh.read(dataset.name, target).isEmpty():
+        filters = wh.key_filters(dataset.name, spec)
+        stored_keys = filters.stored_keys(wh.batches(dataset.name, target), key_entries(staged, spec.keys))
+    judged: Judgement = judge_files(staged, spec.keys, stored_keys)
     return LoadResult(
         table_name=target,
         delivered=name or target,
-        files=materialize(judged.files.where(delivered_file), "file-outcomes"),
-        line_faults=judged.line_faults.where(delivered_file),
-        conflicts=judged.conflicts.where(delivered_file),
+        files=materialize(judged.files, "file-outcomes"),
+        line_faults=judged.line_faults,
+        conflicts=judged.conflicts,
         staged=staged,
     )
 
@@ -100,9 +77,9 @@ def judge_delivery(
 def store_accepted(wh: Warehouse, dataset: DatasetSpec, result: LoadResult, recreate: bool) -> LoadResult:
     """Store the lines of every accepted file in one write job, in place of the table's rows or beside them."""
     accepted = result.files.where("accepted").select("file_name")
-    columns = dataset.table(result.table_name).column_names
-    rows = result.staged.join(accepted, "file_name", "left_semi").select(*columns)
-    (wh.overwrite if recreate else wh.append)(dataset.name, result.table_name, rows)
+    spec = dataset.table(result.table_name)
+    rows = result.staged.join(accepted, "file_name", "left_semi").select(*spec.column_names)
+    (wh.overwrite if recreate else wh.append)(dataset.name, result.table_name, rows, cluster_by=spec.keys[0][0])
     return replace(result, stored=wh.read(dataset.name, result.table_name))
 
 
@@ -131,7 +108,7 @@ def load_files(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Load raw files (see ``sources.raw_files``) into the declared tables they are meant for.
 
     The tables must exist; their rows stay, and a file that repeats a stored key is
-    rejected whole. Every refused or rejected file is written with its reason to the
+    rejected whole. Every refused or rejected file is added with its reason to the
     table ``Refused_files``. Returns one row for each stored line: ``dataset``, ``target``,
     ``file_name``, ``line_no`` and ``fields``, each declared column's text, null if missing.
     """
@@ -150,7 +127,7 @@ def load_files(wh: Warehouse, files: DataFrame) -> DataFrame:
     with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
         outcomes = reduce(DataFrame.unionByName, pool.map(lambda t: load(*t), targets), refused)
     rejected = outcomes.where("reason is not null")
-    wh.overwrite("deliveries", "Refused_files", rejected)
+    (wh.append if wh.exists("deliveries", "Refused_files") else wh.overwrite)("deliveries", "Refused_files", rejected)
     stored = lines.join(rejected, ["dataset", "target", "file_name"], "left_anti")
     present = F.transform_values("fields", lambda _, text: nullify_missing(text))
     return stored.select("dataset", "target", "file_name", "line_no", present.alias("fields"))

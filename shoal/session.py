@@ -26,6 +26,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, wherever the cluster keeps it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write job has ended."""
+    found, fs = hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(found) or [])
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Shuffle partition count of the session, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -41,6 +53,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/shoal-scratch/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    folder, fs = hadoop_path(spark, path)
+    fs.deleteOnExit(folder)
     return spark.read.parquet(path)

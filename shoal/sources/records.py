@@ -17,6 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoal.functions.text import plain_path
 from shoal.session import materialize
 
 UTF8 = "UTF-8"
@@ -32,10 +33,8 @@ def file_lines(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFram
     text = F.col("value")
     if encoding.upper() != UTF8:
         text = F.decode(text.cast("binary"), encoding)
-    # file names come percent-encoded, apart from '+'
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return spark.read.option("lineSep", "\n").text(path).select(
-        name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        plain_path(F.col("_metadata.file_name")).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"), text.alias("text"),
     )
 

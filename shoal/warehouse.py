@@ -1,7 +1,8 @@
 """Stored tables of a dataset, kept as Parquet folders under one root.
 
 Each declared table lives at ``<root>/<dataset>/<Table>``, in a folder for each version
-of it. The newest complete version is the table; replacing a table writes a new version,
+of it, and a version in a folder for each batch that was added. The complete batches of the
+newest version are the table. Replacing a table writes a new version,
 so results that read an earlier one stay readable until the application ends. Refreshing
 a dataset recreates its tables empty with their declared schemas; loads append
 whole accepted batches in one write job each. ``register_views`` exposes the
@@ -18,14 +19,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoal.session import shared_dir
+from shoal.operators.key_filters import KeyFilters
+from shoal.session import complete_folders, hadoop_path, shared_dir
 from shoal.specs import DatasetSpec, TableSpec
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """A path and its file system, wherever the cluster keeps it."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+#: Folders of a version that hold its rows.
+BATCH = "batch"
 
 
 class Warehouse:
@@ -46,9 +46,9 @@ class Warehouse:
         return cls(spark, f"{shared_dir(spark)}/shoal-{name}-{spark.sparkContext.applicationId}")
 
     def _versions(self, dataset: str, table: str) -> list[str]:
-        """Names of the table's complete versions, oldest first."""
-        folder, fs = hadoop_path(self.spark, f"{self.root}/{dataset}/{table}/version-*/_SUCCESS")
-        return sorted(s.getPath().getParent().getName() for s in fs.globStatus(folder) or [])
+        """Names of the table's versions that hold a complete batch, oldest first."""
+        found, fs = hadoop_path(self.spark, f"{self.root}/{dataset}/{table}/version-*/{BATCH}-*/_SUCCESS")
+        return sorted({s.getPath().getParent().getParent().getName() for s in fs.globStatus(found) or []})
 
     def path(self, dataset: str, table: str) -> str:
         """The folder of the table's newest version; of its first one, if there is none yet."""
@@ -74,18 +74,28 @@ class Warehouse:
             list(pool.map(lambda spec: self.create_empty(dataset.name, spec), dataset.tables))
         return dataset.table_names
 
-    def append(self, dataset: str, table: str, rows: DataFrame) -> None:
-        """Append a whole batch in one write job; the table no longer equals what one load read."""
+    def append(self, dataset: str, table: str, rows: DataFrame, cluster_by: str | None = None) -> None:
+        """Add ``rows`` as a batch of their own; the table no longer equals what one load read.
+
+        The batch counts from the moment its write job is complete: one that breaks off
+        leaves the table as it was. Rows with equal ``cluster_by`` lie in the same files.
+        """
         if self.provenance(dataset, table):
             self.write_provenance(dataset, table, "")
-        rows.write.mode("append").parquet(self.path(dataset, table))
+        self._write_batch(self.path(dataset, table), rows, cluster_by)
+
+    @staticmethod
+    def _write_batch(version: str, rows: DataFrame, cluster_by: str | None) -> None:
+        if cluster_by:
+            rows = rows.hint("rebalance", cluster_by)
+        rows.write.parquet(f"{version}/{BATCH}-{uuid.uuid4().hex}")
 
-    def overwrite(self, dataset: str, table: str, rows: DataFrame) -> None:
+    def overwrite(self, dataset: str, table: str, rows: DataFrame, cluster_by: str | None = None) -> None:
         """Write the table's next version; ``rows`` may read the present one."""
         versions = self._versions(dataset, table)
         number = int(versions[-1].split("-")[1]) + 1 if versions else 1
         path = f"{self.root}/{dataset}/{table}/version-{number:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        self._write_batch(path, rows, cluster_by)
         self._written.add(path)
         for old in versions:
             if (earlier := f"{self.root}/{dataset}/{table}/{old}") in self._written:
@@ -95,8 +105,16 @@ class Warehouse:
     def exists(self, dataset: str, table: str) -> bool:
         return bool(self._versions(dataset, table))
 
+    def batches(self, dataset: str, table: str) -> list[str]:
+        """Folders of the table's complete batches."""
+        return complete_folders(self.spark, f"{self.path(dataset, table)}/{BATCH}-*")
+
     def read(self, dataset: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(dataset, table))
+        return self.spark.read.parquet(*self.batches(dataset, table))
+
+    def key_filters(self, dataset: str, spec: TableSpec) -> KeyFilters:
+        """Filters that tell which files of the table's newest version may hold a key."""
+        return KeyFilters(self.spark, f"{self.path(dataset, spec.name)}/key-filters", spec.keys)
 
     def stage(self, dataset: str, name: str, rows: DataFrame) -> DataFrame:
         """Materialise rows once and return them read back, cutting their lineage."""
