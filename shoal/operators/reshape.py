@@ -115,13 +115,17 @@ def domain_positions(rows: DataFrame, marker: str, sample: str) -> DataFrame:
     return with_positions(per_marker, [F.col(marker)]).withColumn("position", F.col("position").cast("int"))
 
 
-def positional_entries(rows: DataFrame, index: list[str], domain: DataFrame, marker: str, value: Column) -> DataFrame:
+def positional_entries(
+    rows: DataFrame, index: list[str], domain: DataFrame, marker: str, value: Column, with_domain: list[str] | None = None
+) -> DataFrame:
     """Per index, its (position, value) entries sorted by domain position.
 
+    The index may have columns of the domain, which ``with_domain`` names.
+
     The domain join is left to the planner: a small domain is broadcast after
     AQE has measured it, a large one is shuffled.
     """
-    joined = rows.join(domain.select(marker, "position"), marker)
+    joined = rows.join(domain.select(marker, "position", *(with_domain or [])), marker)
     return joined.groupBy(*index).agg(
         F.sort_array(F.collect_list(F.struct(F.col("position").alias("p"), value.alias("v")))).alias("_entries")
     )
@@ -153,10 +157,8 @@ def dense_array(entries: Column, size: int, element_type: str) -> Column:
     return F.concat(F.flatten(gaps), F.array_repeat(F.lit(None).cast(element_type), (F.lit(size) - last).cast("int")))
 
 
-def dense_line(entries: Column, size: int, sep: str = ";") -> Column:
+def dense_line(entries: Column, size: Column, sep: str = ";") -> Column:
     """The entries' text values joined by ``sep`` over ``size`` columns, empty in the gaps."""
-    if size <= 0:
-        return F.lit("")
     pieces = F.zip_with(
         entries,
         _previous_positions(entries),
@@ -166,7 +168,4 @@ def dense_line(entries: Column, size: int, sep: str = ";") -> Column:
         ),
     )
     last = F.coalesce(F.try_element_at(entries, F.lit(-1))["p"], F.lit(0))
-    head = F.when(F.size(entries) == 0, F.repeat(F.lit(sep), F.lit(size - 1))).otherwise(
-        F.concat(F.array_join(pieces, ""), F.repeat(F.lit(sep), (F.lit(size) - last).cast("int")))
-    )
-    return head
+    return F.concat(F.array_join(pieces, ""), F.repeat(F.lit(sep), (size - last).cast("int")))

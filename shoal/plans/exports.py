@@ -11,16 +11,19 @@ with a header, lines in code-point order of the index.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.text import quote_field
 from shoal.operators.ranking import with_positions
 from shoal.operators.reshape import dense_array, dense_line, domain_positions, positional_entries, to_map
+from shoal.session import materialize
 from shoal.sources.sinks import write_single_text_file
 
+#: Markers in a tile of the matrix.
+TILE_MARKERS = 10_000
+
 
 @dataclass(frozen=True)
 class MatrixSpec:
@@ -50,9 +53,19 @@ def export_rows(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFram
     return call_rows(calls, samples, m).dropna(subset=[m.short_id, m.group, m.marker])
 
 
+def exported_rows(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFrame:
+    """The export's rows, joined once and written, for all that is made of them."""
+    return materialize(export_rows(calls, samples, m), "exported-rows")
+
+
 def matrix(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFrame:
     """One row per exported sample: the index and a map from marker to call."""
-    return to_map(export_rows(calls, samples, m), m.index, m.marker, m.value)
+    return matrix_of(export_rows(calls, samples, m), m)
+
+
+def matrix_of(rows: DataFrame, m: MatrixSpec) -> DataFrame:
+    """The matrix of rows that are joined already."""
+    return to_map(rows, m.index, m.marker, m.value)
 
 
 def marker_domain(calls: DataFrame, samples: DataFrame, m: MatrixSpec, name: str) -> DataFrame:
@@ -70,30 +83,41 @@ def matrix_order(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFra
 
 
 def matrix_lines(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFrame:
-    """The matrix file as text lines: position 0 is the header, then one line per sample.
+    """The matrix file as text lines: position 0 is the header, then one line per sample."""
+    return lines_of(exported_rows(calls, samples, m), m)
 
-    Only the domain size reaches the driver. Each sample's sorted entries are
-    rendered in one pass, gaps becoming empty cells, and lines are positioned by
-    a distributed ranking of the index.
+
+def lines_of(rows: DataFrame, m: MatrixSpec, tile: int = TILE_MARKERS) -> DataFrame:
+    """The matrix file's lines from rows that are joined already and written.
+
+    Calls are gathered in tiles of one sample and ``tile`` markers, so no task gathers all
+    calls of a very wide panel. Each tile is rendered to text, gaps becoming empty cells, and
+    a sample's tiles make up its line. Only the domain's size reaches the driver.
     """
-    rows = export_rows(calls, samples, m)
-    domain = domain_positions(rows, m.marker, m.sample)
+    domain = materialize(domain_positions(rows, m.marker, m.sample), "marker-domain")
     size = domain.count()
-    value_text = F.col(m.value).cast("string")
-    entries = positional_entries(rows, m.index, domain, m.marker, quote_field(value_text))
+    at = F.col("position") - 1
+    tiles = domain.withColumns({"_tile": F.floor(at / tile).cast("int") + 1, "position": (at % tile + 1).cast("int")})
+    cells = positional_entries(rows, [*m.index, "_tile"], tiles, m.marker, quote_field(F.col(m.value).cast("string")), ["_tile"])
+    # a tile's width; the last one may be narrower
+    width = F.least(F.lit(tile), size - (F.col("_tile") - 1) * tile)
+    texts = cells.select(*m.index, F.struct(F.col("_tile").alias("p"), dense_line(F.col("_entries"), width).alias("v")).alias("_text"))
+    count = -(-size // tile)
+    gathered = texts.groupBy(*m.index).agg(F.sort_array(F.collect_list("_text")).alias("_texts"))
+
+    def filled(text: Column, i: Column) -> Column:
+        return F.coalesce(text, F.repeat(F.lit(";"), (F.least(F.lit(tile), size - i * tile) - 1).cast("int")))
+
     index_text = [F.coalesce(quote_field(F.col(c)), F.lit("")) for c in m.index]
-    parts = [*index_text, dense_line(F.col("_entries"), size)] if size else index_text
-    body = entries.select(*m.index, F.concat_ws(";", *parts).alias("line"))
+    calls_text = F.array_join(F.transform(dense_array(F.col("_texts"), count, "string"), filled), ";")
+    body = gathered.select(*m.index, F.concat_ws(";", *index_text, calls_text).alias("line"))
     body = with_positions(body, [F.col(c) for c in m.index]).select("position", "line")
     header_names = F.transform(
         F.sort_array(F.collect_list(F.struct(F.col("position"), quote_field(F.col(m.marker)).alias("t")))),
         lambda x: x["t"],
     )
-    if size:
-        header = domain.agg(F.concat_ws(";", *[F.lit(c) for c in m.index], F.array_join(header_names, ";")).alias("line"))
-    else:
-        header = domain.sparkSession.range(1).select(F.lit(";".join(m.index)).alias("line"))
-    return reduce(DataFrame.unionByName, [header.select(F.lit(0).cast("long").alias("position"), "line"), body])
+    header = domain.agg(F.concat_ws(";", F.lit(";".join(m.index)), F.when(F.count("*") > 0, F.array_join(header_names, ";"))).alias("line"))
+    return header.select(F.lit(0).cast("long").alias("position"), "line").unionByName(body)
 
 
 def genotype_vectors(calls: DataFrame, samples: DataFrame, m: MatrixSpec) -> DataFrame:

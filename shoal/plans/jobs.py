@@ -180,17 +180,6 @@ def salmon_append_key_conflicts(spark: SparkSession, source_dir: str) -> DataFra
     return _conflicts(spark, "salmon_calls", source_dir, "Sample_ID", "Probeset_ID")
 
 
-def dataset_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drop and recreate all eleven declared tables empty; one row per table with its schema and rows."""
-    wh = warehouse(spark)
-    rows = []
-    for ds in DATASETS.values():
-        wh.refresh(ds)
-        for spec in ds.tables:
-            rows.append((ds.name, spec.name, spec.ddl, wh.read(ds.name, spec.name).count()))
-    return spark.createDataFrame(rows, "dataset STRING, table_name STRING, columns STRING, rows BIGINT")
-
-
 def guarded_load(spark: SparkSession, source_dir: str, dataset: str = "herring", target: str = "Genotypes") -> DataFrame:
     """Load into ``target`` only when it is one of the dataset's declared table names."""
     return loads.guarded_load(spark, warehouse(spark), DATASETS[dataset], target, source_dir)
@@ -382,9 +371,9 @@ def salmon_matrix_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_herring_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: the herring sample-by-marker matrix, written as one sorted file."""
-    calls, samples = _herring_inputs(spark, source_dir)
-    _write_lines(spark, exports.matrix_lines(calls, samples, HERRING_MATRIX), "herring_matrix")
-    return exports.matrix(calls, samples, HERRING_MATRIX)
+    rows = exports.exported_rows(*_herring_inputs(spark, source_dir), HERRING_MATRIX)
+    _write_lines(spark, exports.lines_of(rows, HERRING_MATRIX), "herring_matrix")
+    return exports.matrix_of(rows, HERRING_MATRIX)
 
 
 def export_herring_matrix_parts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -402,9 +391,10 @@ def load_lab_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.overwrite("herring", "Genotypes", calls)
     wide = read_table(spark, source_dir, "herring_wide")
     enlarged = loads.load_lab_matrix(wh, wide, f"{wh.root}/exports/herring_lab_calls.csv").stored
-    lines = wh.stage("exports", "herring_matrix", exports.matrix_lines(enlarged, samples, HERRING_MATRIX))
+    rows = exports.exported_rows(enlarged, samples, HERRING_MATRIX)
+    lines = wh.stage("exports", "herring_matrix", exports.lines_of(rows, HERRING_MATRIX))
     exports.write_matrix_file(spark, lines, f"{wh.root}/exports/herring_matrix.csv")
-    return exports.matrix(enlarged, samples, HERRING_MATRIX)
+    return exports.matrix_of(rows, HERRING_MATRIX)
 
 
 def export_herring_genepop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,9 +417,9 @@ def export_salmon_plink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_salmon_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The salmon sample-by-probeset matrix of integer codes, written as one sorted file."""
-    calls, samples = _salmon_inputs(spark, source_dir)
-    _write_lines(spark, exports.matrix_lines(calls, samples, SALMON_MATRIX), "salmon_matrix")
-    return exports.matrix(calls, samples, SALMON_MATRIX)
+    rows = exports.exported_rows(*_salmon_inputs(spark, source_dir), SALMON_MATRIX)
+    _write_lines(spark, exports.lines_of(rows, SALMON_MATRIX), "salmon_matrix")
+    return exports.matrix_of(rows, SALMON_MATRIX)
 
 
 def salmon_genotype_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

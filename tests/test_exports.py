@@ -98,6 +98,10 @@ def test_matrix_lines_match_brute_force(spark, data_root, folder):
         want.append(";".join([*key, *["" if p not in cells else str(int(cells[p])) for p in domain]]))
     assert got == want
 
+    # tiles of any width give the same lines
+    tiled = exports.lines_of(exports.exported_rows(calls, samples, SALMON_MATRIX), SALMON_MATRIX, tile=7)
+    assert [r["line"] for r in tiled.orderBy("position").collect()] == want
+
     positions = exports.marker_domain(calls, samples, SALMON_MATRIX, "probeset_id").orderBy("position").collect()
     assert [r["probeset_id"] for r in positions] == domain
     assert [r["position"] for r in positions] == list(range(1, len(domain) + 1))
