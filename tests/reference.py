@@ -6,7 +6,9 @@ Python sets, exactly as the rules read; nothing here is distributed.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from collections import Counter
 
 import pandas as pd
 
@@ -86,3 +88,73 @@ def sequential_load(lines: pd.DataFrame, keys: list[list[str]], typed: dict, not
             for k in file_keys:
                 stored[k] = f
     return reasons, stored
+
+
+def moment(v):
+    t = v.strip(" ")
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?", t):
+        return None
+    try:
+        return dt.datetime.fromisoformat(t)
+    except ValueError:
+        return None
+
+
+def date(v):
+    t = v.strip(" ")
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+        return None
+    try:
+        return dt.date.fromisoformat(t)
+    except ValueError:
+        return None
+
+
+def lenient_double(v):
+    """A double that may have a decimal comma."""
+    return double(v.replace(",", ".")) if v.count(",") < 2 and not ("," in v and "." in v) else None
+
+
+def lenient_moment(v):
+    """A moment that may start with the day."""
+    day_first = re.fullmatch(r"([0-9]{2})\.([0-9]{2})\.([0-9]{4}) (.*)", v.strip(" "))
+    return moment("{2}-{1}-{0} {3}".format(*day_first.groups()) if day_first else v)
+
+
+CONVERTERS = {"BIGINT": bigint, "DOUBLE": double, "TIMESTAMP_NTZ": moment, "DATE": date, "BOOLEAN": boolean}
+LENIENT = CONVERTERS | {"DOUBLE": lenient_double, "TIMESTAMP_NTZ": lenient_moment}
+
+
+def typed_columns(spec, converters=CONVERTERS) -> dict:
+    return {c: converters[spec.type_of(c)] for c in spec.typed_columns}
+
+
+def values(record: dict, columns: list[str], typed: dict) -> tuple:
+    """The record's fields as a load stores them."""
+    found = [norm(record[c]) for c in columns]
+    return tuple(typed[c](v) if v is not None and c in typed else v for c, v in zip(columns, found))
+
+
+def line_faults(lines: pd.DataFrame, spec, typed: dict) -> set:
+    """(file_name, line_no, reason) for every fault of every line."""
+    keys = [list(k) for k in spec.keys]
+    _, stored = sequential_load(lines, keys, typed, list(spec.not_null))
+    lines = lines.drop_duplicates(["file_name", "line_no"])
+    order = lines.groupby("file_name")["received_at"].min().reset_index().sort_values(["received_at", "file_name"])
+    rank = {f: i for i, f in enumerate(order["file_name"])}
+    records = lines.to_dict("records")
+    held = [[(i, *values(r, k, typed)) for i, k in enumerate(keys)] for r in records]
+    held = [[k for k in own if None not in k] for own in held]
+    in_file = Counter((r["file_name"], k) for r, own in zip(records, held) for k in own)
+    found = set()
+    for r, own in zip(records, held):
+        line = (r["file_name"], r["line_no"])
+        if any(norm(r[c]) is not None and fn(norm(r[c])) is None for c, fn in typed.items()):
+            found.add((*line, "type"))
+        if any(norm(r[c]) is None for c in spec.not_null):
+            found.add((*line, "not_null"))
+        if any(in_file[line[0], k] > 1 for k in own):
+            found.add((*line, "key_in_file"))
+        if any(k in stored and rank[stored[k]] < rank[line[0]] for k in own):
+            found.add((*line, "key_stored"))
+    return found

@@ -9,46 +9,13 @@ from shoal.specs import HERRING, SALMON
 from shoal.sources.delivered import read_table
 from tests import reference as ref
 
-TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?"
-
-
-def _moment(v):
-    import datetime as dt
-    import re
-
-    t = v.strip(" ")
-    if not re.fullmatch(TIMESTAMP, t):
-        return None
-    fmt = "%Y-%m-%d %H:%M:%S" if t.count(":") == 2 else "%Y-%m-%d %H:%M"
-    try:
-        return dt.datetime.strptime(t, fmt)
-    except ValueError:
-        return None
-
-
-def _date(v):
-    import datetime as dt
-    import re
-
-    t = v.strip(" ")
-    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
-        return None
-    try:
-        return dt.date.fromisoformat(t)
-    except ValueError:
-        return None
-
-
-CONVERTERS = {"BIGINT": ref.bigint, "DOUBLE": ref.double, "TIMESTAMP_NTZ": _moment, "DATE": _date, "BOOLEAN": ref.boolean}
-
-
 @pytest.mark.parametrize("dataset", [HERRING, SALMON], ids=["herring", "salmon"])
 def test_type_violations_match_brute_force(spark, odd, dataset):
     got = Counter(tuple(r) for r in audits.type_violations(spark, dataset, odd).collect())
     want = Counter()
     for src, target in dataset.deliveries:
         spec = dataset.table(target)
-        typed = {c: CONVERTERS[spec.type_of(c)] for c in spec.typed_columns}
+        typed = {c: ref.CONVERTERS[spec.type_of(c)] for c in spec.typed_columns}
         if not typed:
             continue
         raw = read_table(spark, odd, src).toPandas().drop_duplicates(["file_name", "line_no"])

@@ -11,26 +11,20 @@ from shoal.specs import HERRING, SALMON
 from shoal.warehouse import Warehouse
 from tests import reference as ref
 
-CASES = [
-    (HERRING, "herring_calls", {}, []),
-    (HERRING, "herring_species", {"Species_id_code": ref.bigint}, []),
-    (HERRING, "herring_samples", {"Species_id_code": ref.bigint}, []),
-    (SALMON, "salmon_rivers", {"Longitude": ref.double, "Latitude": ref.double}, []),
-    (SALMON, "salmon_positions", {"Position": ref.bigint}, []),
-    (SALMON, "salmon_calls", {"Genotype": ref.bigint}, ["Genotype"]),
-]
+CASES = [(dataset, source) for dataset in (HERRING, SALMON) for source, _ in dataset.deliveries]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("dataset,table,typed,not_null", CASES, ids=[c[1] for c in CASES])
-def test_load_matches_sequential_reference(spark, data_root, folder, dataset, table, typed, not_null):
+@pytest.mark.parametrize(("dataset", "table"), CASES, ids=[c[1] for c in CASES])
+def test_load_matches_sequential_reference(spark, data_root, folder, dataset, table):
     source = f"{data_root}/{folder}"
     wh = Warehouse.in_shared_dir(spark, f"test-{folder}")
     result = loads.load_table(spark, wh, dataset, table, source)
     spec = dataset.table(dataset.target_of(table))
 
     raw = read_table(spark, source, table).toPandas()
-    reasons, stored = ref.sequential_load(raw, [list(k) for k in spec.keys], typed, not_null)
+    typed = ref.typed_columns(spec)
+    reasons, stored = ref.sequential_load(raw, [list(k) for k in spec.keys], typed, list(spec.not_null))
 
     got = {r["file_name"]: r["reason"] for r in result.files.collect()}
     assert got == reasons
@@ -38,7 +32,8 @@ def test_load_matches_sequential_reference(spark, data_root, folder, dataset, ta
     accepted = {f for f, r in reasons.items() if r is None}
     expected_rows = raw.drop_duplicates(["file_name", "line_no"])
     expected_rows = expected_rows[expected_rows.file_name.isin(accepted)]
-    assert result.stored.count() == len(expected_rows)
+    rows = (ref.values(r, spec.column_names, typed) for r in expected_rows.to_dict("records"))
+    assert Counter(map(tuple, result.stored.collect())) == Counter(rows)
 
     if table.endswith("_calls"):
         key_cols = list(spec.primary_key)
@@ -137,54 +132,6 @@ def test_chain_resolved_in_rounds(spark, monkeypatch):
     test_chain_of_resends_is_resolved_in_order(spark)
 
 
-@pytest.mark.parametrize("dataset,table,typed,not_null", CASES, ids=[c[1] for c in CASES])
-def test_line_faults_match_brute_force(spark, odd, dataset, table, typed, not_null):
-    wh = Warehouse.in_shared_dir(spark, "test-faults")
-    result = loads.load_table(spark, wh, dataset, table, odd)
-    spec = dataset.table(dataset.target_of(table))
-    raw = read_table(spark, odd, table).toPandas()
-    reasons, stored = ref.sequential_load(raw, [list(k) for k in spec.keys], typed, not_null)
-    lines = raw.drop_duplicates(["file_name", "line_no"])
-    order = lines.groupby("file_name")["received_at"].min().reset_index()
-    rank = {f: i for i, f in enumerate(order.sort_values(["received_at", "file_name"])["file_name"])}
-
-    def key_values(r, cols):
-        vals = []
-        for c in cols:
-            v = ref.norm(r[c])
-            if v is not None and c in typed:
-                v = typed[c](v)
-            vals.append(v)
-        return vals
-
-    in_file = Counter()
-    records = lines.to_dict("records")
-    for r in records:
-        for i, cols in enumerate(spec.keys):
-            vals = key_values(r, cols)
-            if None not in vals:
-                in_file[(r["file_name"], i, *vals)] += 1
-    want = set()
-    for r in records:
-        f = r["file_name"]
-        if any(ref.norm(r[c]) is not None and fn(ref.norm(r[c])) is None for c, fn in typed.items()):
-            want.add((f, r["line_no"], "type"))
-        if any(ref.norm(r[c]) is None for c in not_null):
-            want.add((f, r["line_no"], "not_null"))
-        for i, cols in enumerate(spec.keys):
-            vals = key_values(r, cols)
-            if None in vals:
-                continue
-            if in_file[(f, i, *vals)] > 1:
-                want.add((f, r["line_no"], "key_in_file"))
-            owner = stored.get((i, *vals))
-            if owner is not None and rank[owner] < rank[f]:
-                want.add((f, r["line_no"], "key_stored"))
-    got = {(r["file_name"], r["line_no"], r["reason"]) for r in result.line_faults.collect()}
-    assert got == want
-    assert result.line_faults.count() == len(got)
-
-
 def test_guarded_load_refuses_undeclared_names(spark, sf001):
     wh = Warehouse.in_shared_dir(spark, "test-guard")
     for name in ["samples", "Snp_list", "genotypes"]:
