@@ -26,8 +26,6 @@ from shoal.session import default_partitions, shared_dir
 BLOCK_TOKENS = 1_000_000
 #: A pair is worth a rule from this count on.
 LEAST_COUNT = 8
-#: Passes end when one shortens the symbols by less than this share.
-LEAST_GAIN = 0.03
 BLOCK_SCHEMA = (
     "shard int, block int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule int, rules binary, lengths binary, symbols binary"
@@ -65,7 +63,8 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
         number = np.full(1 << _SLOT_BITS, -1, dtype=np.int64)
         number[slot[keep]] = keep
         at = _slots(pairs)
-        hits = np.flatnonzero((table[at] == pairs) & (number[at] >= 0))
+        hits = np.flatnonzero(table[at] == pairs)
+        hits = hits[number[at[hits]] >= 0]  # an empty slot looks like the pair of two zeros
         # of overlapping hits every second one is replaced, from the left
         start = np.flatnonzero(np.diff(hits, prepend=-2) != 1)
         run = np.repeat(start, np.diff(np.append(start, len(hits))))
@@ -73,7 +72,7 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
         which = number[at[hits]]
         uses = np.bincount(which, minlength=len(chosen))
         hits, which = hits[uses[which] >= 3], which[uses[which] >= 3]
-        if len(hits) < LEAST_GAIN * len(symbols):
+        if not len(hits):
             break
         made, new = np.unique(which, return_inverse=True)
         low = np.uint64(0xFFFFFFFF) if wide else np.uint32(0xFFFF)

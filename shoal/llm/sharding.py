@@ -82,21 +82,22 @@ def assign_shards(rows: DataFrame, size: Column, order: Column, shards: int = SH
     ``order`` is a hash as a long; rows with equal hashes always share a shard.
     ``size`` is the weight that shards balance. Sizes of shards differ by the
     largest group at most, which is one hash range of the ordinary texts or one very
-    frequent text. An empty table gives no rows.
+    frequent text. An empty table gives no rows. Input columns ``shard`` and ``slot`` are replaced.
     """
+    names = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
     bits = 64 - int(np.log2(groups))
-    ranged = rows.withColumn("_range", F.shiftrightunsigned(order, bits).cast("int")).withColumn("_order", order)
+    ranged = rows.withColumn("_range", F.shiftrightunsigned(order, bits).cast("int")).withColumn("_order", order).drop("shard", "slot")
     sizes = ranged.groupBy("_range").agg(F.sum(size).alias("size")).orderBy("_range").collect()
     shard = minimax_shards(np.array([r["size"] for r in sizes], dtype=np.int64), shards)
     table = rows.sparkSession.createDataFrame(
         [(r["_range"], int(s)) for r, s in zip(sizes, shard)], "_range int, shard int"
     )
     placed = ranged.join(F.broadcast(table), "_range")
-    placed = with_positions(placed, [F.col("shard"), F.col("_order"), F.xxhash64(*rows.columns)], "_place")
+    placed = with_positions(placed, [F.col("shard"), F.col("_order"), F.xxhash64(*names)], "_place")
     # one row for each shard
     starts = placed.groupBy("shard").agg(F.min("_place").alias("_first"))
     return placed.join(F.broadcast(starts), "shard").select(
-        *rows.columns, "shard", (F.col("_place") - F.col("_first")).alias("slot")
+        *names, "shard", (F.col("_place") - F.col("_first")).alias("slot")
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.llm.components import components
+from shoal.llm.words import free_column
 from shoal.session import default_partitions, materialize
 
 SHINGLE_WORDS = 4
@@ -199,7 +200,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     keepers = keepers.select(F.col("keeper.doc_id").alias("_keeper_id"), F.col("keeper.fp").alias("_keeper_fp"))
     kept = marked.join(keepers, (marked[_FP] == keepers["_keeper_fp"]) & marked["doc_id"].eqNullSafe(keepers["_keeper_id"]), "left_semi")
     first = F.row_number().over(Window.partitionBy(_FP, "doc_id").orderBy(_FP))
-    return kept.withColumn("_nth", first).where("_nth = 1").select(*docs.columns)
+    nth = free_column(docs, "_nth")
+    return kept.withColumn(nth, first).where(F.col(nth) == 1).select(*docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

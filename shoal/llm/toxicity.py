@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shoal.llm.words import free_column
 from shoal.session import materialize
 
 LETTERS = 4
@@ -188,7 +189,8 @@ def with_scores(docs: DataFrame, labels: DataFrame, score: str = "score") -> Dat
 
 def drop_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that score one half or more."""
-    return with_scores(docs, labels, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = free_column(docs, "_toxicity")
+    return with_scores(docs, labels, score).where(F.col(score) < 0.5).drop(score)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

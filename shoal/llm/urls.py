@@ -107,7 +107,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     """
     host, path = host_and_path("url")
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    judged = pages.withColumns({"host": host, "path": path}).withColumns({"_rule": longest_rule(rules), "_segments": segments})
+    judged = pages.drop("host", "path", "rule", "verdict", "template").withColumns({"host": host, "path": path}).withColumns({"_rule": longest_rule(rules), "_segments": segments})
     blocked = (F.col("_rule.verdict") == "block").cast("long").alias("blocked")
     tree = path_templates(judged.select("host", F.col("_segments").alias("segments"), blocked))
     templates = tree.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
