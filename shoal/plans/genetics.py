@@ -44,48 +44,126 @@ def population_fst(calls: DataFrame) -> DataFrame:
     return sums.select("pop_a", "pop_b", "markers", fst.alias("fst"))
 
 
-def stock_assignment(calls: DataFrame, samples: DataFrame) -> DataFrame:
-    """The spawning stock whose letter frequencies make each feeding fish's genotype most likely.
+def _typed_fish(calls: DataFrame, samples: DataFrame) -> DataFrame:
+    """Calls of two bases of spawning fish with a population and of feeding fish.
 
-    Returns ``Sample_id``, ``caught_pop``, ``markers``, ``assigned_pop`` and
-    ``log_likelihood`` for each feeding fish with a call of two bases. Every marker with K
-    letters adds 1/K of a copy of each to a stock, so no call is impossible. Equal
-    likelihoods (to nine decimals) go to the first stock by name; without spawning fish
-    the last two columns are null. Likelihoods are computed once for each marker and
-    genotype, then looked up for the fish.
+    Columns: ``Sample_id``, ``Marker_id``, ``Gt`` in capitals, ``Pop_name`` and ``season``.
     """
     season = F.lower("Maturity")
     fish = samples.where(season.isin("spawning", "feeding")).select("Sample_id", "Pop_name", season.alias("season"))
     typed = calls.where(is_genotype(F.col("Gt")) & F.col("Marker_id").isNotNull())
     typed = typed.select("Sample_id", "Marker_id", F.upper("Gt").alias("Gt")).join(fish, "Sample_id")
-    counted = typed.where("season = 'feeding' or Pop_name is not null")
-    feeding = counted.where("season = 'feeding'")
+    return typed.where("season = 'feeding' or Pop_name is not null")
+
+
+def _genotype_likelihoods(typed: DataFrame) -> tuple[list[str], DataFrame]:
+    """The stocks by name, and for every genotype of every marker an array over them.
+
+    ``ln`` holds the logarithm of the genotype's probability in each stock, ``ln_without`` the same
+    with one fish of that genotype taken out of the stock. Every marker with K letters adds 1/K
+    of a copy of each to a stock, so no genotype is impossible.
+    """
+    stock = F.when(F.col("season") == "spawning", F.col("Pop_name"))
     letters = (
-        counted.groupBy("Marker_id", "season", F.when(F.col("season") == "spawning", F.col("Pop_name")).alias("stock"), "Gt")
-        .agg(F.count("*").alias("n"))
-        .select("Marker_id", "season", "stock", "n", F.explode(F.array(*[F.substring("Gt", i, 1) for i in (1, 2)])).alias("letter"))
+        typed.groupBy("Marker_id", stock.alias("stock"), "Gt").agg(F.count("*").alias("n"))
+        .select("Marker_id", "stock", "n", F.explode(F.array(*[F.substring("Gt", i, 1) for i in (1, 2)])).alias("letter"))
     )
     kinds = letters.groupBy("Marker_id").agg(F.countDistinct("letter").alias("kinds"))
-    copies = letters.where("season = 'spawning'").groupBy("stock", "Marker_id", "letter").agg(F.sum("n").alias("n"))
+    copies = letters.where("stock is not null").groupBy("stock", "Marker_id", "letter").agg(F.sum("n").alias("n"))
     known = copies.groupBy("stock", "Marker_id").agg(
         F.map_from_entries(F.collect_list(F.struct("letter", "n"))).alias("copies"), F.sum("n").alias("all")
     )
-    stocks = known.select("stock").distinct()
-    asked = feeding.select("Marker_id", "Gt").distinct().join(kinds, "Marker_id")
-    # every genotype that occurs, at most ten a marker, meets every stock
-    pairs = asked.crossJoin(stocks).join(known, ["stock", "Marker_id"], "left")
-
-    def share(place: int) -> Column:
-        own = F.coalesce(F.try_element_at("copies", F.substring("Gt", place, 1)), F.lit(0))
-        return (own + 1 / F.col("kinds")) / (F.coalesce("all", F.lit(0)) + 1)
-
-    both = F.when(F.substring("Gt", 1, 1) == F.substring("Gt", 2, 1), 1).otherwise(2)
-    likely = pairs.select("Marker_id", "Gt", "stock", F.log(both * share(1) * share(2)).alias("ln"))
-    sums = feeding.join(likely, ["Marker_id", "Gt"]).groupBy("Sample_id", "stock").agg(F.sum("ln").alias("ln"))
-    best = sums.groupBy("Sample_id").agg(F.min(F.struct((-F.round("ln", 9)).alias("order"), "stock", "ln")).alias("best"))
-    caught = feeding.groupBy("Sample_id", F.col("Pop_name").alias("caught_pop")).agg(F.count("*").alias("markers"))
-    return caught.join(best, "Sample_id", "left").select(
-        "Sample_id", "caught_pop", "markers", F.col("best.stock").alias("assigned_pop"), F.col("best.ln").alias("log_likelihood")
+    by_marker = known.groupBy("Marker_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("stock", F.struct("copies", "all")))).alias("stocks")
+    )
+    # one name for each stock
+    stocks = [r["stock"] for r in known.select("stock").distinct().orderBy("stock").collect()]
+    first, second = (F.substring("Gt", i, 1) for i in (1, 2))
+    same = first == second
+
+    def probability(name: str, without: bool) -> Column:
+        own = F.try_element_at("stocks", F.lit(name))
+        taken = F.when(same, 2).otherwise(1) if without else F.lit(0)
+
+        def share(letter: Column) -> Column:
+            copies_there = F.coalesce(F.try_element_at(own["copies"], letter), F.lit(0)) - taken
+            return (copies_there + 1 / F.col("kinds")) / (F.coalesce(own["all"], F.lit(0)) - (2 if without else 0) + 1)
+
+        return F.log(F.when(same, 1).otherwise(2) * share(first) * share(second))
+
+    asked = typed.select("Marker_id", "Gt").distinct().join(kinds, "Marker_id").join(by_marker, "Marker_id", "left")
+    arrays = [
+        F.array(*[probability(name, without) for name in stocks]).cast("array<double>").alias(column)
+        for column, without in (("ln", False), ("ln_without", True))
+    ]
+    return stocks, asked.select("Marker_id", "Gt", *arrays)
+
+
+def _most_likely(sums: Column, stocks: list[str]) -> tuple[Column, Column]:
+    """The stock with the highest sum, and that sum; equal ones (to nine decimals) go to the first by name."""
+    rounded = F.transform(sums, lambda x: F.round(x, 9))
+    place = F.array_position(rounded, F.array_max(rounded)).cast("int") - 1
+    names = F.array(*map(F.lit, stocks)).cast("array<string>")
+    return F.get(names, place), F.get(sums, place)
+
+
+def stock_assignment(calls: DataFrame, samples: DataFrame) -> DataFrame:
+    """The spawning stock whose letter frequencies make each feeding fish's genotype most likely.
+
+    Returns ``Sample_id``, ``caught_pop``, ``markers``, ``assigned_pop`` and
+    ``log_likelihood`` for each feeding fish with a call of two bases. Without spawning fish
+    the last two columns are null. Likelihoods are computed once for each marker and
+    genotype, then looked up for the fish.
+    """
+    typed = _typed_fish(calls, samples)
+    stocks, likely = _genotype_likelihoods(typed)
+    sums = F.array(*[F.sum(F.col("ln")[i]) for i in range(len(stocks))]).cast("array<double>")
+    fish = typed.where("season = 'feeding'").join(likely, ["Marker_id", "Gt"]).groupBy("Sample_id", "Pop_name")
+    assigned, highest = _most_likely(F.col("sums"), stocks)
+    return fish.agg(F.count("*").alias("markers"), sums.alias("sums")).select(
+        "Sample_id", F.col("Pop_name").alias("caught_pop"), "markers", assigned.alias("assigned_pop"), highest.alias("log_likelihood")
+    )
+
+
+def assignment_accuracy(calls: DataFrame, samples: DataFrame) -> DataFrame:
+    """Where spawning fish are assigned when their own calls don't speak for their stock.
+
+    Returns ``home_pop``, ``assigned_pop`` and ``samples`` for every pair of stocks that occurs. A
+    fish is assigned as ``stock_assignment`` does it, after its calls are taken out of its own
+    stock's letter counts; a stock without another fish remains a candidate.
+    """
+    typed = _typed_fish(calls, samples)
+    stocks, likely = _genotype_likelihoods(typed)
+    own = [F.when(F.col("Pop_name") == name, F.col("ln_without")[i]).otherwise(F.col("ln")[i]) for i, name in enumerate(stocks)]
+    sums = F.array(*map(F.sum, own)).cast("array<double>")
+    fish = typed.where("season = 'spawning'").join(likely, ["Marker_id", "Gt"]).groupBy("Sample_id", "Pop_name")
+    assigned, _ = _most_likely(F.col("sums"), stocks)
+    return (
+        fish.agg(sums.alias("sums")).groupBy(F.col("Pop_name").alias("home_pop"), assigned.alias("assigned_pop"))
+        .agg(F.count("*").alias("samples"))
+    )
+
+
+def fish_records(
+    calls: DataFrame, species: DataFrame, samples: DataFrame, catch: DataFrame, specimens: DataFrame
+) -> DataFrame:
+    """One row for each stored fish with its species, catch record, specimens and number of genotypes.
+
+    Specimens, by rising ``Specimen_id``, are those whose ``Sample_id`` equals the fish's exactly; copies of one
+    count once. What is missing is null, an empty list or 0; no fish is lost or repeated.
+    """
+    fields = ["Specimen_id", "Sample_type", "Box", "Plate_id", "Well"]
+    kept = specimens.dropDuplicates(["Specimen_id"]).groupBy("Sample_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("specimens"))
+    typed = calls.where(is_genotype(F.col("Gt")) & F.col("Marker_id").isNotNull()).groupBy("Sample_id").agg(F.count("*").alias("genotypes"))
+    caught = catch.select("Sample_id", "Date_time_collect", "Latitute", "Longitute", "Age", "Weight", "Length", "Sex")
+    fish = samples.where("Sample_id is not null").select("Sample_id", "Short_sid", "Pop_name", "Maturity", "Species_id_code")
+    found = fish.join(species.select("Species_id_code", "Species_latin"), "Species_id_code", "left")
+    for part in (caught, kept, typed):
+        found = found.join(part, "Sample_id", "left")
+    none = F.array().cast(dict(kept.dtypes)["specimens"])
+    return found.select(
+        "Sample_id", "Short_sid", "Pop_name", "Maturity", "Species_latin", *caught.columns[1:],
+        F.coalesce("specimens", none).alias("specimens"), F.coalesce("genotypes", F.lit(0)).alias("genotypes"),
     )
 
 

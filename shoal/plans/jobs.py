@@ -469,3 +469,14 @@ def herring_genotyping_backlog(spark: SparkSession, source_dir: str) -> DataFram
 def herring_stock_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The spawning stock that each feeding herring most likely belongs to."""
     return genetics.stock_assignment(*_herring_inputs(spark, source_dir))
+
+
+def herring_assignment_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many spawning herring of each stock are assigned to it, and to which others the rest go."""
+    return genetics.assignment_accuracy(*_herring_inputs(spark, source_dir))
+
+
+def herring_fish_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All that is stored about each herring, in one row."""
+    tables = ["herring_calls", "herring_species", "herring_samples", "herring_catch"]
+    return genetics.fish_records(*_stored_all(spark, tables, source_dir), read_table(spark, source_dir, "herring_storage"))

@@ -1,6 +1,8 @@
 """Whole jobs over the odd tables, against plain Python that reads the delivered lines one by one."""
 
-from collections import defaultdict
+import math
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -112,3 +114,51 @@ def test_unique_and_not_null_violations(spark, odd):
     rows = jobs.not_null_violations(spark, odd).collect()
     assert {(r["file_name"], r["line_no"]) for r in rows} == set(zip(missing["file_name"], missing["line_no"]))
     assert len(rows) == len(missing)
+
+
+def test_fish_records(spark, odd):
+    samples = [r for r in stored(spark, odd, HERRING, "herring_samples") if r["Sample_id"]]
+    species = {ref.bigint(r["Species_id_code"]): r["Species_latin"] for r in stored(spark, odd, HERRING, "herring_species") if r["Species_id_code"]}
+    catch = {r["Sample_id"]: r for r in stored(spark, odd, HERRING, "herring_catch")}
+    specimens, typed = defaultdict(dict), defaultdict(int)
+    for r in read_table(spark, odd, "herring_storage").collect():
+        specimens[r["Sample_id"]][r["Specimen_id"]] = (r["Specimen_id"], r["Sample_type"], r["Box"], r["Plate_id"], r["Well"])
+    for r in stored(spark, odd, HERRING, "herring_calls"):
+        typed[r["Sample_id"]] += r["Marker_id"] is not None and bool(re.fullmatch("[ACGTacgt]{2}", r["Gt"] or ""))
+    expected = {}
+    for r in samples:
+        own = catch.get(r["Sample_id"], {})
+        weight = own.get("Weight") and ref.double(own["Weight"])
+        kept = [s for _, s in sorted(specimens[r["Sample_id"]].items())]
+        latin = species.get(r["Species_id_code"] and ref.bigint(r["Species_id_code"]))
+        expected[r["Sample_id"]] = (r["Short_sid"], r["Pop_name"], r["Maturity"], latin, weight, kept, typed[r["Sample_id"]])
+    rows = jobs.herring_fish_records(spark, odd).collect()
+    columns = ("Short_sid", "Pop_name", "Maturity", "Species_latin", "Weight", "specimens", "genotypes")
+    assert {r["Sample_id"]: tuple(r[c] for c in columns) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_assignment_accuracy(spark, odd):
+    fish = {r["Sample_id"]: (r["Pop_name"], (r["Maturity"] or "").lower()) for r in stored(spark, odd, HERRING, "herring_samples") if r["Sample_id"]}
+    calls, letters = defaultdict(dict), defaultdict(set)
+    for r in stored(spark, odd, HERRING, "herring_calls"):
+        pop, season = fish.get(r["Sample_id"], (None, ""))
+        if r["Marker_id"] and re.fullmatch("[ACGTacgt]{2}", r["Gt"] or "") and (season == "feeding" or season == "spawning" and pop):
+            letters[r["Marker_id"]] |= set(r["Gt"].upper())
+            if season == "spawning":
+                calls[r["Sample_id"]][r["Marker_id"]] = r["Gt"].upper()
+    counts = defaultdict(lambda: defaultdict(Counter))
+    for sample, own in calls.items():
+        for marker, gt in own.items():
+            counts[fish[sample][0]][marker].update(gt)
+    expected = Counter()
+    for sample, own in calls.items():
+        home, likely = fish[sample][0], {}
+        for stock in counts:
+            total = 0.0
+            for marker, gt in own.items():
+                there = counts[stock][marker] - Counter(gt) if stock == home else counts[stock][marker]
+                p, q = ((there[x] + 1 / len(letters[marker])) / (sum(there.values()) + 1) for x in gt)
+                total += math.log(p * q * (1 if gt[0] == gt[1] else 2))
+            likely[stock] = round(total, 9)
+        expected[home, min(likely, key=lambda s: (-likely[s], s.encode()))] += 1
+    assert {tuple(r)[:2]: r["samples"] for r in jobs.herring_assignment_accuracy(spark, odd).collect()} == expected
