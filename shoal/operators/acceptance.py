@@ -19,12 +19,10 @@ on which earlier files were. The plan keeps it distributed and small:
    depends on keys only through these sets, and a re-delivered file gives all
    its keys one signature, so the sequential part sees a handful of signatures
    instead of millions of keys. Files with in-file faults start rejected.
-5. A signature table of at most ``LOCAL_RESOLUTION_LIMIT`` rows is resolved in
-   one sequential pass on the driver. Beyond that it is resolved in
-   distributed rounds, each a few aggregates and joins: a file is accepted when
-   it is the earliest file not yet rejected in every signature holding it, and
-   rejected when an accepted file precedes it in any. The earliest undecided
-   file is always decided, so the rounds end.
+5. The signatures are resolved in rounds (``outrun``), each a few aggregates and
+   joins: the earliest open file of all its signatures is accepted, and every other
+   holder of one of them is rejected. The earliest open file is always decided, so
+   the rounds end; there are half as many as files in the longest chain of resends.
 6. Each signature's owner is its earliest accepted file; a line conflicts when
    its key's owner arrived before its own file.
 
@@ -47,11 +45,6 @@ from shoal.session import materialize
 KEY = ["key_id", "key_a", "key_b"]
 ORDER = "_order"
 
-# Most (signature, file) rows, of fixed size each, resolved in one pass on the driver.
-LOCAL_RESOLUTION_LIMIT = 200_000
-
-UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
-
 REASONS = ("type", "not_null", "key_in_file", "key_stored")
 
 
@@ -93,91 +86,23 @@ def key_entries(conformed: DataFrame, keys: tuple[tuple[str, ...], ...]) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def _resolve_in_rounds(pairs: DataFrame, initial: DataFrame) -> DataFrame:
-    """Distributed resolution: rounds of one shuffle each, file states written per round."""
-    pairs = materialize(pairs, "signature-pairs")
-    status = materialize(
-        pairs.select(ORDER).distinct().join(initial, ORDER, "left")
-        .select(ORDER, F.coalesce("state", F.lit(UNDECIDED)).alias("state")),
-        "file-state",
-    )
-    while status.where(F.col("state") == UNDECIDED).limit(1).count():
-        live = pairs.join(status.where(F.col("state") != REJECTED), ORDER)
-        per_sig = live.groupBy("sig").agg(
-            F.min(ORDER).alias("_first_live"),
-            F.min(F.when(F.col("state") == ACCEPTED, F.col(ORDER))).alias("_first_accepted"),
-        )
-        decided = (
-            live.where(F.col("state") == UNDECIDED)
-            .join(per_sig, "sig")
-            .groupBy(ORDER)
-            .agg(
-                F.max(F.coalesce(F.col("_first_accepted") < F.col(ORDER), F.lit(False))).alias("_blocked"),
-                F.min(F.col("_first_live") == F.col(ORDER)).alias("_first_everywhere"),
-            )
-            .select(
-                ORDER,
-                F.when(F.col("_blocked"), F.lit(REJECTED))
-                .when(F.col("_first_everywhere"), F.lit(ACCEPTED))
-                .alias("_new"),
-            )
-        )
-        status = materialize(
-            status.join(decided, ORDER, "left").select(ORDER, F.coalesce("_new", "state").alias("state")), "file-state"
-        )
-    return status
-
-
-def _resolve_locally(pairs: list, rejected: set) -> list:
-    """Sequential resolution of a small, size-checked signature table: (file order, state) rows."""
-    sigs_of: dict = {}
-    for sig, o in pairs:
-        sigs_of.setdefault(o, []).append(sig)
-    stored_sigs: set = set()
-    out = []
-    for o in sorted(sigs_of):
-        if o in rejected:
-            out.append((o, REJECTED))
-        elif any(sig in stored_sigs for sig in sigs_of[o]):
-            out.append((o, REJECTED))
-        else:
-            stored_sigs.update(sigs_of[o])
-            out.append((o, ACCEPTED))
-    return out
+def outrun(claims: DataFrame) -> DataFrame:
+    """Claimants of ``claims`` (``sig``, ``_order``) that an earlier one keeps from what they claim.
 
-
-def resolve_signatures(pairs: DataFrame, initial: DataFrame, local_limit: int | None = None) -> DataFrame:
-    """Accept or reject every file of ``pairs`` (sig, _order) in arrival order.
-
-    ``sig`` identifies a group of files that share a key; ``initial`` lists
-    files that start rejected (in-file faults). Returns _order, state.
-
-    The signature table summarises keys, not lines. When it (and the list of
-    faulty files) holds at most ``local_limit`` rows (default
-    ``LOCAL_RESOLUTION_LIMIT``), checked by fetching at most one row more, it is
-    resolved in one sequential pass on the driver; beyond that the distributed
-    rounds take over.
+    In rising order, a claimant takes everything it claims, or nothing if any of it is taken
+    already. Returns the ``_order`` of those that take nothing, each once. ``claims`` is read
+    several times, so it should be a written table.
     """
-    spark = pairs.sparkSession
-    limit = LOCAL_RESOLUTION_LIMIT if local_limit is None else local_limit
-
-    def key(o: Column) -> Column:
-        # exact, time-zone free form of an arrival order
-        return F.struct(F.unix_micros(o["received_at"]).alias("t"), o["file_name"].alias("f"))
-
-    # at most limit + 1 rows ever reach the driver: one more than that means "too big"
-    sample = pairs.select(F.to_json(F.struct("sig")).alias("sig"), key(F.col(ORDER)).alias("o")).limit(limit + 1).collect()
-    faulty = initial.select(key(F.col(ORDER)).alias("o")).limit(limit + 1).collect()
-    if len(sample) > limit or len(faulty) > limit:
-        return _resolve_in_rounds(pairs, initial)
-
-    small = [(r["sig"], (r["o"]["t"], r["o"]["f"])) for r in sample]
-    rejected = {(r["o"]["t"], r["o"]["f"]) for r in faulty}
-    rows = _resolve_locally(small, rejected)
-    decided = spark.createDataFrame([(t, f, state) for (t, f), state in rows], "t long, f string, state int")
-    return decided.select(
-        F.struct(F.timestamp_micros("t").alias("received_at"), F.col("f").alias("file_name")).alias(ORDER), "state"
-    )
+    lost = [claims.select(ORDER).limit(0)]
+    while not claims.isEmpty():
+        first = claims.groupBy("sig").agg(F.min(ORDER).alias("_first"))
+        takes = claims.join(first, "sig").groupBy(ORDER).agg(F.min(F.col(ORDER) == F.col("_first")).alias("_takes"))
+        marked = claims.join(takes, ORDER)
+        taken = marked.groupBy("sig").agg(F.max("_takes").alias("_taken"))
+        decided = materialize(marked.join(taken, "sig"), "claims")
+        lost.append(decided.where("_taken and not _takes").select(ORDER).distinct())
+        claims = decided.where("not _taken").select("sig", ORDER).join(lost[-1], ORDER, "left_anti")
+    return reduce(DataFrame.unionByName, lost)
 
 
 def judge_files(
@@ -211,11 +136,11 @@ def judge_files(
 
     files = files.join(dup_files, ORDER, "left")
     in_file_fault = F.col("_any_type") | F.col("_any_not_null") | F.coalesce(F.col("_dup"), F.lit(False))
-    initial = files.where(in_file_fault).select(ORDER, F.lit(REJECTED).alias("state"))
+    faulty = files.where(in_file_fault).select(ORDER)
     if stored_keys is not None:
         # keys already in the table: a batch file holding one of them can never be stored
         blocked = entries.join(stored_keys, KEY, "left_semi").select(ORDER).distinct()
-        initial = initial.unionByName(blocked.select(ORDER, F.lit(REJECTED).alias("state"))).distinct()
+        faulty = faulty.unionByName(blocked).distinct()
 
     # A key's signature is a 128-bit hash of the set of files holding it, combined map-side:
     # no list of files is built, so the work grows with the (key, file) rows alone.
@@ -223,14 +148,8 @@ def judge_files(
     holders = per_key_file.groupBy(*KEY).agg(F.count(F.lit(1)).alias("files"), *digests).where("files > 1")
     key_sig = materialize(holders.select(*KEY, F.struct("files", "h1", "h2").alias("sig")), "key-signatures")
     sig_pairs = key_sig.join(per_key_file.select(*KEY, ORDER), KEY).select("sig", ORDER).distinct()
-    status = resolve_signatures(sig_pairs, initial)
-
-    rejected = initial.select(ORDER).unionByName(status.where(F.col("state") == REJECTED).select(ORDER))
-    sig_owner = (
-        sig_pairs.join(rejected, ORDER, "left_anti")
-        .groupBy("sig")
-        .agg(F.min(ORDER).alias("_owner"))
-    )
+    claims = materialize(sig_pairs.join(faulty, ORDER, "left_anti"), "signature-claims")
+    sig_owner = claims.join(outrun(claims), ORDER, "left_anti").groupBy("sig").agg(F.min(ORDER).alias("_owner"))
     conflicts = (
         interesting.join(key_sig.join(sig_owner, "sig").select(*KEY, "_owner"), KEY)
         .where(F.col(ORDER) > F.col("_owner"))

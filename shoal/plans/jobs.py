@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.convert import LENIENT, ConvertOptions, STRICT
-from shoal.plans import audits, exports, formats, genetics, loads, prepare
+from shoal.plans import audits, exports, formats, genetics, loads, prepare, salvage
 from shoal.plans.exports import HERRING_MATRIX, SALMON_MATRIX
 from shoal.session import materialize
 from shoal.sources.delivered import normalized_lines, read_table
@@ -164,6 +165,17 @@ def load_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.load_files(wh, read_table(spark, source_dir, "csv_files"))
 
 
+def salvage_refused_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load both datasets, then store the good lines of the files they refused; one row for each added line."""
+    wh = warehouse(spark)
+
+    def added(dataset) -> DataFrame:
+        return salvage.salvage_dataset(wh, dataset, loads.load_dataset(spark, wh, dataset, source_dir))
+
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(added, DATASETS.values()))
+
+
 def _conflicts(spark: SparkSession, delivered: str, source_dir: str, sample: str, marker: str) -> DataFrame:
     return _judge(spark, delivered, source_dir).conflicts.select(
         "file_name", "line_no", F.col("key_a").alias(sample), F.col("key_b").alias(marker), "stored_file"

@@ -110,28 +110,6 @@ def test_chain_of_resends_is_resolved_in_order(spark):
     assert reasons == {"a": None, "b": "key_stored", "c": None, "d": "key_stored"}
 
 
-@pytest.mark.parametrize("table", ["salmon_calls", "herring_samples"])
-def test_every_resolution_path_agrees(spark, sf001, monkeypatch, table):
-    from shoal.operators import acceptance
-
-    dataset = SALMON if table.startswith("salmon") else HERRING
-    wh = Warehouse.in_shared_dir(spark, "test-rounds")
-    base = loads.load_table(spark, wh, dataset, table, sf001)
-    want_files = {r["file_name"]: r["reason"] for r in base.files.collect()}
-    want_conflicts = sorted(tuple(r) for r in base.conflicts.collect())
-    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", 0)
-    other = loads.load_table(spark, wh, dataset, table, sf001)
-    assert {r["file_name"]: r["reason"] for r in other.files.collect()} == want_files
-    assert sorted(tuple(r) for r in other.conflicts.collect()) == want_conflicts
-
-
-def test_chain_resolved_in_rounds(spark, monkeypatch):
-    from shoal.operators import acceptance
-
-    monkeypatch.setattr(acceptance, "LOCAL_RESOLUTION_LIMIT", 0)
-    test_chain_of_resends_is_resolved_in_order(spark)
-
-
 def test_guarded_load_refuses_undeclared_names(spark, sf001):
     wh = Warehouse.in_shared_dir(spark, "test-guard")
     for name in ["samples", "Snp_list", "genotypes"]:
