@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.convert import LENIENT, ConvertOptions, STRICT
-from shoal.plans import audits, exports, formats, genetics, loads, prepare, salvage
+from shoal.plans import audits, exports, formats, genetics, loads, population, prepare, salvage
 from shoal.plans.exports import HERRING_MATRIX, SALMON_MATRIX
 from shoal.session import materialize
 from shoal.sources.delivered import normalized_lines, read_table
@@ -492,3 +492,13 @@ def herring_fish_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """All that is stored about each herring, in one row."""
     tables = ["herring_calls", "herring_species", "herring_samples", "herring_catch"]
     return genetics.fish_records(*_stored_all(spark, tables, source_dir), read_table(spark, source_dir, "herring_storage"))
+
+
+def salmon_marker_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each salmon probeset works in each river."""
+    return population.marker_quality(exports.exported_rows(*_salmon_inputs(spark, source_dir), SALMON_MATRIX))
+
+
+def salmon_relatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of salmon that are close relatives, or one fish under two ids."""
+    return population.relatives(exports.exported_rows(*_salmon_inputs(spark, source_dir), SALMON_MATRIX))
