@@ -53,12 +53,13 @@ class Index:
         self.sample = points = self.rotated(sample, query=False)
         self.centroids = points[draw.choice(len(points), min(lists, len(points)), replace=False)]
         for _ in range(FIT_ROUNDS):
-            nearest = self.distances(points).argmin(axis=1)
+            nearest = self.nearest(points)
             counts = np.bincount(nearest, minlength=len(self.centroids))
             sums = np.zeros_like(self.centroids)
             np.add.at(sums, nearest, points)
-            self.centroids = np.where(counts[:, None], sums / np.maximum(counts, 1)[:, None], self.centroids)
-        self.sample_lists = self.distances(points).argmin(axis=1)
+            means = sums / np.maximum(counts, 1)[:, None].astype(np.float32)
+            self.centroids = np.where(counts[:, None], means, self.centroids)
+        self.sample_lists = self.nearest(points)
 
     def rotated(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         x = vectors.astype(np.float32)
@@ -80,6 +81,12 @@ class Index:
         """Squared distances to the centroids, short of each point's own constant."""
         return (self.centroids**2).sum(axis=1) - 2 * points @ self.centroids.T
 
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """Each point's list; distances are held for a block of points at a time."""
+        blocks = range(0, len(points), BLOCK_VECTORS)
+        found = [self.distances(points[i : i + BLOCK_VECTORS]).argmin(axis=1).astype(np.int32) for i in blocks]
+        return np.concatenate(found) if found else np.zeros(0, dtype=np.int32)
+
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Squared distances of all pairs."""
@@ -177,8 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = index.value.rotated(_matrix(batch.column("embedding")), query=False)
-            nearest = index.value.distances(points).argmin(axis=1).astype(np.int32)
-            yield batch.append_column("list", pa.array(nearest))
+            yield batch.append_column("list", pa.array(index.value.nearest(points)))
 
     kind = distinct.schema["embedding"].dataType.simpleString()
     listed = distinct.mapInArrow(assign, f"embedding {kind}, ids array<long>, first_id long, list int")
