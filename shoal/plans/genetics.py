@@ -107,20 +107,30 @@ def _most_likely(sums: Column, stocks: list[str]) -> tuple[Column, Column]:
     return F.get(names, place), F.get(sums, place)
 
 
-def stock_assignment(calls: DataFrame, samples: DataFrame) -> DataFrame:
-    """The spawning stock whose letter frequencies make each feeding fish's genotype most likely.
+def feeding_likelihoods(calls: DataFrame, samples: DataFrame) -> tuple[list[str], DataFrame]:
+    """The spawning stocks by name, and each feeding fish that has a call of two bases.
 
-    Returns ``Sample_id``, ``caught_pop``, ``markers``, ``assigned_pop`` and
-    ``log_likelihood`` for each feeding fish with a call of two bases. Without spawning fish
-    the last two columns are null. Likelihoods are computed once for each marker and
-    genotype, then looked up for the fish.
+    Fish have ``Sample_id``, ``Pop_name``, ``markers`` and ``sums``, the logarithm of the genotype's
+    likelihood in every stock. Likelihoods are computed once for each marker and genotype, then
+    looked up for the fish.
     """
     typed = _typed_fish(calls, samples)
     stocks, likely = _genotype_likelihoods(typed)
     sums = F.array(*[F.sum(F.col("ln")[i]) for i in range(len(stocks))]).cast("array<double>")
     fish = typed.where("season = 'feeding'").join(likely, ["Marker_id", "Gt"]).groupBy("Sample_id", "Pop_name")
+    return stocks, fish.agg(F.count("*").alias("markers"), sums.alias("sums"))
+
+
+def stock_assignment(calls: DataFrame, samples: DataFrame) -> DataFrame:
+    """The spawning stock whose letter frequencies make each feeding fish's genotype most likely.
+
+    Returns ``Sample_id``, ``caught_pop``, ``markers``, ``assigned_pop`` and
+    ``log_likelihood`` for each feeding fish with a call of two bases. Without spawning fish
+    the last two columns are null.
+    """
+    stocks, fish = feeding_likelihoods(calls, samples)
     assigned, highest = _most_likely(F.col("sums"), stocks)
-    return fish.agg(F.count("*").alias("markers"), sums.alias("sums")).select(
+    return fish.select(
         "Sample_id", F.col("Pop_name").alias("caught_pop"), "markers", assigned.alias("assigned_pop"), highest.alias("log_likelihood")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.convert import LENIENT, ConvertOptions, STRICT
-from shoal.plans import audits, exports, formats, genetics, loads, population, prepare, salvage
+from shoal.plans import audits, exports, formats, genetics, loads, mixed_stocks, population, prepare, salvage
 from shoal.plans.exports import HERRING_MATRIX, SALMON_MATRIX
 from shoal.session import materialize
 from shoal.sources.delivered import normalized_lines, read_table
@@ -488,6 +488,11 @@ def herring_assignment_accuracy(spark: SparkSession, source_dir: str) -> DataFra
     return genetics.assignment_accuracy(*_herring_inputs(spark, source_dir))
 
 
+def herring_stock_composition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of every spawning stock in each feeding catch."""
+    return mixed_stocks.stock_composition(*_herring_inputs(spark, source_dir))
+
+
 def herring_fish_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """All that is stored about each herring, in one row."""
     tables = ["herring_calls", "herring_species", "herring_samples", "herring_catch"]
