@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.convert import LENIENT, ConvertOptions, STRICT
-from shoal.plans import audits, exports, formats, genetics, linkage, loads, mixed_stocks, population, prepare, salvage
+from shoal.plans import audits, axes, exports, formats, genetics, linkage, loads, mixed_stocks, population, prepare, salvage
 from shoal.plans.exports import HERRING_MATRIX, SALMON_MATRIX
 from shoal.session import materialize
 from shoal.sources.delivered import normalized_lines, read_table
@@ -513,3 +513,8 @@ def salmon_unlinked_probesets(spark: SparkSession, source_dir: str) -> DataFrame
     """Which salmon probesets to keep so that none repeats a neighbour's information."""
     calls, samples, places = _stored_all(spark, ["salmon_calls", "salmon_samples", "salmon_positions"], source_dir)
     return linkage.unlinked_probesets(exports.exported_rows(calls, samples, SALMON_MATRIX), places)
+
+
+def salmon_population_axes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every salmon's place on the ten main axes of genetic variation."""
+    return axes.population_axes(exports.exported_rows(*_salmon_inputs(spark, source_dir), SALMON_MATRIX))
