@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from shoal.functions.convert import STRICT, ConvertOptions, to_bigint
 from shoal.functions.missing import MISSING_TOKENS_SQL, is_missing, nullify_missing, nullify_missing_sql
 from shoal.operators.conform import type_violations as field_type_violations
+from shoal.operators.repeats import with_crowded_keys
+from shoal.session import materialize
 from shoal.sources.delivered import distinct_lines, normalized_lines, read_table
 from shoal.specs import DatasetSpec, TableSpec
 
@@ -71,6 +73,8 @@ def primary_key_violations(spark: SparkSession, dataset: DatasetSpec, source_dir
         keyed = lines.select("file_name", a.alias("key_a"), b.alias("key_b")).where(
             F.col("key_a").isNotNull() & (F.col("key_b").isNotNull() if len(spec.primary_key) > 1 else F.lit(True))
         )
+        if len(spec.primary_key) > 1:
+            keyed = with_crowded_keys(materialize(keyed, "keyed-lines"), ["file_name", "key_a"], "key_b")
         parts.append(
             keyed.groupBy("file_name", "key_a", "key_b")
             .agg(F.count(F.lit(1)).alias("lines"))
