@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shoal.operators.reshape import dense_array, dense_line
 from shoal.plans import exports, loads, prepare
 from shoal.plans.exports import HERRING_MATRIX, SALMON_MATRIX
 from shoal.sources.delivered import read_table
@@ -138,3 +139,13 @@ def test_concat_keeps_repeats_in_code_point_order(spark):
                     ["Sample_id", "Marker_id", "Gt"])
     got = {(r["Sample_id"], r["Marker_id"]): (r["Gt"], r["n_lines"], r["n_values"]) for r in prepare.concat_cell_calls(raw).collect()}
     assert got == {("S1", "M1"): ("AA GG GG", 3, 3), ("S1", "M2"): (None, 1, 0)}
+
+
+def test_gaps_are_filled_in_rows_of_any_density(spark):
+    rows = spark.createDataFrame(
+        [(0, [(1, "a"), (2, None), (3, "c")]), (1, [(2, "b")]), (2, [])], "id int, entries array<struct<p:int,v:string>>"
+    )
+    dense = rows.select(dense_array(F.col("entries"), 3, "string"), dense_line(F.col("entries"), F.lit(3))).orderBy("id")
+    assert [tuple(r) for r in dense.collect()] == [
+        (["a", None, "c"], "a;;c"), ([None, "b", None], ";b;"), ([None, None, None], ";;"),
+    ]
